@@ -35,7 +35,7 @@ TYPE_PATTERNS = {
     "bigint": r"^[+-]?\d+$",
     "boolean": r"^(?i)(true|false)$",
 }
-APPROX_DISTINCT_RSD = 0.01
+APPROX_DISTINCT_RSD = 0.03
 QUANTILE_ACCURACY = 10000
 
 
