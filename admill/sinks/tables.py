@@ -35,6 +35,7 @@ def register_external_table(
     if spark.catalog.tableExists(name):
         spark.catalog.refreshTable(name)
         return spark.table(name)
+    make_folder(spark, location)
     partitioned = f" PARTITIONED BY ({', '.join(partition_cols)})" if partition_cols else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({schema_ddl}) USING parquet"
@@ -44,6 +45,14 @@ def register_external_table(
     return spark.table(name)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder (and parents) when missing, so a new table reads as empty."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        fs.mkdirs(p)
+
+
 def refresh_table(spark: SparkSession, name: str, partitioned: bool) -> None:
     if partitioned:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
