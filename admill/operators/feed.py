@@ -134,14 +134,14 @@ def suppressed(candidates: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def upload_rows(feed_with_day: DataFrame) -> DataFrame:
+def upload_rows(feed_with_day: DataFrame, keep: list[str] = ()) -> DataFrame:
     """The eight-column partner layout of rows with a valid posting day.
 
     The amount is rounded half away from zero and cast to decimal(4,1); with
-    ANSI mode a value that does not fit fails the job.
+    ANSI mode a value that does not fit fails the job. ``keep`` columns lead the result.
     """
     return feed_with_day.where(F.col("posting_day").isNotNull()).select(
-        "ad_id", "website_id", "cid",
+        *keep, "ad_id", "website_id", "cid",
         partner_amount(F.col("commission_usd_amt")).alias("commission_usd_amt"),
         "action_id", "sid",
         us_date(F.col("posting_day")).alias("paid_order_ts"),

@@ -17,13 +17,14 @@ ignored when deciding what is unsent).
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from admill.functions.dates import parse_posting_date
+from admill.functions.dates import iso_date, parse_posting_date
 from admill.operators.feed import (
     FEED_COLUMNS,
     UPLOAD_DDL,
@@ -31,6 +32,7 @@ from admill.operators.feed import (
     unsent,
     upload_rows,
     window_candidates,
+    with_posting_day,
 )
 from admill.sinks.files import exists
 from admill.sinks.partner import write_partner_file
@@ -39,10 +41,12 @@ from admill.sinks.tables import (
     partition_path,
     register_external_table,
     replace_partition,
+    replace_partitions,
     write_snapshot,
 )
 
 LEDGER_DDL = "order_id string, posting_date string, exec_date string"
+PARALLEL_WRITES = 8
 
 
 @dataclass(frozen=True)
@@ -128,6 +132,39 @@ def ledger_has_run(spark: SparkSession, layout: FeedLayout, run_date: dt.date) -
     return exists(spark, partition_path(layout.ledger_dir, "exec_date", run_date.isoformat()))
 
 
+def range_sends(
+    feed: DataFrame, prior_ledger: DataFrame, first: dt.date, last: dt.date,
+    publishers: Iterable[int], floor: dt.date, lookback_days: int = 4,
+) -> DataFrame:
+    """Every run's sent rows of a daily catch-up over [first, last], in one pass.
+
+    Run d sends [d - 1 - lookback, d), so a row posted on day p belongs to
+    the runs p+1 .. p+1+lookback inside the range (at most lookback+1 of
+    them); each row is exploded into those runs. A non-null order missing
+    from the prior ledger is sent only by its first such run, which then
+    records it, so later runs find it recorded; its rows of that run go
+    together. Null-order rows never match and are sent by every run whose
+    window holds them. The first run per order comes from a map-side
+    ``min`` aggregation, so a hot order id does not land whole in one task.
+    """
+    lower = max(first - dt.timedelta(days=1 + lookback_days), floor)
+    rows = with_posting_day(feed.where(F.col("publisher_cid").isin([int(p) for p in publishers]))).where(
+        (F.col("posting_day") >= F.lit(lower)) & (F.col("posting_day") < F.lit(last))
+    )
+    runs = F.sequence(
+        F.greatest(F.date_add("posting_day", 1), F.lit(first)),
+        F.least(F.date_add("posting_day", 1 + lookback_days), F.lit(last)),
+    )
+    exploded = rows.withColumn("run_date", F.explode(runs))
+    fresh = unsent(exploded, prior_ledger)
+    keyed = fresh.where(F.col("order_id").isNotNull())
+    first_runs = keyed.groupBy("order_id").agg(F.min("run_date").alias("run_date"))
+    sent = keyed.join(first_runs, ["order_id", "run_date"], "left_semi").unionByName(
+        fresh.where(F.col("order_id").isNull())
+    )
+    return upload_rows(sent, keep=["run_date"])
+
+
 def run_range_backfill(
     spark: SparkSession,
     feed: DataFrame,
@@ -141,24 +178,56 @@ def run_range_backfill(
     cid="1",
     subid="2",
 ) -> DataFrame:
-    """Catch up day by day: run d sends [d-1-lookback, d) against the ledger
-    its predecessors recorded. Runs whose ledger partition exists are done and
-    skipped, so a stopped backfill resumes where it stopped. Each run's rows
-    land in ``output_dir/run_date=<d>`` before its ledger partition."""
+    """Catch up day by day over [first, last]: run d sends [d-1-lookback, d) against
+    the ledger its predecessors recorded.
+
+    All runs are computed in one pass and their rows checkpointed; then each
+    run's rows land in ``output_dir/run_date=<d>``, each run writes its dated
+    partner file, the snapshot holds the last run's rows, and last all ledger
+    partitions are written together. A stopped backfill resumes at the first
+    run date without a ledger partition, with the same result.
+    """
     d = lambda v: v if isinstance(v, dt.date) else dt.date.fromisoformat(v)
-    day, stop = d(first), d(last)
-    while day <= stop:
-        if not ledger_has_run(spark, layout, day):
-            run = FeedRun.of(day - dt.timedelta(days=1), day, day, publishers, floor, lookback_days, cid, subid)
+    first, last = d(first), d(last)
+    days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    todo = [day for day in days if not ledger_has_run(spark, layout, day)]
+    if todo:
+        start = todo[0]
+        days = [day for day in days if day >= start]
+        ledger = register_ledger(spark, layout.ledger_table, layout.ledger_dir)
+        prior = ledger.where(F.col("exec_date") < F.lit(start.isoformat()))
+        sends = range_sends(feed, prior, start, days[-1], publishers, d(floor), lookback_days).checkpoint(eager=True)
+        stamped = sends.withColumn("run_date", F.date_format("run_date", "yyyy-MM-dd"))
+        replace_partitions(stamped, output_dir, ["run_date"])
+        def partner_file(day: dt.date) -> str:
             iso = day.isoformat()
-            run_bonus_feed(
-                spark, feed, layout, run,
-                before_ledger=lambda snap, iso=iso: replace_partition(
-                    snap.withColumn("run_date", F.lit(iso)), output_dir, "run_date", iso
-                ),
-            )
-        day += dt.timedelta(days=1)
+            rows = stamped.where(F.col("run_date") == iso).drop("run_date")
+            return write_partner_file(spark, rows, layout.run_folder(day), f"{iso}_bonus.csv", cid, subid, small=True)
+
+        # One small write per run folder; the writes are independent Spark jobs,
+        # submitted concurrently so the scheduler packs them onto the executors.
+        with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+            list(pool.map(partner_file, days))
+        last_iso = days[-1].isoformat()
+        write_snapshot(stamped.where(F.col("run_date") == last_iso).drop("run_date"), layout.snapshot_dir, UPLOAD_DDL)
+        register_external_table(spark, layout.snapshot_table, layout.snapshot_dir, UPLOAD_DDL)
+        replace_partition(
+            feed_rejects(feed, publishers).withColumn("run_date", F.lit(last_iso)),
+            layout.rejects_dir, "run_date", last_iso,
+        )
+        entries = (
+            stamped.where(F.col("order_id").isNotNull())
+            .select("order_id", iso_date(F.to_date("paid_order_ts", "MM/dd/yyyy")).alias("posting_date"),
+                    F.col("run_date").alias("exec_date"))
+            .distinct()
+        )
+        replace_partitions(entries, layout.ledger_dir, ["exec_date"])
+        for day in days:
+            if ledger_has_run(spark, layout, day):
+                add_partition(spark, layout.ledger_table, "exec_date", day.isoformat())
+    if not exists(spark, output_dir):
+        return spark.createDataFrame([], f"run_date date, {UPLOAD_DDL}")
     return spark.read.parquet(output_dir).select(
-        F.to_date("run_date").alias("run_date"),
+        F.to_date(F.col("run_date").cast("string")).alias("run_date"),
         "ad_id", "website_id", "cid", "commission_usd_amt", "action_id", "sid", "paid_order_ts", "order_id",
     )
