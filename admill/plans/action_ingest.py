@@ -102,8 +102,15 @@ def run_action_ingest(
     run_date,
     pattern: str = ACTION_ARCHIVE_PATTERN,
     archived_at: dt.datetime | None = None,
+    flat_copies: bool = True,
 ) -> DataFrame:
-    """Run one ingest and return the main table as it stands afterwards."""
+    """Run one ingest and return the main table as it stands afterwards.
+
+    ``flat_copies`` rewrites the flat export of the whole mart and its mirror
+    on every run, for consumers that cannot read partitioned tables; the cost
+    grows with the mart, so large deployments read the mart directly and
+    turn it off.
+    """
     day = run_date if isinstance(run_date, dt.date) else dt.date.fromisoformat(run_date)
     batch = day.isoformat()
     pending = pending_files(drop_manifest(drops, pattern), read_archive_log(spark, layout))
@@ -120,13 +127,15 @@ def run_action_ingest(
     staged = staged_actions(parse_actions(members), pending).checkpoint(eager=True)
     assert_unique_keys(staged)
 
-    merge_into_mart(spark, staged, layout.mart, ACTION_COLUMNS)
-    export_flat(spark, layout.mart, layout.export, ACTION_COLUMNS)
-    mirror(spark, layout.export, layout.mirror)
     staging = truncate_load(spark, staged, layout.staging_table, layout.staging)
-
-    main = versioned.read_current(spark, layout.main, ACTION_DDL)
-    versioned.write_version(spark, upsert(main, staging), layout.main)
+    if not staged.isEmpty():
+        # Only damaged or empty archives pending: the mart, export and main stay as they are.
+        merge_into_mart(spark, staged, layout.mart, ACTION_COLUMNS)
+        if flat_copies:
+            export_flat(spark, layout.mart, layout.export, ACTION_COLUMNS)
+            mirror(spark, layout.export, layout.mirror)
+        main = versioned.read_current(spark, layout.main, ACTION_DDL)
+        versioned.write_version(spark, upsert(main, staging), layout.main)
     new_main = versioned.read_current(spark, layout.main, ACTION_DDL)
     publish_manifest(spark, new_main, "action_history", day, layout.manifests)
 
