@@ -4,9 +4,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A posting date: four-digit year, one- or two-digit month and day, optionally
-# followed by a space or 'T' and anything else (a time part).
-POSTING_DATE_PATTERN = r"(?s)^(\d{4}-\d{1,2}-\d{1,2})(?:[ T].*)?$"
+# A posting date: outer white space, then a four-digit year, one- or two-digit
+# month and day, optionally followed by a space or 'T' and anything else.
+POSTING_DATE_PATTERN = r"(?s)^\s*(\d{4}-\d{1,2}-\d{1,2})(?:[ T].*)?\s*$"
 OUTER_SPACE = r"^\s+|\s+$"
 
 
@@ -20,8 +20,7 @@ def parse_posting_date(c: Column) -> Column:
     Outer white space is ignored; '2021-3-5' and '2021-03-05 10:00:00' parse,
     while '2021-02-30', '20210305' and '03/05/2021' give null. Never raises.
     """
-    head = F.regexp_extract(strip_outer_space(c), POSTING_DATE_PATTERN, 1)
-    return F.try_to_date(F.nullif(head, F.lit("")), "yyyy-M-d")
+    return F.try_to_date(F.regexp_extract(c, POSTING_DATE_PATTERN, 1), "yyyy-M-d")
 
 
 def us_date(d: Column) -> Column:
