@@ -23,6 +23,11 @@ def parse_posting_date(c: Column) -> Column:
     return F.try_to_date(F.regexp_extract(c, POSTING_DATE_PATTERN, 1), "yyyy-M-d")
 
 
+def date_shift(d: Column, days: int | Column) -> Column:
+    """The date ``days`` later (earlier when negative)."""
+    return F.date_add(d, days if isinstance(days, Column) else F.lit(days))
+
+
 def us_date(d: Column) -> Column:
     """MM/dd/yyyy with two-digit month and day."""
     return F.date_format(d, "MM/dd/yyyy")

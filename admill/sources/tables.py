@@ -1,6 +1,7 @@
 """Named input tables stored as one Parquet dataset per table under a root folder."""
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 COMMISSION_FEED = "commission_feed"
@@ -27,3 +28,19 @@ def catalog_scan(spark: SparkSession, name: str, alias: str | None = None) -> Da
     """Read a table registered in the session catalog, optionally aliased."""
     df = spark.table(name)
     return df.alias(alias) if alias else df
+
+
+def read_parquet_glob(spark: SparkSession, pattern: str, schema: str | None = None) -> DataFrame:
+    """Read every Parquet file matching a path glob such as ``out/*.parquet``.
+
+    The schema is taken from the files unless given. A glob that matches
+    nothing reads as an empty table when a schema is given (Spark itself
+    raises for an empty glob).
+    """
+    reader = spark.read.schema(schema) if schema else spark.read
+    try:
+        return reader.parquet(pattern)
+    except AnalysisException:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema)

@@ -59,3 +59,18 @@ def test_csv_fields(spark):
                                "a string, b string, c string, d string, e string, f string, g string, n int")
     line = df.select(csv_line(*[F.col(c) for c in df.columns])).first()[0]
     assert line == '"a,b","q\\"x","",,t,back\\slash,é,7'
+
+
+def test_date_shift_and_epoch(spark):
+    from admill.functions.dates import date_shift, date_to_epoch, epoch_to_us_date
+    df = spark.createDataFrame([(dt.date(2021, 3, 5),)], "d date")
+    row = df.select(date_shift(F.col("d"), -4), date_to_epoch(F.col("d")), epoch_to_us_date(date_to_epoch(F.col("d")))).first()
+    assert tuple(row) == (dt.date(2021, 3, 1), 1614902400, "03/05/2021")
+
+
+def test_parquet_glob(spark, tmp_path):
+    from admill.sources.tables import read_parquet_glob
+    spark.createDataFrame([(1,)], "x int").write.parquet(str(tmp_path / "a" / "p1.parquet"))
+    assert read_parquet_glob(spark, str(tmp_path / "a" / "*.parquet")).count() == 1
+    empty = read_parquet_glob(spark, str(tmp_path / "none" / "*.parquet"), "x int")
+    assert empty.count() == 0 and empty.columns == ["x"]
