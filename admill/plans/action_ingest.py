@@ -45,14 +45,24 @@ STORE_DDL = "member string, archive string, size bigint, content binary"
 
 @dataclass(frozen=True)
 class IngestLayout:
+    """Folders of one ingest deployment, all below ``root``."""
     root: str
     staging_table: str = "action_staging"
 
-    def __getattr__(self, item):
-        if item in {"raw", "members", "member_store", "rejects", "mart", "export", "mirror", "staging",
-                    "main", "archive_log", "manifests"}:
-            return f"{self.root.rstrip('/')}/{item}"
-        raise AttributeError(item)
+    def _sub(self, name: str) -> str:
+        return f"{self.root.rstrip('/')}/{name}"
+
+    raw = property(lambda self: self._sub("raw"))
+    members = property(lambda self: self._sub("members"))
+    member_store = property(lambda self: self._sub("member_store"))
+    rejects = property(lambda self: self._sub("rejects"))
+    mart = property(lambda self: self._sub("mart"))
+    export = property(lambda self: self._sub("export"))
+    mirror = property(lambda self: self._sub("mirror"))
+    staging = property(lambda self: self._sub("staging"))
+    main = property(lambda self: self._sub("main"))
+    archive_log = property(lambda self: self._sub("archive_log"))
+    manifests = property(lambda self: self._sub("manifests"))
 
 
 def read_archive_log(spark: SparkSession, layout: IngestLayout) -> DataFrame:
