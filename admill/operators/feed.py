@@ -20,7 +20,7 @@ FEED_COLUMNS = [
     "ad_id", "website_id", "cid", "commission_usd_amt", "action_id", "sid",
     "order_id", "posting_date", "publisher_cid", "loaded_at",
 ]
-# Column order of the partner upload; the CSV has no header, so order is the contract.
+# Column order of the partner upload; the CSV has no header, so the partner reads fields by position.
 UPLOAD_COLUMNS = [
     "ad_id", "website_id", "cid", "commission_usd_amt", "action_id", "sid",
     "paid_order_ts", "order_id",
