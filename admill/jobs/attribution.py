@@ -12,6 +12,7 @@ RESPONSE_WINDOW_MINUTES = 10
 
 
 def spot_response(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per aired spot, the web actions in its market within the response window after airing."""
     prepare(spark)
     return spot_responses(
         read_table(spark, tables_dir, TV_SPOTS), read_table(spark, tables_dir, ACTION_HISTORY), RESPONSE_WINDOW_MINUTES

@@ -24,17 +24,20 @@ RESULT_COLUMNS = [
 
 
 def check_suite_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every constraint of every channel suite, one row each, the channel taken from the suite file name."""
     prepare(spark)
     return parse_suites(read_table(spark, tables_dir, CHECK_SUITES))
 
 
 def verify_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each suite constraint evaluated on its channel's delivery rows: metric, status and message."""
     prepare(spark)
     suites = read_table(spark, tables_dir, CHECK_SUITES)
     return ops.verify_constraints(parse_suites(suites), read_table(spark, tables_dir, CHANNEL_DELIVERY))
 
 
 def channel_qc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily check run: evaluate all suites, store the results, and return the per-channel failure digest."""
     prepare(spark)
     return run_channel_qc(
         spark, read_table(spark, tables_dir, CHECK_SUITES), read_table(spark, tables_dir, CHANNEL_DELIVERY),
@@ -43,6 +46,7 @@ def channel_qc(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_results_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store one run's results per channel and run date (twice, to show the run is replaced) and read everything back."""
     prepare(spark)
     suites = read_table(spark, tables_dir, CHECK_SUITES)
     results = evaluate_suites(suites, read_table(spark, tables_dir, CHANNEL_DELIVERY)).where(
@@ -61,19 +65,23 @@ def _scanned(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_results_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored results of every channel whose file key lies below the results root, ends '.parquet' and mentions checks."""
     return _scanned(spark, tables_dir)
 
 
 def failed_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored results whose status is exactly 'Failure'."""
     return ops.failed_constraints(_scanned(spark, tables_dir))
 
 
 def failure_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For one stored run date: per channel the result count, failure count and the failed constraints, sorted."""
     rows = _scanned(spark, tables_dir).where(F.col("run_date") == F.lit(DIGEST_RUN_DATE))
     return ops.failure_digest(rows)
 
 
 def metric_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored metrics that rise above 1.5 times or fall below half of the previous run's value."""
     return ops.metric_anomalies(_scanned(spark, tables_dir))
 
 

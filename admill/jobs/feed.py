@@ -26,36 +26,43 @@ def _candidates(feed: DataFrame, run: FeedRun = STANDARD_RUN) -> DataFrame:
 
 
 def feed_window_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed rows the standard run may send: valid posting date in the lookback window, on or after the floor, listed publisher; adds the parsed posting_day."""
     feed, _ = _inputs(spark, tables_dir)
     return _candidates(feed)
 
 
 def feed_date_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every feed row the export cannot send: unusable posting date ('bad_date') or an amount that overflows decimal(4,1) ('amount_overflow')."""
     feed, _ = _inputs(spark, tables_dir)
     return ops.date_rejects(feed)
 
 
 def ledger_left_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each window candidate paired with every ledger row of the same order (exact text), or once with null ledger columns."""
     feed, ledger = _inputs(spark, tables_dir)
     return ops.ledger_left_join(_candidates(feed).drop("posting_day"), ledger)
 
 
 def unsent_commissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All feed rows whose order id the ledger never recorded; null ids are always unsent."""
     feed, ledger = _inputs(spark, tables_dir)
     return ops.unsent(feed.select(*ops.FEED_COLUMNS), ledger)
 
 
 def suppressed_commissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Window candidates withheld because their order was already sent, with the number of distinct sending runs and whether the ledger date differs."""
     feed, ledger = _inputs(spark, tables_dir)
     return ops.suppressed(_candidates(feed), ledger).drop("posting_day")
 
 
 def upload_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole feed in the partner's eight-column layout (rows with a valid posting date); an amount that does not fit decimal(4,1) fails the job."""
     feed, _ = _inputs(spark, tables_dir)
     return ops.upload_rows(ops.with_posting_day(feed))
 
 
 def ledger_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per recorded order: distinct sending runs, ledger rows, feed rows with the same id, and whether a ledger date matches a feed posting day."""
     feed, ledger = _inputs(spark, tables_dir)
     return ops.ledger_reconciliation(ledger, feed)
 

@@ -26,6 +26,7 @@ def _actions(spark: SparkSession, tables_dir: str, root: str) -> HistoryTarget:
 
 
 def spot_history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """TV spot rows of the reload range in the air-date partitioned table (loaded twice: idempotent)."""
     prepare(spark)
     t = _spots(spark, tables_dir, scratch_dir(spark, "history"))
     backfill(spark, t, RANGE_START, RANGE_END)
@@ -33,6 +34,7 @@ def spot_history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def action_history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Action rows of the reload range in the action-date partitioned table (loaded twice: idempotent)."""
     prepare(spark)
     t = _actions(spark, tables_dir, scratch_dir(spark, "history"))
     backfill(spark, t, RANGE_START, RANGE_END)
@@ -40,6 +42,7 @@ def action_history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weekly reload, spots then actions: rows per table and partition date after the load."""
     prepare(spark)
     root = scratch_dir(spark, "history")
     targets = [_spots(spark, tables_dir, root), _actions(spark, tables_dir, root)]

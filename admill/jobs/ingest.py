@@ -37,16 +37,19 @@ def _members(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame
 
 
 def drop_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vendor archives in the drop folder by name pattern, without their bytes."""
     drops, _ = _drops(spark, tables_dir)
     return drop_src.drop_manifest(drops)
 
 
 def pending_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count and bytes of matching drop files the archive log has not seen; zero means the ingest has nothing to do."""
     pending, _ = _pending(spark, tables_dir)
     return drop_src.pending_summary(pending)
 
 
 def land_raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending files landed unchanged with their SHA-256 (landed twice, keeping one copy per path)."""
     pending, drops = _pending(spark, tables_dir)
     root = scratch_dir(spark, "raw")
     files = drop_src.with_content(pending, drops)
@@ -55,26 +58,31 @@ def land_raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zip_expand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending archives expanded into one row per member; an unreadable file becomes an error row."""
     members, _ = _members(spark, tables_dir)
     return members
 
 
 def store_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest copy of each member name: the one from the greatest archive name."""
     members, _ = _members(spark, tables_dir)
     return archives.latest_members(members)
 
 
 def parse_action_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid action lines of all members as typed rows, with their archive and member."""
     members, _ = _members(spark, tables_dir)
     return ops.parse_actions(members).drop("line_no")
 
 
 def action_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Malformed action lines with archive, member, line number and text."""
     members, _ = _members(spark, tables_dir)
     return ops.action_rejects(members)
 
 
 def archive_processed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive-log rows a successful ingest appends: pending files that are readable zips."""
     members, pending = _members(spark, tables_dir)
     return archives.readable_archives(pending, members).select(
         "name", "length", "modified", F.lit(ARCHIVED_AT).cast("timestamp").alias("archived_at")
@@ -88,6 +96,7 @@ def staged_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stage_to_main(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main action table after upserting the parsed rows by action id, staged rows winning."""
     staged = staged_rows(spark, tables_dir).checkpoint(eager=True)
     ops.assert_unique_keys(staged)
     main = read_table(spark, tables_dir, ACTION_HISTORY).select(*ops.ACTION_COLUMNS)
@@ -98,6 +107,7 @@ def stage_to_main(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def truncate_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staging table after two loads (March, then everything): only the second load remains."""
     prepare(spark)
     history = read_table(spark, tables_dir, ACTION_HISTORY).select(*ops.ACTION_COLUMNS)
     root = scratch_dir(spark, "staging")
@@ -108,17 +118,20 @@ def truncate_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_action_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Action ids stored more than once, with their copy count and whether the copies are identical."""
     prepare(spark)
     return ops.duplicate_action_ids(read_table(spark, tables_dir, ACTION_HISTORY))
 
 
 def publish_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dated completion manifest of the action table with its row count, read back."""
     prepare(spark)
     history = read_table(spark, tables_dir, ACTION_HISTORY)
     return write_manifest(spark, history, "action_history", MANIFEST_RUN_DATE, scratch_dir(spark, "manifests"))
 
 
 def archive_name_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Path fields of every drop file: base name, stem, extension, and the delivery date in the name."""
     drops, _ = _drops(spark, tables_dir)
     name = basename(F.col("path"))
     digits = F.when(name.startswith("actiondata_"), F.substring(name, 12, 8))
