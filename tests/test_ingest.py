@@ -203,3 +203,17 @@ def test_odd_lines_never_fail_the_parse(spark):
     assert ok[8].action_ts == dt.datetime(2021, 5, 2, 23, 59, 59)
     bad = sorted(r.line_no for r in action_rejects(members).collect())
     assert bad == [3, 4, 5, 7, 8, 9, 10, 11]
+
+
+def test_damaged_member_marks_archive_unreadable(spark):
+    from admill.sources.archives import readable_archives
+    # A made-up archive whose second member is deliberately corrupted for the test.
+    good = _zip([("a.csv", "x" * 50), ("b.csv", "y" * 50)])
+    at = good.find(b"b.csv") + len("b.csv")
+    broken = good[:at] + bytes([good[at] ^ 0xFF]) + good[at + 1:]
+    files = spark.createDataFrame([("ok.zip", good), ("broken.zip", broken)], "name string, content binary")
+    rows = zip_expand(files).collect()
+    assert sorted(r.member for r in rows if r.archive == "ok.zip") == ["a.csv", "b.csv"]
+    broken_rows = [r for r in rows if r.archive == "broken.zip"]
+    assert any(r.error for r in broken_rows)
+    assert [r.name for r in readable_archives(files.select("name"), zip_expand(files)).collect()] == ["ok.zip"]
