@@ -67,6 +67,12 @@ def ledger_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.ledger_reconciliation(ledger, feed)
 
 
+def feed_publisher_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per publisher and posting day: rows, distinct orders, gross, reversed and net commissions."""
+    feed, _ = _inputs(spark, tables_dir)
+    return ops.publisher_daily(feed)
+
+
 # Reference SQL (DuckDB) for the runs above, over views named like the tables.
 _DAY = (
     r"TRY_CAST(NULLIF(regexp_extract(regexp_replace({c}, '^\s+|\s+$', '', 'g'), "
@@ -124,3 +130,11 @@ LEDGER_RECONCILIATION_SQL = f"""
            m.order_id IS NOT NULL AS date_match
     FROM per LEFT JOIN fc ON per.order_id = fc.order_id LEFT JOIN m ON per.order_id = m.order_id
 """
+
+FEED_PUBLISHER_DAILY_SQL = f"""
+    SELECT publisher_cid, day AS posting_day, count(*) AS rows, count(DISTINCT order_id) AS orders,
+           coalesce(sum(commission_usd_amt) FILTER (WHERE commission_usd_amt > 0), 0)::DECIMAL(18,2) AS gross_usd,
+           coalesce(sum(commission_usd_amt) FILTER (WHERE commission_usd_amt < 0), 0)::DECIMAL(18,2) AS reversed_usd,
+           coalesce(sum(commission_usd_amt), 0)::DECIMAL(18,2) AS net_usd
+    FROM (SELECT *, {_FEED_DAY} AS day FROM commission_feed) WHERE day IS NOT NULL GROUP BY ALL
+"""

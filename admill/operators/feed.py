@@ -192,3 +192,22 @@ def ledger_reconciliation(ledger: DataFrame, feed: DataFrame) -> DataFrame:
             F.coalesce(F.col("date_match"), F.lit(False)).alias("date_match"),
         )
     )
+
+
+def publisher_daily(feed: DataFrame) -> DataFrame:
+    """Per publisher and valid posting day: rows, distinct orders, gross commissions,
+    reversals (negative amounts) and the net, for reconciling partner payouts.
+
+    Aggregation combines map-side, so a publisher holding a large share of the
+    rows does not load one task; rows with an unusable date are left out.
+    """
+    amount = F.col("commission_usd_amt")
+    return with_posting_day(feed).where(F.col("posting_day").isNotNull()).groupBy(
+        "publisher_cid", "posting_day"
+    ).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("order_id").alias("orders"),
+        F.coalesce(F.sum(F.when(amount > 0, amount)), F.lit(0)).cast("decimal(18,2)").alias("gross_usd"),
+        F.coalesce(F.sum(F.when(amount < 0, amount)), F.lit(0)).cast("decimal(18,2)").alias("reversed_usd"),
+        F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(18,2)").alias("net_usd"),
+    )

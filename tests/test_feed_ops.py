@@ -14,6 +14,7 @@ CASES = [
     (J.suppressed_commissions, J.SUPPRESSED_COMMISSIONS_SQL),
     (J.upload_rows, J.UPLOAD_ROWS_SQL),
     (J.ledger_reconciliation, J.LEDGER_RECONCILIATION_SQL),
+    (J.feed_publisher_daily, J.FEED_PUBLISHER_DAILY_SQL),
 ]
 
 
