@@ -51,7 +51,7 @@ def check_results_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     suites = read_table(spark, tables_dir, CHECK_SUITES)
     results = evaluate_suites(suites, read_table(spark, tables_dir, CHANNEL_DELIVERY)).where(
         F.col("kind") != "suite"
-    )
+    ).checkpoint(eager=True)
     outputs = scratch_dir(spark, "qc-store")
     channels = sorted(r.channel for r in parse_suites(suites).select("channel").distinct().collect())
     store_results(results, outputs, QC_RUN_DATE, channels)

@@ -68,7 +68,8 @@ def run_channel_qc(
         suites.select(stem(basename(F.col("suite_key"))).alias("channel")).distinct(), channels
     )
     chosen = sorted(r.channel for r in suite_channels.collect())
-    results = evaluate_suites(suites, data, chosen)
+    # Evaluated once and checkpointed: each channel's write then reads the small result rows.
+    results = evaluate_suites(suites, data, chosen).checkpoint(eager=True)
     store_results(results, outputs, run_date, chosen)
     stored = read_check_results(spark, outputs, chosen, STORED_RESULT_DDL).where(
         F.col("run_date") == F.lit(_day(run_date))
