@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from admill.operators import checks as ops
 from admill.plans.channel_qc import evaluate_suites, run_channel_qc, store_results
-from admill.session import prepare, scratch_dir
+from admill.session import cut_lineage, prepare, scratch_dir
 from admill.sources.results import STORED_RESULT_DDL, read_check_results, scan_result_rows
 from admill.sources.suites import parse_suites
 from admill.sources.tables import CHANNEL_DELIVERY, CHECK_RESULTS, CHECK_SUITES, read_table
@@ -49,9 +49,9 @@ def check_results_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store one run's results per channel and run date (twice, to show the run is replaced) and read everything back."""
     prepare(spark)
     suites = read_table(spark, tables_dir, CHECK_SUITES)
-    results = evaluate_suites(suites, read_table(spark, tables_dir, CHANNEL_DELIVERY)).where(
+    results = cut_lineage(evaluate_suites(suites, read_table(spark, tables_dir, CHANNEL_DELIVERY)).where(
         F.col("kind") != "suite"
-    ).checkpoint(eager=True)
+    ))
     outputs = scratch_dir(spark, "qc-store")
     channels = sorted(r.channel for r in parse_suites(suites).select("channel").distinct().collect())
     store_results(results, outputs, QC_RUN_DATE, channels)

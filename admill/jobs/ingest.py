@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from admill.functions.paths import basename, extension, stem
 from admill.operators import actions as ops
 from admill.plans.action_ingest import RAW_DDL, land_raw
-from admill.session import prepare, scratch_dir
+from admill.session import cut_lineage, prepare, scratch_dir
 from admill.sinks import versioned
 from admill.sinks.mart import publish_manifest as write_manifest
 from admill.sinks.tables import truncate_load as load_staging
@@ -97,7 +97,7 @@ def staged_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stage_to_main(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main action table after upserting the parsed rows by action id, staged rows winning."""
-    staged = staged_rows(spark, tables_dir).checkpoint(eager=True)
+    staged = cut_lineage(staged_rows(spark, tables_dir))
     ops.assert_unique_keys(staged)
     main = read_table(spark, tables_dir, ACTION_HISTORY).select(*ops.ACTION_COLUMNS)
     root = scratch_dir(spark, "main")

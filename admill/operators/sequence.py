@@ -4,6 +4,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from admill.session import cut_lineage
+
 
 def number_rows(df: DataFrame, order: list[str | Column], name: str = "row_no", start: int = 1) -> DataFrame:
     """Adds ``name``: start, start+1, ... in the order of ``order`` (ties in any order).
@@ -14,11 +16,10 @@ def number_rows(df: DataFrame, order: list[str | Column], name: str = "row_no",
     so both uses see the same partitions, and only one small row per
     partition is broadcast.
     """
-    ranged = (
+    ranged = cut_lineage(
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
     part = F.shiftright(F.col("_mid"), 33)
     counts = ranged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))

@@ -27,6 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from admill.session import cut_lineage
 from admill.operators.actions import (
     ACTION_COLUMNS, ACTION_DDL, action_rejects, assert_unique_keys, parse_actions, staged_actions, upsert,
 )
@@ -134,7 +135,7 @@ def run_action_ingest(
     refresh_member_store(spark, members, layout.member_store)
 
     action_rejects(members).write.mode("overwrite").parquet(f"{layout.rejects}/batch={batch}")
-    staged = staged_actions(parse_actions(members), pending).checkpoint(eager=True)
+    staged = cut_lineage(staged_actions(parse_actions(members), pending))
     assert_unique_keys(staged)
 
     staging = truncate_load(spark, staged, layout.staging_table, layout.staging)

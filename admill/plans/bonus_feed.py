@@ -24,6 +24,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from admill.session import cut_lineage
 from admill.functions.dates import iso_date, parse_posting_date
 from admill.operators.feed import (
     FEED_COLUMNS,
@@ -196,7 +197,7 @@ def run_range_backfill(
         days = [day for day in days if day >= start]
         ledger = register_ledger(spark, layout.ledger_table, layout.ledger_dir)
         prior = ledger.where(F.col("exec_date") < F.lit(start.isoformat()))
-        sends = range_sends(feed, prior, start, days[-1], publishers, d(floor), lookback_days).checkpoint(eager=True)
+        sends = cut_lineage(range_sends(feed, prior, start, days[-1], publishers, d(floor), lookback_days))
         stamped = sends.withColumn("run_date", F.date_format("run_date", "yyyy-MM-dd"))
         replace_partitions(stamped, output_dir, ["run_date"])
         def partner_file(day: dt.date) -> str:

@@ -13,6 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from admill.session import cut_lineage
 from admill.operators.checks import FAILURE, RESULT_COLUMNS, channel_digest, select_channels, verify_constraints
 from admill.sources.results import STORED_RESULT_DDL, read_check_results
 from admill.functions.paths import basename, stem
@@ -69,7 +70,7 @@ def run_channel_qc(
     )
     chosen = sorted(r.channel for r in suite_channels.collect())
     # Evaluated once and checkpointed: each channel's write then reads the small result rows.
-    results = evaluate_suites(suites, data, chosen).checkpoint(eager=True)
+    results = cut_lineage(evaluate_suites(suites, data, chosen))
     store_results(results, outputs, run_date, chosen)
     stored = read_check_results(spark, outputs, chosen, STORED_RESULT_DDL).where(
         F.col("run_date") == F.lit(_day(run_date))

@@ -6,6 +6,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from admill.session import cut_lineage
 from admill.sinks.files import exists
 from admill.sinks.tables import replace_partitions
 
@@ -38,7 +39,7 @@ def merge_into_mart(
         dates = [r[0] for r in new_rows.select(date_col).distinct().collect()]
         stored = read_partitioned(spark, mart_dir, columns).where(F.col(date_col).isin(dates))
         kept = stored.join(new_rows.select(key).distinct(), key, "left_anti").select(*columns)
-        merged = kept.unionByName(new_rows).checkpoint(eager=True)
+        merged = cut_lineage(kept.unionByName(new_rows))
     else:
         merged = new_rows
     replace_partitions(spread(merged, date_col, key), mart_dir, [date_col])
