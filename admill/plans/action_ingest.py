@@ -22,6 +22,7 @@ Every step is idempotent, so a rerun after a stop adds nothing twice.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,15 +74,17 @@ def read_archive_log(spark: SparkSession, layout: IngestLayout) -> DataFrame:
 
 
 def land_raw(spark: SparkSession, files_with_content: DataFrame, raw_root: str, batch: str) -> DataFrame:
-    """Append files not landed before (same path, length and modified time) as one batch.
+    """Append files not landed before (same path, length and modified time) as a new batch.
 
+    ``batch`` must be new for every call: batches are only ever added, so a
+    rerun after a stop finds the earlier copies and lands nothing twice.
     Returns the raw table's view: one row per path, its latest landed copy.
     """
     landed = spark.read.schema(RAW_DDL).parquet(raw_root) if exists(spark, raw_root) else None
     rows = raw_rows(files_with_content)
     if landed is not None:
         rows = rows.join(landed.select("path", "length", "modified"), ["path", "length", "modified"], "left_anti")
-    rows.write.mode("overwrite").parquet(f"{raw_root.rstrip('/')}/batch={batch}")
+    rows.write.mode("errorifexists").parquet(f"{raw_root.rstrip('/')}/batch={batch}")
     return raw_view(spark, raw_root)
 
 
@@ -128,7 +131,7 @@ def run_action_ingest(
     if pending.isEmpty():
         return versioned.read_current(spark, layout.main, ACTION_DDL)
 
-    raw = land_raw(spark, with_content(pending, drops), layout.raw, batch)
+    raw = land_raw(spark, with_content(pending, drops), layout.raw, f"{batch}-{uuid.uuid4().hex[:8]}")
     batch_raw = raw.join(pending.select("path", *FILE_KEY), ["path", *FILE_KEY], "left_semi")
     zip_expand(batch_raw).write.mode("overwrite").parquet(f"{layout.members}/batch={batch}")
     members = spark.read.schema(MEMBER_DDL).parquet(f"{layout.members}/batch={batch}")

@@ -128,3 +128,20 @@ def test_feed_stream_delivers_once_after_restart(spark, tmp_path):
     both = stream_unsent_commissions(spark, src, ddl, ledger, [1], "2021-01-27", out, ckpt).collect()
     assert sorted(r.order_id or "" for r in both) == ["", "a1", "a2"]
     assert {r.commission_usd_amt for r in both} == {Decimal("1.3")}
+
+
+def test_rerun_after_stop_following_landing(spark, tmp_path):
+    from admill.plans.action_ingest import land_raw
+    from admill.sources.drops import with_content
+    # Made-up drop folder rows for the test.
+    drops = spark.createDataFrame([
+        ("in/actiondata_20210502_1.zip", "actiondata_20210502_1.zip", 10, T(2021, 5, 3),
+         _zip(HEADER + "5,2021-05-02 10:00:00,7,visit,1.50,tv,501\n")),
+    ], "path string, name string, length bigint, modified timestamp, content binary")
+    layout = IngestLayout(str(tmp_path / "ingest"))
+    # An earlier attempt landed the file and stopped before loading anything.
+    land_raw(spark, with_content(drops.drop("content"), drops), layout.raw, "earlier-attempt")
+    main = run_action_ingest(spark, drops, layout, "2021-05-31").collect()
+    assert [(r.action_id, r.value) for r in main] == [(5, 1.5)]
+    raw = spark.read.parquet(layout.raw).collect()
+    assert len(raw) == 1
