@@ -154,7 +154,9 @@ def run_action_ingest(
     publish_manifest(spark, new_main, "action_history", day, layout.manifests)
 
     stamp = archived_at or dt.datetime.now(dt.timezone.utc)
-    done = readable_archives(pending, members).select(*FILE_KEY, F.lit(stamp).cast("timestamp").alias("archived_at"))
+    # Only files that were landed and expanded in this run can count as processed.
+    expanded = pending.join(batch_raw.select("path"), "path", "left_semi")
+    done = readable_archives(expanded, members).select(*FILE_KEY, F.lit(stamp).cast("timestamp").alias("archived_at"))
     log = read_archive_log(spark, layout)
     done.join(log.select(*FILE_KEY), FILE_KEY, "left_anti").write.mode("append").parquet(layout.archive_log)
     return new_main
