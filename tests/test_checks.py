@@ -1,7 +1,6 @@
 """Suite parsing, constraint evaluation, result scans and digests."""
 from __future__ import annotations
 
-import datetime as dt
 import json
 
 import pytest

@@ -7,7 +7,6 @@ import os
 import zipfile
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from admill.operators.actions import ACTION_COLUMNS, ACTION_DDL
 from admill.plans.action_ingest import IngestLayout, run_action_ingest

@@ -7,12 +7,11 @@ import re
 import zipfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from admill.jobs import ingest as J
 from admill.operators.actions import ACTION_COLUMNS, latest_per_key, upsert
 from admill.sources.archives import latest_members, zip_expand
-from admill.sources.drops import drop_manifest, pending_files
+from admill.sources.drops import drop_manifest
 
 HEADER = "action_id,action_ts,user_id,action_type,value,device,dma"
 
