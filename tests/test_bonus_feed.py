@@ -130,3 +130,9 @@ def test_range_backfill_sends_each_order_once(spark, tmp_path):
     assert not [s for s in sends if s[1] == "old"]
     again = run_range_backfill(spark, _feed(spark, rows), layout, "2021-02-01", "2021-02-10", [101], "2021-01-27", out)
     assert sorted((r.run_date.isoformat(), r.order_id or "", r.paid_order_ts) for r in again.collect()) == sends
+
+
+def test_partner_lines_of_no_rows_is_the_preamble(spark):
+    from admill.operators.feed import UPLOAD_DDL
+    lines = partner_file_lines(spark, spark.createDataFrame([], UPLOAD_DDL), 1, 2).orderBy("line_no").collect()
+    assert [(r.line_no, r.line) for r in lines] == [(1, "&CID=1"), (2, "&SUBID=2"), (3, "&DATEFMT=MM/DD/YYYY")]
