@@ -5,9 +5,9 @@ summary statistics, correlation, approximate distinct counts and quantiles)
 of every requested constraint are evaluated together in one grouped
 aggregation, so the data is scanned once. Frequency metrics (uniqueness,
 distinctness, distinct counts, entropy) need the count of every key value;
-one frequency table is built per distinct key set and all its metrics are
-read from it. Both aggregate map-side before shuffling, so a channel holding
-most rows does not overload one task.
+one grouping-sets pass builds the frequency table of every key set at once
+and all their metrics are read from it. Both aggregate map-side before
+shuffling, so a channel holding most rows does not overload one task.
 """
 from __future__ import annotations
 
@@ -116,6 +116,33 @@ def frequency_expression(kind: str) -> Column:
     raise ValueError(kind)
 
 
+def _frequency_metrics(df: DataFrame, items: list[tuple[int, Metric]], group: str) -> DataFrame:
+    """All frequency metrics from one pass: a grouping-sets aggregation counts every
+    key value of every requested key set at once, and a second aggregation per
+    (group, key set) derives uniqueness, distinctness, distinct count and entropy."""
+    spark = df.sparkSession
+    key_sets = sorted({tuple(m.columns) for _, m in items})
+    cols = [group] + sorted({c for k in key_sets for c in k})
+
+    def gid(keys: tuple[str, ...]) -> int:
+        chosen = {group, *keys}
+        return sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c not in chosen)
+
+    counts = df.groupingSets([[group, *k] for k in key_sets], *cols).agg(
+        F.count(F.lit(1)).alias("n"), F.grouping_id().alias("_gid")
+    )
+    per_set = counts.groupBy(group, "_gid").agg(
+        *[frequency_expression(kind).alias(kind) for kind in sorted(FREQUENCY_KINDS)]
+    )
+    wanted = spark.createDataFrame(
+        [(i, gid(tuple(m.columns)), m.kind) for i, m in items], "metric_id int, _gid bigint, _kind string"
+    )
+    value = F.lit(None).cast("double")
+    for kind in sorted(FREQUENCY_KINDS):
+        value = F.when(F.col("_kind") == kind, F.col(kind).cast("double")).otherwise(value)
+    return per_set.join(F.broadcast(wanted), "_gid").select(group, "metric_id", value.alias("metric"))
+
+
 def compute_metrics(df: DataFrame, metrics: list[Metric], group: str = "channel") -> DataFrame:
     """One row per group and metric: (group, metric_id, metric), metric_id being the list index.
 
@@ -134,22 +161,9 @@ def compute_metrics(df: DataFrame, metrics: list[Metric], group: str = "channel"
                 ])),
             )
         )
-    by_keys: dict[tuple[str, ...], list[tuple[int, Metric]]] = {}
-    for i, m in enumerate(metrics):
-        if m.kind in FREQUENCY_KINDS and m.columns:
-            by_keys.setdefault(tuple(m.columns), []).append((i, m))
-    for keys, items in by_keys.items():
-        freq = df.groupBy(group, *keys).agg(F.count(F.lit(1)).alias("n"))
-        agg = freq.groupBy(group).agg(*[frequency_expression(m.kind).alias(f"m{i}") for i, m in items])
-        parts.append(
-            agg.select(
-                group,
-                F.inline(F.array(*[
-                    F.struct(F.lit(i).alias("metric_id"), F.col(f"m{i}").cast("double").alias("metric"))
-                    for i, _ in items
-                ])),
-            )
-        )
+    freq = [(i, m) for i, m in enumerate(metrics) if m.kind in FREQUENCY_KINDS and m.columns]
+    if freq:
+        parts.append(_frequency_metrics(df, freq, group))
     if not parts:
         spark = df.sparkSession
         return spark.createDataFrame([], f"{group} string, metric_id int, metric double")

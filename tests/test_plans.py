@@ -28,9 +28,11 @@ def test_publisher_filter_reaches_the_scan(spark, sf001):
 def test_scan_metrics_share_one_scan(spark, sf001):
     df = C.verify_constraints(spark, sf001)
     suites = parse_suites(spark.read.parquet(f"{sf001}/check_suites.parquet")).collect()
-    key_sets = {tuple(r.columns) for r in suites if r.kind in FREQUENCY_KINDS}
-    scans = re.findall(r"FileScan parquet[^\n]*channel_delivery", _plan(df))
-    assert len(scans) == 1 + len(key_sets)
+    assert len({tuple(r.columns) for r in suites if r.kind in FREQUENCY_KINDS}) > 1
+    plan = _plan(df)
+    # One scan for the scan metrics and one grouping-sets pass for every frequency table.
+    assert len(re.findall(r"FileScan parquet[^\n]*channel_delivery", plan)) == 2
+    assert "Expand" in plan
 
 
 def test_python_runs_only_to_open_archives(spark, sf001):
