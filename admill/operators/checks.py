@@ -6,7 +6,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from admill.operators.quality import Metric, compute_metrics
+from pyspark.errors import AnalysisException
+
+from admill.operators.quality import SCAN_KINDS, Metric, compute_metrics, scan_expression
 
 RESULT_COLUMNS = [
     "channel", "check", "check_level", "constraint", "kind", "metric", "constraint_status", "constraint_message",
@@ -28,9 +30,12 @@ def verify_constraints(constraints: DataFrame, data: DataFrame, channel_col: str
     rows = constraints.select("channel", "ordinal", "kind", "columns", "argument").collect()
     specs: dict[Metric, int] = {}
     keyed = []
+    checked: dict[Metric, bool] = {}
     for r in rows:
         m = Metric(r.kind or "", tuple(r.columns or ()), r.argument)
-        if m.known:
+        if m not in checked:
+            checked[m] = m.known and usable(data, m)
+        if checked[m]:
             specs.setdefault(m, len(specs))
             keyed.append((r.channel, r.ordinal, specs[m]))
     metrics = list(specs)
@@ -63,6 +68,22 @@ def verify_constraints(constraints: DataFrame, data: DataFrame, channel_col: str
     )
 
 
+def usable(data: DataFrame, m: Metric) -> bool:
+    """Whether a constraint can be evaluated on the data: its columns exist and its
+    predicate or argument analyses. An unusable one gets a null metric (a Failure)
+    instead of failing every channel's run."""
+    try:
+        if m.kind in SCAN_KINDS:
+            data.select(scan_expression(m)).schema
+        else:
+            data.select(*[F.col(c) for c in m.columns]).schema
+        if m.kind == "approx_quantile" and m.argument is not None:
+            float(m.argument)
+        return True
+    except (AnalysisException, ValueError):
+        return False
+
+
 def failed_constraints(results: DataFrame) -> DataFrame:
     """Rows whose status is exactly 'Failure'; other spellings and null are not failures."""
     return results.where(F.col("constraint_status") == FAILURE)

@@ -52,7 +52,9 @@ def test_statuses_bounds_and_unknown_kind(spark):
         {"name": "full", "kind": "completeness", "columns": ["s"], "min": 1.0},
         {"name": "uniq", "kind": "uniqueness", "columns": ["v"], "min": 0.3},
         {"name": "fresh", "kind": "freshness", "columns": ["v"]},
-        {"name": "top", "kind": "max", "columns": ["v"], "max": 2}]})
+        {"name": "top", "kind": "max", "columns": ["v"], "max": 2},
+        {"name": "ghost", "kind": "completeness", "columns": ["nope"], "min": 1},
+        {"name": "badsql", "kind": "compliance", "columns": [], "argument": "v >>> 2", "min": 1}]})
     out = {r.constraint: r for r in verify_constraints(parse_suites(_suite(spark, [("a.json", body)])), data).collect()}
     assert (out["rows"].metric, out["rows"].constraint_status) == (3.0, "Success")
     assert out["full"].constraint_status == "Failure" and abs(out["full"].metric - 2 / 3) < 1e-12
@@ -60,6 +62,8 @@ def test_statuses_bounds_and_unknown_kind(spark):
     assert out["fresh"].metric is None and out["fresh"].constraint_status == "Failure"
     assert out["fresh"].constraint_message
     assert out["top"].constraint_status == "Success" and out["top"].constraint_message is None
+    assert out["ghost"].metric is None and out["ghost"].constraint_status == "Failure"
+    assert out["badsql"].metric is None and out["badsql"].constraint_status == "Failure"
 
 
 def test_verify_matches_single_metric_queries(spark, sf001):
