@@ -4,7 +4,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from admill.operators import feed as ops
-from admill.plans.bonus_feed import FeedRun
+from admill.plans.bonus_feed import FeedRun, sent_rows
+from admill.sinks.partner import partner_file_lines as numbered_lines
 from admill.session import prepare
 from admill.sources.tables import COMMISSION_FEED, SENT_ORDERS, read_table
 
@@ -67,6 +68,14 @@ def ledger_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.ledger_reconciliation(ledger, feed)
 
 
+def partner_file_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The numbered text lines of the standard run's partner file: the three preamble
+    lines, then one CSV line per sent row in code-point order."""
+    feed, ledger = _inputs(spark, tables_dir)
+    run = STANDARD_RUN
+    return numbered_lines(spark, sent_rows(feed, ledger, run), run.cid, run.subid)
+
+
 def feed_publisher_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per publisher and posting day: rows, distinct orders, gross, reversed and net commissions."""
     feed, _ = _inputs(spark, tables_dir)
@@ -138,3 +147,27 @@ FEED_PUBLISHER_DAILY_SQL = f"""
            coalesce(sum(commission_usd_amt), 0)::DECIMAL(18,2) AS net_usd
     FROM (SELECT *, {_FEED_DAY} AS day FROM commission_feed) WHERE day IS NOT NULL GROUP BY ALL
 """
+
+
+def _csv_field_sql(expr: str) -> str:
+    t = f"regexp_replace(CAST({expr} AS VARCHAR), '^\\s+|\\s+$', '', 'g')"
+    return (f"CASE WHEN {expr} IS NULL THEN '' WHEN {t} = '' THEN '\"\"' "
+            f"WHEN contains({t}, ',') OR contains({t}, '\"') THEN '\"' || replace({t}, '\"', '\\\"') || '\"' "
+            f"ELSE {t} END")
+
+
+_SENT_STANDARD = f"""
+    SELECT *, {_FEED_DAY} AS day FROM commission_feed f
+    WHERE publisher_cid IN (3100007, 2000591)
+      AND {_FEED_DAY} >= DATE '2021-02-25' AND {_FEED_DAY} < DATE '2021-03-08'
+      AND NOT EXISTS (SELECT 1 FROM sent_orders s WHERE s.order_id = f.order_id AND s.exec_date <> '2021-03-08')
+"""
+_LINE = " || ',' || ".join(_csv_field_sql(e) for e in [
+    "ad_id", "website_id", "cid", "CAST(round(commission_usd_amt, 1) AS DECIMAL(4,1))", "action_id", "sid",
+    "strftime(day, '%m/%d/%Y')", "order_id"])
+PARTNER_FILE_LINES_SQL = f"""
+    SELECT * FROM (VALUES (1, '&CID=1'), (2, '&SUBID=2'), (3, '&DATEFMT=MM/DD/YYYY')) AS p(line_no, line)
+    UNION ALL
+    SELECT CAST(3 + row_number() OVER (ORDER BY line) AS INTEGER) AS line_no, line
+    FROM (SELECT {_LINE} AS line FROM ({_SENT_STANDARD}))
+"""

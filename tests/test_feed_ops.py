@@ -15,6 +15,7 @@ CASES = [
     (J.upload_rows, J.UPLOAD_ROWS_SQL),
     (J.ledger_reconciliation, J.LEDGER_RECONCILIATION_SQL),
     (J.feed_publisher_daily, J.FEED_PUBLISHER_DAILY_SQL),
+    (J.partner_file_lines, J.PARTNER_FILE_LINES_SQL),
 ]
 
 
