@@ -4,9 +4,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A posting date: outer white space, then a four-digit year, one- or two-digit
-# month and day, optionally followed by a space or 'T' and anything else.
-POSTING_DATE_PATTERN = r"(?s)^\s*(\d{4}-\d{1,2}-\d{1,2})(?:[ T].*)?\s*$"
+# A posting date: outer white space, then a four-digit year (year 0000 is not a
+# calendar year), one- or two-digit month and day, optionally followed by a space
+# or 'T' and anything else.
+POSTING_DATE_PATTERN = r"(?s)^\s*((?!0000)\d{4}-\d{1,2}-\d{1,2})(?:[ T].*)?\s*$"
 OUTER_SPACE = r"^\s+|\s+$"
 
 

@@ -135,7 +135,8 @@ def archive_name_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     drops, _ = _drops(spark, tables_dir)
     name = basename(F.col("path"))
     digits = F.when(name.startswith("actiondata_"), F.substring(name, 12, 8))
-    day = F.when(digits.rlike(r"^\d{8}$"), F.try_to_date(digits, "yyyyMMdd"))
+    # Eight digits forming a real date (year 0000 is no calendar year).
+    day = F.when(digits.rlike(r"^(?!0000)\d{8}$"), F.try_to_date(digits, "yyyyMMdd"))
     return drops.select(
         "path", name.alias("name_from_path"), stem(name).alias("stem"), extension(name).alias("extension"),
         day.alias("delivery_date"), F.date_format(day, "yyyy/MM/dd").alias("delivery_dir"),

@@ -191,7 +191,7 @@ def test_odd_lines_never_fail_the_parse(spark):
         HEADER, "", "1,abc,2,visit,1.0,tv,5", "99999999999999999999,2021-05-02 10:00:00,,,,,",
         "-1,2021-05-02 10:00:00,,,,,", "2,2021-05-02 10:00:00,,,,,", "3,2021-05-02 10:00:00,x,visit,1,tv,5",
         "4,2021-05-02 10:00:00,7,visit,1e3,tv,5", "5,2021-05-02 10:00:00,7,visit,1.5,tv,99999999999",
-        "6,2021-02-30 10:00:00,7,visit,1.5,tv,5", "7,2021-05-02 10:00:00,7,visit,1.5,tv", "8,2021-05-02 23:59:59,-7,,.5,,+5\r",
+        "6,2021-02-30 10:00:00,7,visit,1.5,tv,5", "7,2021-05-02 10:00:00,7,visit,1.5,tv", "8,2021-05-02 23:59:59,-7,,.5,,+5\r", "9,0000-01-01 00:00:00,,,,,",
     ]) + "\n"
     members = spark.createDataFrame([("a.zip", "m.csv", len(text), text.encode(), None)],
                                     "archive string, member string, size bigint, content binary, error string")
@@ -201,7 +201,7 @@ def test_odd_lines_never_fail_the_parse(spark):
     assert (ok[8].user_id, ok[8].value, ok[8].dma, ok[8].action_date) == (-7, 0.5, 5, dt.date(2021, 5, 2))
     assert ok[8].action_ts == dt.datetime(2021, 5, 2, 23, 59, 59)
     bad = sorted(r.line_no for r in action_rejects(members).collect())
-    assert bad == [3, 4, 5, 7, 8, 9, 10, 11]
+    assert bad == [3, 4, 5, 7, 8, 9, 10, 11, 13]
 
 
 def test_damaged_member_marks_archive_unreadable(spark):
