@@ -165,6 +165,8 @@ _SENT_STANDARD = f"""
 _LINE = " || ',' || ".join(_csv_field_sql(e) for e in [
     "ad_id", "website_id", "cid", "CAST(round(commission_usd_amt, 1) AS DECIMAL(4,1))", "action_id", "sid",
     "strftime(day, '%m/%d/%Y')", "order_id"])
+# The CSV lines of the standard run's sent rows, without the preamble.
+PARTNER_CSV_LINES_SQL = f"SELECT {_LINE} AS line FROM ({_SENT_STANDARD})"
 PARTNER_FILE_LINES_SQL = f"""
     SELECT * FROM (VALUES (1, '&CID=1'), (2, '&SUBID=2'), (3, '&DATEFMT=MM/DD/YYYY')) AS p(line_no, line)
     UNION ALL

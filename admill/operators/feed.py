@@ -90,7 +90,7 @@ def unsent(feed: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def ledger_left_join(candidates: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each candidate with every ledger row of the same order, or once with nulls."""
-    cols = [c for c in candidates.columns]
+    cols = list(candidates.columns)
     right = ledger.where(F.col("order_id").isNotNull()).select(
         "order_id",
         F.col("posting_date").alias("ledger_posting_date"),
