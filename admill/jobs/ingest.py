@@ -173,3 +173,9 @@ ARCHIVE_NAME_FIELDS_SQL = r"""
                  THEN try_strptime(regexp_extract(path, '(^|/)actiondata_(\d{8})[^/]*$', 2), '%Y%m%d')::DATE END AS d
           FROM action_drops)
 """
+LAND_RAW_FILES_SQL = f"""
+    SELECT d.path, d.name, d.length, d.modified, sha256(d.content) AS sha256, d.content
+    FROM action_drops d JOIN ({DROP_MANIFEST_SQL}) m ON d.path = m.path
+    WHERE NOT EXISTS (SELECT 1 FROM archived_files a
+                      WHERE a.name = m.name AND a.length = m.length AND a.modified = m.modified)
+"""

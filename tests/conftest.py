@@ -68,6 +68,8 @@ def duck(tables_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return (0, "")
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return (1, bytes(v).hex())
     if isinstance(v, float):
         if math.isnan(v):
             return (0, "")

@@ -216,3 +216,13 @@ def test_damaged_member_marks_archive_unreadable(spark):
     broken_rows = [r for r in rows if r.archive == "broken.zip"]
     assert any(r.error for r in broken_rows)
     assert [r.name for r in readable_archives(files.select("name"), zip_expand(files)).collect()] == ["ok.zip"]
+
+
+@pytest.mark.parametrize("job,sql", [
+    (J.drop_manifest, J.DROP_MANIFEST_SQL), (J.pending_inputs, J.PENDING_INPUTS_SQL),
+    (J.land_raw_files, J.LAND_RAW_FILES_SQL), (J.duplicate_action_ids, J.DUPLICATE_ACTION_IDS_SQL),
+    (J.archive_name_fields, J.ARCHIVE_NAME_FIELDS_SQL), (J.publish_manifest, J.PUBLISH_MANIFEST_SQL),
+], ids=lambda x: getattr(x, "__name__", "sql"))
+def test_matches_reference_sql(spark, tables, job, sql):
+    from conftest import assert_same_rows, duck
+    assert_same_rows(job(spark, tables), duck(tables, sql))
