@@ -86,6 +86,17 @@ def metric_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB).
+CHECK_SUITE_SCAN_SQL = """
+    WITH s AS (SELECT split_part(regexp_extract(suite_key, '[^/]*$'), '.', 1) AS channel, CAST(body AS JSON) AS j
+               FROM check_suites),
+    c AS (SELECT channel, j, i, json_extract(j, '$.constraints[' || i || ']') AS e
+          FROM s, range(CAST(json_array_length(j, '$.constraints') AS BIGINT)) t(i))
+    SELECT channel, j->>'$.check' AS "check", j->>'$.level' AS level, CAST(i + 1 AS INTEGER) AS ordinal,
+           e->>'$.name' AS name, e->>'$.kind' AS kind,
+           coalesce(CAST(json_extract(e, '$.columns') AS VARCHAR[]), []) AS columns,
+           e->>'$.argument' AS argument, CAST(e->>'$.min' AS DOUBLE) AS min, CAST(e->>'$.max' AS DOUBLE) AS max
+    FROM c
+"""
 _SCAN = """
     SELECT * FROM check_results
     WHERE starts_with(result_key, 'qc/outputs/') AND ends_with(result_key, '.parquet')

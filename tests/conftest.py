@@ -70,6 +70,8 @@ def _norm(v):
         return (0, "")
     if isinstance(v, (bytes, bytearray, memoryview)):
         return (1, bytes(v).hex())
+    if isinstance(v, (list, tuple)) or type(v).__name__ == "ndarray":
+        return (1, str([_norm(x) for x in list(v)]))
     if isinstance(v, float):
         if math.isnan(v):
             return (0, "")
@@ -83,10 +85,14 @@ def _norm(v):
     return (1, str(v))
 
 
+def _is_container(v) -> bool:
+    return isinstance(v, (list, tuple, dict, bytes, bytearray)) or type(v).__name__ == "ndarray"
+
+
 def rows_of(pdf: pd.DataFrame) -> list[tuple]:
     out = []
     for rec in pdf.astype(object).itertuples(index=False, name=None):
-        out.append(tuple(_norm(None if (not isinstance(v, (list, dict, bytes)) and pd.isna(v)) else v) for v in rec))
+        out.append(tuple(_norm(v if _is_container(v) or not pd.isna(v) else None) for v in rec))
     return sorted(out)
 
 
