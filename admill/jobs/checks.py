@@ -113,3 +113,10 @@ METRIC_ANOMALIES_SQL = f"""
     FROM p WHERE previous_metric IS NOT NULL AND previous_metric <> 0
       AND (metric / previous_metric > 1.5 OR metric / previous_metric < 0.5)
 """
+FAILURE_DIGEST_SQL = f"""
+    SELECT channel, count(*) AS results, count(*) FILTER (WHERE constraint_status = 'Failure') AS failures,
+           coalesce(list({{'constraint': "constraint", 'metric': metric, 'constraint_message': constraint_message}}
+                         ORDER BY "constraint", metric NULLS FIRST, constraint_message NULLS FIRST)
+                    FILTER (WHERE constraint_status = 'Failure'), []) AS failed
+    FROM ({_SCAN}) WHERE run_date = DATE '2021-05-11' GROUP BY channel
+"""

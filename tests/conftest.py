@@ -70,6 +70,8 @@ def _norm(v):
         return (0, "")
     if isinstance(v, (bytes, bytearray, memoryview)):
         return (1, bytes(v).hex())
+    if isinstance(v, dict):
+        return (1, str([_norm(x) for x in v.values()]))
     if isinstance(v, (list, tuple)) or type(v).__name__ == "ndarray":
         return (1, str([_norm(x) for x in list(v)]))
     if isinstance(v, float):

@@ -16,6 +16,7 @@ from conftest import assert_same_rows, duck
 
 SQL_CASES = [
     (C.check_suite_scan, C.CHECK_SUITE_SCAN_SQL),
+    (C.failure_digest, C.FAILURE_DIGEST_SQL),
     (C.check_results_scan, C.CHECK_RESULTS_SCAN_SQL),
     (C.failed_constraints, C.FAILED_CONSTRAINTS_SQL),
     (C.metric_anomalies, C.METRIC_ANOMALIES_SQL),
