@@ -120,3 +120,57 @@ def test_result_folder_reader_filters_paths(spark, tmp_path):
     assert {r.constraint: r.metric_version for r in got} == {"a": None, "b": 3}
     empty = read_check_results(spark, str(tmp_path / "missing"))
     assert empty.count() == 0 and "constraint_status" in empty.columns
+
+
+def _duck_metric(kind, cols, arg, channel):
+    where = f"channel = '{channel}'"
+    c = cols[0] if cols else None
+    if kind == "size":
+        return f"SELECT count(*)::DOUBLE FROM channel_delivery WHERE {where}"
+    if kind == "completeness":
+        return f"SELECT count({c}) / count(*) FROM channel_delivery WHERE {where}"
+    if kind == "compliance":
+        return f"SELECT count(*) FILTER (WHERE {arg}) / count(*) FROM channel_delivery WHERE {where}"
+    if kind == "pattern":
+        return f"SELECT count(*) FILTER (WHERE regexp_matches({c}, '{arg}')) / count(*) FROM channel_delivery WHERE {where}"
+    if kind == "type_consistency":
+        text = f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+        return (f"SELECT CASE WHEN count({c}) = 0 THEN NULL ELSE count(*) FILTER (WHERE regexp_full_match({text}, "
+                f"'[+-]?(\\d+(\\.\\d*)?|\\.\\d+)([eE][+-]?\\d+)?')) / count({c}) END FROM channel_delivery WHERE {where}")
+    if kind in ("min", "max", "sum"):
+        return f"SELECT {kind}({c})::DOUBLE FROM channel_delivery WHERE {where}"
+    if kind == "mean":
+        return f"SELECT avg({c}::DOUBLE) FROM channel_delivery WHERE {where}"
+    if kind == "stddev":
+        return f"SELECT stddev_pop({c}::DOUBLE) FROM channel_delivery WHERE {where}"
+    if kind == "correlation":
+        return f"SELECT corr({cols[0]}::DOUBLE, {cols[1]}::DOUBLE) FROM channel_delivery WHERE {where}"
+    keys = ", ".join(cols)
+    freq = f"(SELECT count(*) AS n FROM channel_delivery WHERE {where} GROUP BY {keys})"
+    return {
+        "uniqueness": f"SELECT sum(CASE WHEN n = 1 THEN 1 ELSE 0 END) / sum(n) FROM {freq}",
+        "distinctness": f"SELECT count(*) / sum(n) FROM {freq}",
+        "count_distinct": f"SELECT count(*)::DOUBLE FROM {freq}",
+        "entropy": f"SELECT ln(sum(n)) - sum(n * ln(n)) / sum(n) FROM {freq}",
+    }.get(kind)
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_verify_matches_independent_metrics(spark, request, scale):
+    tables = request.getfixturevalue(scale)
+    suites = {(r.channel, r.name): r for r in C.check_suite_scan(spark, tables).collect()}
+    checked = 0
+    for r in C.verify_constraints(spark, tables).collect():
+        spec = suites[(r.channel, r.constraint)]
+        sql = None if spec.kind.startswith("approx") else _duck_metric(spec.kind, spec.columns, spec.argument, r.channel)
+        if sql is None:
+            continue
+        want = duck(tables, sql).iloc[0, 0]
+        if want is None or want != want:
+            assert r.metric is None
+        else:
+            assert r.metric == pytest.approx(float(want), rel=1e-9, abs=1e-12), (r.channel, r.constraint)
+            ok = (spec.min is None or r.metric >= spec.min) and (spec.max is None or r.metric <= spec.max)
+            assert r.constraint_status == ("Success" if ok else "Failure")
+        checked += 1
+    assert checked >= 30
