@@ -16,8 +16,8 @@ CONSTRAINT_COLUMNS = ["channel", "check", "level", "ordinal", "name", "kind", "c
 def read_suite_files(spark: SparkSession, folder: str, pattern: str = "*.json") -> DataFrame:
     """Suite files under a folder as (suite_key, body), one row per whole file."""
     return (
-        spark.read.option("wholetext", True).option("pathGlobFilter", pattern)
-        .option("recursiveFileLookup", True).text(folder)
+        spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", True)
+        .text(folder, wholetext=True)
         .select(F.col("_metadata.file_path").alias("suite_key"), F.col("value").alias("body"))
     )
 

@@ -174,3 +174,16 @@ def test_verify_matches_independent_metrics(spark, request, scale):
             assert r.constraint_status == ("Success" if ok else "Failure")
         checked += 1
     assert checked >= 30
+
+
+def test_suite_files_from_a_folder(spark, tmp_path):
+    from admill.sources.suites import read_suite_files
+    folder = tmp_path / "checksjson"
+    (folder / "nested").mkdir(parents=True)
+    (folder / "audio.json").write_text(json.dumps(
+        {"check": "a", "level": "Error", "constraints": [{"name": "n", "kind": "size", "columns": []}]}, indent=2))
+    (folder / "nested" / "video.v2.json").write_text(json.dumps(
+        {"check": "v", "level": "Warning", "constraints": [{"name": "m", "kind": "max", "columns": ["x"], "max": 1}]}))
+    (folder / "notes.txt").write_text("ignored")
+    rows = parse_suites(read_suite_files(spark, str(folder))).collect()
+    assert sorted((r.channel, r.check, r.name) for r in rows) == [("audio", "a", "n"), ("video", "v", "m")]
