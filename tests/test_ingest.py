@@ -226,3 +226,17 @@ def test_damaged_member_marks_archive_unreadable(spark):
 def test_matches_reference_sql(spark, tables, job, sql):
     from conftest import assert_same_rows, duck
     assert_same_rows(job(spark, tables), duck(tables, sql))
+
+
+def test_drop_folder_reader(spark, tmp_path):
+    from admill.sources.drops import read_drop_folder
+    # Made-up drop folder files for the test.
+    (tmp_path / "sub").mkdir()
+    (tmp_path / "actiondata_20210501_1.zip").write_bytes(_zip([("a.csv", "x")]))
+    (tmp_path / "sub" / "actiondata_20210502_1.zip").write_bytes(b"damaged")
+    (tmp_path / "actiondata_20210503_1zip").write_bytes(b"no dot")
+    (tmp_path / "readme.txt").write_text("hello")
+    rows = read_drop_folder(spark, str(tmp_path)).collect()
+    assert sorted(r.name for r in rows) == ["actiondata_20210501_1.zip", "actiondata_20210502_1.zip"]
+    assert all(r.length == len(bytes(r.content)) and r.modified is not None for r in rows)
+    assert all(r.path.endswith(r.name) for r in rows)
