@@ -135,7 +135,9 @@ def run_action_ingest(
     batch_raw = raw.join(pending.select("path", *FILE_KEY), ["path", *FILE_KEY], "left_semi")
     zip_expand(batch_raw).write.mode("overwrite").parquet(f"{layout.members}/batch={batch}")
     members = spark.read.schema(MEMBER_DDL).parquet(f"{layout.members}/batch={batch}")
-    refresh_member_store(spark, members, layout.member_store)
+    if not members.where(F.col("error").isNull()).isEmpty():
+        # Only readable members change the store; a run of damaged archives leaves it as it is.
+        refresh_member_store(spark, members, layout.member_store)
 
     action_rejects(members).write.mode("overwrite").parquet(f"{layout.rejects}/batch={batch}")
     staged = cut_lineage(staged_actions(parse_actions(members), pending))
