@@ -59,7 +59,9 @@ def stream_action_ingest(
 ) -> DataFrame:
     """Process every archive that arrived since the last run, then stop; return the main table.
 
-    With ``archive_dir``, Spark moves processed source files there.
+    With ``archive_dir``, Spark moves processed source files there; it does so
+    when the following batch runs, so a file leaves the drop folder one batch
+    after it was ingested.
     """
     reader = (
         spark.readStream.format("binaryFile").schema(BINARY_FILE_DDL).option("pathGlobFilter", pattern)

@@ -144,3 +144,20 @@ def test_rerun_after_stop_following_landing(spark, tmp_path):
     assert [(r.action_id, r.value) for r in main] == [(5, 1.5)]
     raw = spark.read.parquet(layout.raw).collect()
     assert len(raw) == 1
+
+
+def test_stream_moves_processed_files_when_asked(spark, tmp_path):
+    # Made-up vendor drops for the test.
+    drop, archive = str(tmp_path / "drop"), str(tmp_path / "archive")
+    os.makedirs(drop)
+    layout = IngestLayout(str(tmp_path / "ingest"))
+    utc = dt.timezone.utc
+    _drop(drop, "actiondata_20210501_1.zip", "1,2021-05-01 10:00:00,7,visit,1.50,tv,501\n", T(2021, 5, 2, tzinfo=utc))
+    ckpt = str(tmp_path / "ckpt")
+    stream_action_ingest(spark, drop, layout, ckpt, archive_dir=archive)
+    _drop(drop, "actiondata_20210502_1.zip", "2,2021-05-02 10:00:00,7,visit,1.50,tv,501\n", T(2021, 5, 3, tzinfo=utc))
+    main = stream_action_ingest(spark, drop, layout, ckpt, archive_dir=archive)
+    assert sorted(r.action_id for r in main.collect()) == [1, 2]
+    moved = [f for _, _, files in os.walk(archive) for f in files if f.endswith(".zip")]
+    assert moved == ["actiondata_20210501_1.zip"]
+    assert os.listdir(drop) == ["actiondata_20210502_1.zip"]
