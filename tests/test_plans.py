@@ -43,3 +43,11 @@ def test_python_runs_only_to_open_archives(spark, sf001):
         assert not any(node in plan for node in python_nodes + ("MapInPandas",))
     parsed = _plan(I.parse_action_files(spark, sf001))
     assert "MapInPandas" in parsed and not any(node in parsed for node in python_nodes)
+
+
+def test_no_pairwise_joins(spark, sf001):
+    from admill.jobs import attribution as A
+    for df in (A.spot_response(spark, sf001), J.ledger_left_join(spark, sf001), J.suppressed_commissions(spark, sf001),
+               J.ledger_reconciliation(spark, sf001), I.stage_to_main(spark, sf001)):
+        plan = _plan(df)
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
