@@ -198,16 +198,25 @@ def publisher_daily(feed: DataFrame) -> DataFrame:
     """Per publisher and valid posting day: rows, distinct orders, gross commissions,
     reversals (negative amounts) and the net, for reconciling partner payouts.
 
-    Aggregation combines map-side, so a publisher holding a large share of the
-    rows does not load one task; rows with an unusable date are left out.
+    Two plain aggregations instead of a distinct aggregate: first per order
+    (which also collapses repeated rows), then per publisher and day, where
+    counting the non-null order keys gives the distinct orders. Both combine
+    map-side, so a publisher holding a large share of the rows does not load
+    one task; rows with an unusable date are left out.
     """
     amount = F.col("commission_usd_amt")
-    return with_posting_day(feed).where(F.col("posting_day").isNotNull()).groupBy(
-        "publisher_cid", "posting_day"
+    per_order = with_posting_day(feed).where(F.col("posting_day").isNotNull()).groupBy(
+        "publisher_cid", "posting_day", "order_id"
     ).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("order_id").alias("orders"),
-        F.coalesce(F.sum(F.when(amount > 0, amount)), F.lit(0)).cast("decimal(18,2)").alias("gross_usd"),
-        F.coalesce(F.sum(F.when(amount < 0, amount)), F.lit(0)).cast("decimal(18,2)").alias("reversed_usd"),
-        F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(18,2)").alias("net_usd"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum(F.when(amount > 0, amount)).alias("_gross"),
+        F.sum(F.when(amount < 0, amount)).alias("_reversed"),
+        F.sum(amount).alias("_net"),
+    )
+    return per_order.groupBy("publisher_cid", "posting_day").agg(
+        F.sum("_rows").alias("rows"),
+        F.count("order_id").alias("orders"),
+        F.coalesce(F.sum("_gross"), F.lit(0)).cast("decimal(18,2)").alias("gross_usd"),
+        F.coalesce(F.sum("_reversed"), F.lit(0)).cast("decimal(18,2)").alias("reversed_usd"),
+        F.coalesce(F.sum("_net"), F.lit(0)).cast("decimal(18,2)").alias("net_usd"),
     )
