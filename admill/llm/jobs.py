@@ -6,15 +6,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from admill.llm.chat import perspectives
 from admill.llm.decontamination import contaminated
 from admill.llm.exact_dedup import exact_duplicates
+from admill.llm.repeated_passages import remove_repeated
 from admill.llm.rows import ROW_KEY
+from admill.llm.secrets import BASE_KINDS, fit_strings, labelled_strings, scan_secrets
 from admill.llm.sentencepiece_bpe import token_digests
+from admill.llm.sharding import shard_rows
 from admill.llm.simhash import near_duplicates
 from admill.llm.toxicity import fit_toxicity, score_toxicity
 
 #: Words per shingle and differing bits at which two fingerprints are linked.
 SHINGLE_WORDS, MAX_BITS = 4, 4
+#: Least bytes of a passage that counts as repeated.
+PASSAGE_BYTES = 400
+SHARDS = 24
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -61,3 +68,34 @@ def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents that hold benchmark items, one row per document and item."""
     return contaminated(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document is left without passages that also stand elsewhere, with a checksum of the rest."""
+    rest = remove_repeated(table(spark, tables_dir, "documents"), PASSAGE_BYTES)
+    return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's shard and slot in a reproducible shuffle; shards differ by one row at most."""
+    placed = shard_rows(table(spark, tables_dir, "documents"), SHARDS)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def chat_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every conversation as a training text for each of its participants."""
+    return perspectives(table(spark, tables_dir, "conversations"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The secrets in each document: counts and a checksum for the known forms, and all spans."""
+    docs = table(spark, tables_dir, "documents")
+    found = scan_secrets(docs, fit_strings(labelled_strings(docs)))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("found", lambda s: s["kind"].isin(*BASE_KINDS))
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *map(count, BASE_KINDS), F.sha2(joined(base).cast("binary"), 256).alias("base_sha256"), joined(F.col("found")).alias("spans")
+    )
