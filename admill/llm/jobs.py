@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from admill.llm.chat import perspectives
 from admill.llm.decontamination import contaminated
 from admill.llm.exact_dedup import exact_duplicates
+from admill.llm.lm_scoring import score_texts
 from admill.llm.repeated_passages import remove_repeated
 from admill.llm.rows import ROW_KEY
 from admill.llm.secrets import BASE_KINDS, fit_strings, labelled_strings, scan_secrets
@@ -99,3 +100,10 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *map(count, BASE_KINDS), F.sha2(joined(base).cast("binary"), 256).alias("base_sha256"), joined(F.col("found")).alias("spans")
     )
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's log-probability under a model of six sevenths of the documents, beside a word-frequency baseline."""
+    docs = table(spark, tables_dir, "documents")
+    scores = score_texts(docs, tokenizer_path(), fold(7) != 2)
+    return scores.select("doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
