@@ -13,6 +13,8 @@ import numpy as np
 BLOCK, SIZE, HIDDEN = 16, 16, 32
 #: The most frequent ids are told apart, as so many groups of so many ids; the rest share one of them.
 GROUPS = 32
+#: Bound of every logit, so that exponentials neither overflow nor vanish.
+LIMIT = 30
 
 
 class AttentionModel:
@@ -35,28 +37,29 @@ class AttentionModel:
         self.p = {k: rng.normal(0, 0 if "b" in k[:1] or "bias" in k or k == "distance" else 0.15, s).astype(np.float32) for k, s in shape.items()}
 
     def _batch(self, ids: np.ndarray, ends: np.ndarray):
-        """Targets, inputs (the token before, or a start mark), text numbers; padded to whole blocks."""
+        """Targets and their places among whole blocks of each text; inputs (the token before, or a start mark) and text numbers by place."""
         target = self.rank[ids]
-        before = np.r_[0, target[:-1]]
-        starts = np.r_[0, ends[:-1]]
-        before[starts[starts < len(ids)]] = GROUPS * GROUPS
-        text = np.repeat(np.arange(len(ends)), np.diff(np.r_[0, ends]))
-        pad = -len(ids) % BLOCK
-        return target, np.r_[before, np.zeros(pad, int)], np.r_[text, np.full(pad, -1)]
+        starts = np.r_[0, ends[:-1]].astype(np.int64)
+        sizes = ends - starts
+        blocks = -(-sizes // BLOCK)
+        at = np.arange(len(ids)) + np.repeat((blocks.cumsum() - blocks) * BLOCK - starts, sizes)
+        x, text = np.zeros(int(blocks.sum()) * BLOCK, np.int64), np.repeat(np.arange(len(ends)), blocks * BLOCK)
+        x[at[1:]] = target[:-1]
+        x[at[starts[sizes > 0]]] = GROUPS * GROUPS
+        return target, at, x, text
 
     def _forward(self, x: np.ndarray, text: np.ndarray):
         p = self.p
         q, k, v = (p[name][x].reshape(-1, BLOCK, SIZE) for name in ("queries", "keys", "values"))
-        text = text.reshape(-1, BLOCK)
+        text = text[::BLOCK]
         wide = lambda a: np.concatenate([np.concatenate([np.zeros_like(a[:1]), a[:-1]]), a], axis=1)
-        k2, v2, text2 = wide(k), wide(v), wide(text + 1)
+        k2, v2 = wide(k), wide(v)
         back = np.arange(BLOCK)[:, None] + BLOCK - np.arange(2 * BLOCK)
-        weights = (q * np.float32(SIZE**-0.5)) @ k2.transpose(0, 2, 1)
+        weights = np.clip((q * np.float32(SIZE**-0.5)) @ k2.transpose(0, 2, 1), -LIMIT, LIMIT)
         weights += np.where(back >= 0, p["distance"][np.maximum(back, 0) % (2 * BLOCK)], np.float32(-1e9))
         np.exp(weights, out=weights)
-        # Texts follow each other, so only windows whose ends differ hold more than one.
-        mixed = np.flatnonzero(text2[:, 0] != text2[:, -1])
-        weights[mixed] *= (text[mixed] + 1)[:, :, None] == text2[mixed][:, None, :]
+        # A text's first block has nothing before it.
+        weights[np.r_[True, text[1:] != text[:-1]], :, :BLOCK] = 0
         weights /= weights @ np.ones((2 * BLOCK, 1), weights.dtype)
         h = p["inputs"][x] + (weights @ v2).reshape(-1, SIZE)
         g = np.maximum(h @ p["w1"] + p["b1"], 0)
@@ -65,11 +68,12 @@ class AttentionModel:
     def log_probabilities(self, ids: np.ndarray, ends: np.ndarray, step: int = 1 << 15) -> np.ndarray:
         """Natural log-probability of each id given those before it in its text; ``ends`` are the texts' ends."""
         out = np.empty(len(ids), np.float32)
-        target, x, text = self._batch(ids, ends)
-        for a in range(0, len(ids), step):
-            b, lead = min(a + step, len(ids)), min(a, BLOCK)
-            z = self._forward(x[a - lead : a + step], text[a - lead : a + step])[-1][lead : lead + b - a]
-            out[a:b] = self._picked(z, target[a:b])
+        target, at, x, text = self._batch(ids, ends)
+        for a in range(0, len(x), step):
+            first, last = np.searchsorted(at, (a, a + step))
+            lead = min(a, BLOCK)
+            z = self._forward(x[a - lead : a + step], text[a - lead : a + step])[-1]
+            out[first:last] = self._picked(z[at[first:last] - a + lead], target[first:last])
         out[target == self.known] += self.rare
         return out
 
@@ -85,20 +89,20 @@ class AttentionModel:
         out[order] += inner
         return out
 
-    def _gradients(self, x: np.ndarray, text: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
+    def _gradients(self, x: np.ndarray, text: np.ndarray, at: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
         p, n = self.p, len(target)
         q, k2, v2, back, weights, h, g, z = self._forward(x, text)
         out = {k: np.zeros_like(v) for k, v in p.items()}
-        group, member, dz = target // GROUPS, target % GROUPS, np.zeros_like(z)
-        error = _shares(z[:n] @ p["group"] + p["group_bias"])
+        group, member, dz, scored = target // GROUPS, target % GROUPS, np.zeros_like(z), z[at]
+        error = _shares(scored @ p["group"] + p["group_bias"])
         error[np.arange(n), group] -= 1
-        out["group"], out["group_bias"], dz[:n] = z[:n].T @ error, error.sum(0), error @ p["group"].T
+        out["group"], out["group_bias"], dz[at] = scored.T @ error, error.sum(0), error @ p["group"].T
         for c in np.unique(group):
-            at = np.flatnonzero(group == c)
-            error = _shares(z[at] @ p["member"][c] + p["member_bias"][c])
-            error[np.arange(len(at)), member[at]] -= 1
-            out["member"][c], out["member_bias"][c] = z[at].T @ error, error.sum(0)
-            dz[at] += error @ p["member"][c].T
+            own = np.flatnonzero(group == c)
+            error = _shares(scored[own] @ p["member"][c] + p["member_bias"][c])
+            error[np.arange(len(own)), member[own]] -= 1
+            out["member"][c], out["member_bias"][c] = scored[own].T @ error, error.sum(0)
+            dz[at[own]] += error @ p["member"][c].T
         dg = (dz @ p["w2"].T) * (g > 0)
         out["w2"], out["w1"], out["b1"] = g.T @ dz, h.T @ dg, dg.sum(0)
         dh = dz + dg @ p["w1"].T
@@ -113,20 +117,21 @@ class AttentionModel:
             own = wide[:, BLOCK:].copy()
             own[:-1] += wide[1:, :BLOCK]
             np.add.at(out[name], x, own.reshape(-1, SIZE))
-        return {k: v / n for k, v in out.items()}
+        return {k: v / max(n, 1) for k, v in out.items()}
 
     def fit(self, ids: np.ndarray, ends: np.ndarray, least_steps: int = 400, batch: int = 4096, rate: float = 0.01) -> AttentionModel:
         """Adam steps over the texts' tokens in a fixed order of batches: one pass, or more up to ``least_steps``."""
-        target, x, text = self._batch(ids, ends)
+        target, at, x, text = self._batch(ids, ends)
         mean, square = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
-        starts = np.arange(0, len(ids), batch)
+        starts = np.arange(0, len(x), batch)
         passes = -(-least_steps // max(len(starts), 1))
         total, done = passes * len(starts), 0
         for turn in range(passes):
             for a in np.random.default_rng(turn).permutation(starts):
                 done += 1
                 now = rate * min(1, done / 50) * (1 - done / (total + 1))
-                for k, g in self._gradients(x[a : a + batch], text[a : a + batch], target[a : a + batch]).items():
+                i, j = np.searchsorted(at, (a, a + batch))
+                for k, g in self._gradients(x[a : a + batch], text[a : a + batch], at[i:j] - a, target[i:j]).items():
                     mean[k] += 0.1 * (g - mean[k])
                     square[k] += 0.01 * (g * g - square[k])
                     self.p[k] -= now * (mean[k] / (1 - 0.9**done)) / (np.sqrt(square[k] / (1 - 0.99**done)) + 1e-8)
@@ -135,9 +140,10 @@ class AttentionModel:
 
 def _log_share(x: np.ndarray, at: np.ndarray) -> np.ndarray:
     """The logarithm of one column's share in each row's sum of exponentials."""
+    np.clip(x, -LIMIT, LIMIT, out=x)
     return x[np.arange(len(x)), at] - np.log(np.exp(x) @ np.ones(x.shape[1], x.dtype))
 
 
 def _shares(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x)
+    x = np.exp(np.clip(x, -LIMIT, LIMIT))
     return x / (x @ np.ones((x.shape[1], 1), x.dtype))
