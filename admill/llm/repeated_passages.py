@@ -65,6 +65,15 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def _planes(sorted_: np.ndarray) -> bytes:
+    """Sorted numbers with all their highest bytes first, then the next ones: these hardly change and compress well."""
+    return sorted_.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_planes(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(">u8").ravel().astype(np.uint64)
+
+
 class Distinct:
     """Distinct (prefix, surrounding) pairs in order, with the places that have them."""
 
@@ -82,7 +91,7 @@ class Distinct:
         cuts = np.searchsorted(self.prefix >> np.uint64(64 - bits), np.arange((1 << bits) + 1)) if bits else [0, len(self.prefix)]
         for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
             if a < b:
-                yield part, self.prefix[a:b].tobytes(), self.around[a:b].tobytes(), self.several[a:b].tobytes()
+                yield part, _planes(self.prefix[a:b]), self.around[a:b].tobytes(), self.several[a:b].tobytes()
 
 
 def compare(prefix: np.ndarray, around: np.ndarray, several: np.ndarray) -> np.ndarray:
@@ -178,9 +187,11 @@ def _answers(questions: DataFrame, step: int) -> DataFrame:
     """Each chunk's questions answered by comparing all chunks' prefixes with the same first bits."""
 
     def run(table):
+        table = table.sort_by("chunk")  # which place speaks for others must not change when a task runs again
         blobs = {c: table.column(c).to_pylist() for c in ("prefix", "around", "several")}
-        joined = (np.frombuffer(b"".join(blobs[c]), k) for c, k in (("prefix", np.uint64), ("around", np.uint64), ("several", bool)))
-        flags, ends = compare(*joined), np.cumsum([len(b) for b in blobs["several"]])
+        prefix = np.concatenate([_from_planes(b) for b in blobs["prefix"]])
+        around, several = np.frombuffer(b"".join(blobs["around"]), np.uint64), np.frombuffer(b"".join(blobs["several"]), bool)
+        flags, ends = compare(prefix, around, several), np.cumsum([len(b) for b in blobs["several"]])
         parts = [flags[b - len(s) : b].tobytes() for b, s in zip(ends, blobs["several"])]
         size = len(parts)
         return pa.table(

@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-#: Units that a task remembers; more are worked out again.
-REMEMBERED = 600_000
+#: Units that a task remembers; more are worked out again. Characters of text taken at once.
+REMEMBERED, AT_ONCE = 300_000, 1 << 20
 
 
 class BpeCodec:
@@ -43,9 +43,11 @@ class BpeCodec:
         self.end_id = library.eos_id()
         joined = {a + b for p in self.ids for a, b in zip(p, p[1:])}
         # With pieces that run over a space mark the whole text is one unit.
-        self.by_word = not any(b == SPACE != a for a, b in joined)
-        # A newline that no longer piece holds stands alone, and may part the units in the text that checks them.
-        self.newline_alone = not any("\n" in pair for pair in joined)
+        by_word = not any(b == SPACE != a for a, b in joined)
+        #: Characters that longer pieces hold. Any other stands alone, whatever is next to it.
+        self.joining = set("".join(joined))
+        self.by_line = "\n" not in self.joining and 10 in self.byte_ids
+        self.unit = re.compile(" *[^ \n]+|\n| +" if by_word and self.by_line else " *[^ ]+| +" if by_word else "(?s).+")
         self.seen: dict[str, str] = {}
         self.changed: dict[str, str] = {}
 
@@ -94,11 +96,15 @@ class BpeCodec:
         return out.decode("utf-8", "replace")
 
     def units(self, text: str) -> list[str]:
-        """The text with its leading space mark, cut before each run of spaces."""
-        text = " " + text.replace(SPACE, " ") if text else ""
-        if not self.by_word:
-            return [text] if text else []
-        return _UNIT.findall(text)
+        """The text with its leading space mark, cut before each run of spaces and around line breaks."""
+        return self.unit.findall(" " + text.replace(SPACE, " ")) if text else []
+
+    def core(self, unit: str) -> str:
+        """The unit without the characters at its end that stand alone, such as punctuation."""
+        end = len(unit)
+        while end > 1 and unit[end - 1] not in self.joining and unit[end - 1] != " ":
+            end -= 1
+        return unit[:end]
 
     def encode_batch(self, texts: list[str]) -> Iterator[tuple[str, str]]:
         """For each text its ids (end id last) joined by spaces, and the text that they decode to."""
@@ -106,32 +112,36 @@ class BpeCodec:
         if len(self.seen) > REMEMBERED:
             self.seen.clear()
             self.changed.clear()
-        new = [u for u in dict.fromkeys(chain.from_iterable(cut)) if u not in self.seen]
-        ids = [self.unit_ids(u) for u in new]
-        if new and not self._agrees(new, ids):
+        new = {u: self.core(u) for u in dict.fromkeys(chain.from_iterable(cut)) if u not in self.seen}
+        cores = [c for c in dict.fromkeys(new.values()) if c not in self.seen]
+        ids = [self.unit_ids(c) for c in cores]
+        if cores and not self._agrees(cores, ids):
             for text in texts:
                 found = self.library.encode(text, add_eos=True, num_threads=1)
                 yield " ".join(map(str, found)), self.library.decode(found)
             return
-        for unit, of in zip(new, ids):
-            self.seen[unit] = " ".join(map(str, of))
-            if (back := self.surface(of)) != unit:
-                self.changed[unit] = back
+        for unit, of in zip(cores, ids):
+            self._remember(unit, of)
+        for unit, core in new.items():
+            if unit != core:
+                self._remember(unit, [*map(int, self.seen[core].split()), *self.unit_ids(unit[len(core):])])
         end = str(self.end_id)
         for units in cut:
             decoded = "".join([self.changed.get(u, u) for u in units] if self.changed else units)
             yield " ".join([*map(self.seen.__getitem__, units), end]), decoded[1:]
 
-    def _agrees(self, units: list[str], ids: list[list[int]]) -> bool:
-        """Whether the library gives the same ids for a text made of these units."""
-        # Each unit starts with a space mark but where the text itself is the unit; newlines keep them apart.
-        text = "\n".join(units) if self.newline_alone else "".join(units)
-        apart = self.byte_ids.get(10) if self.newline_alone else None
-        want = [i for of in ids for i in (*of, apart) if i is not None]
-        return self.library.encode(text[1:], num_threads=1) == (want[:-1] if apart is not None else want)
-
+    def _remember(self, unit: str, ids: list[int]) -> None:
+        self.seen[unit] = " ".join(map(str, ids))
+        if (back := self.surface(ids)) != unit:
+            self.changed[unit] = back
 
-_UNIT = re.compile(" *[^ ]+| +")
+    def _agrees(self, units: list[str], ids: list[list[int]]) -> bool:
+        """Whether the library gives the same ids for these units, kept apart by line breaks."""
+        encode = lambda text: self.library.encode(text, num_threads=1)
+        if not self.by_line:
+            return all(encode(u[1:]) == of for u, of in zip(units, ids) if u[:1] == " ")
+        start, line = encode("\n"), self.byte_ids[10]
+        return encode("\n" + "\n".join(units)) == [*start, *chain.from_iterable((*of, line) for of in ids)][:-1]
 
 
 @lru_cache(maxsize=2)
@@ -162,6 +172,19 @@ def token_digests(docs: DataFrame, model_path: str, id_col: str = "doc_id", text
     )
 
 
+def _some_at_once(texts: Iterator[str]) -> Iterator[list[str]]:
+    """The texts in lists of about ``AT_ONCE`` characters, which bounds what their units take."""
+    some, size = [], 0
+    for text in texts:
+        some.append(text)
+        size += len(text)
+        if size >= AT_ONCE:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some
+
+
 _ARROW = {"long": pa.int64(), "string": pa.string(), "array<int>": pa.list_(pa.int32())}
 
 
@@ -174,8 +197,9 @@ def _per_text(docs: DataFrame, model_path: str, id_col: str, text_col: str, fiel
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            columns = list(zip(*(result(*r) for r in codec(model).encode_batch(texts)))) or [()] * len(names)
+            texts = (t.as_py() or "" for t in batch.column(1))
+            found = (r for some in _some_at_once(texts) for r in codec(model).encode_batch(some))
+            columns = list(zip(*(result(*r) for r in found))) or [()] * len(names)
             types = [_ARROW[f.split()[1]] for f in fields.split(", ")]
             yield pa.record_batch([batch.column(0), *map(pa.array, columns, types)], ["doc_id", *names])
 
