@@ -20,10 +20,11 @@ def round_half_away(c: Column, scale: int = 1) -> Column:
 def partner_amount(c: Column, type_name: str = PARTNER_AMOUNT_TYPE) -> Column:
     """Round to one decimal and cast to the partner type.
 
-    With ANSI mode on, a value that does not fit fails the job rather than
-    being sent as null; a null amount stays null.
+    A value that does not fit fails the job, whatever the session's ANSI
+    setting, rather than being sent as null; a null amount stays null.
     """
-    return round_half_away(c, 1).cast(type_name)
+    too_large = F.raise_error(F.concat(F.lit("amount does not fit the partner's type: "), c.cast("string")))
+    return F.when(overflows(c), too_large.cast(type_name)).otherwise(round_half_away(c, 1).cast(type_name))
 
 
 def overflows(c: Column, limit: int = 1000) -> Column:

@@ -49,9 +49,7 @@ def check_results_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store one run's results per channel and run date (twice, to show the run is replaced) and read everything back."""
     prepare(spark)
     suites = read_table(spark, tables_dir, CHECK_SUITES)
-    results = cut_lineage(evaluate_suites(suites, read_table(spark, tables_dir, CHANNEL_DELIVERY)).where(
-        F.col("kind") != "suite"
-    ))
+    results = cut_lineage(ops.verify_constraints(parse_suites(suites), read_table(spark, tables_dir, CHANNEL_DELIVERY)))
     outputs = scratch_dir(spark, "qc-store")
     channels = sorted(r.channel for r in parse_suites(suites).select("channel").distinct().collect())
     store_results(results, outputs, QC_RUN_DATE, channels)

@@ -6,7 +6,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 
 from admill.operators.quality import SCAN_KINDS, Metric, compute_metrics, scan_expression
 
@@ -39,7 +40,12 @@ def verify_constraints(constraints: DataFrame, data: DataFrame, channel_col: str
             specs.setdefault(m, len(specs))
             keyed.append((r.channel, r.ordinal, specs[m]))
     metrics = list(specs)
-    values = compute_metrics(data.withColumnRenamed(channel_col, "channel"), metrics)
+    owned: dict[str, set[int]] = {}
+    for channel, _, metric_id in keyed:
+        owned.setdefault(channel, set()).add(metric_id)
+    values = spark.createDataFrame(
+        _measured(data.withColumnRenamed(channel_col, "channel"), metrics, owned), "channel string, metric_id int, metric double"
+    )
     ids = spark.createDataFrame(keyed, "channel string, ordinal int, metric_id int")
     located = ids.join(values, ["channel", "metric_id"], "left").select("channel", "ordinal", "metric")
     joined = constraints.join(F.broadcast(located), ["channel", "ordinal"], "left")
@@ -68,6 +74,33 @@ def verify_constraints(constraints: DataFrame, data: DataFrame, channel_col: str
     )
 
 
+def _measured(data: DataFrame, metrics: list[Metric], owned: dict[str, set[int]]) -> list[tuple]:
+    """(channel, metric_id, metric), one row per channel and constraint, so no more than the suites ask for.
+
+    All metrics come from shared passes. Should one raise an error on some row,
+    each channel is measured on its own rows, and where that fails too, each
+    of its constraints alone; one that still fails has no metric.
+    """
+    def rows(of: DataFrame, ids: list[int]) -> list[tuple] | None:
+        try:
+            found = compute_metrics(of, [metrics[i] for i in ids]).where(F.col("channel").isin(*owned)).collect()
+        except (PySparkException, Py4JJavaError):
+            return None
+        return [(r.channel, ids[r.metric_id], r.metric) for r in found]
+
+    if not metrics:
+        return []
+    together = rows(data, list(range(len(metrics))))
+    if together is not None:
+        return together
+    out = []
+    for channel, ids in owned.items():
+        own = data.where(F.col("channel") == channel)
+        found = rows(own, sorted(ids))
+        out += found if found is not None else [r for i in sorted(ids) for r in rows(own, [i]) or []]
+    return out
+
+
 def usable(data: DataFrame, m: Metric) -> bool:
     """Whether a constraint can be evaluated on the data: its columns exist and its
     predicate or argument analyses. An unusable one gets a null metric (a Failure)

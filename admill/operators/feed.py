@@ -69,23 +69,13 @@ def date_rejects(feed: DataFrame) -> DataFrame:
     return feed.select(*FEED_COLUMNS, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def sent_order_ids(ledger: DataFrame) -> DataFrame:
-    """Distinct non-null order ids of a ledger; repeats collapse map-side before the shuffle."""
-    return ledger.select("order_id").where(F.col("order_id").isNotNull()).distinct()
-
-
 def unsent(feed: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Feed rows whose order id is in no ledger row, repeats kept.
+    """Feed rows whose order id is in no ledger row, repeats kept; a null id never matches.
 
-    Null ids can never match, so they bypass the join instead of piling into
-    one shuffle partition; the rest is an anti join the planner may broadcast
-    or sort-merge (adaptive execution splits skewed ids).
+    One anti join with the ledger as it is: adaptive execution can split a hot
+    order only while no aggregation stands between the shuffle and the join.
     """
-    keyed = feed.where(F.col("order_id").isNotNull())
-    unkeyed = feed.where(F.col("order_id").isNull())
-    return keyed.join(sent_order_ids(ledger), "order_id", "left_anti").select(
-        *feed.columns
-    ).unionByName(unkeyed)
+    return feed.join(ledger.select("order_id"), "order_id", "left_anti").select(*feed.columns)
 
 
 def ledger_left_join(candidates: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -137,8 +127,8 @@ def suppressed(candidates: DataFrame, ledger: DataFrame) -> DataFrame:
 def upload_rows(feed_with_day: DataFrame, keep: list[str] = ()) -> DataFrame:
     """The eight-column partner layout of rows with a valid posting day.
 
-    The amount is rounded half away from zero and cast to decimal(4,1); with
-    ANSI mode a value that does not fit fails the job. ``keep`` columns lead the result.
+    The amount is rounded half away from zero and cast to decimal(4,1);
+    a value that does not fit fails the job. ``keep`` columns lead the result.
     """
     return feed_with_day.where(F.col("posting_day").isNotNull()).select(
         *keep, "ad_id", "website_id", "cid",

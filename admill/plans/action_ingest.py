@@ -4,12 +4,12 @@ One run:
 
 1. lists the drop folder and keeps matching files the archive log has not
    seen (by name, length and modified time); with none it writes nothing;
-2. lands the pending files unchanged, with their SHA-256, in the raw table;
-3. expands the archives into members (a damaged archive becomes an error
-   row) and refreshes the latest-copy member store;
-4. parses member lines into actions, quarantining malformed lines;
-5. fails, before writing any table, when an action id repeats among the
+2. expands the archives into members (a damaged archive becomes an error
+   row) and parses the readable archives' lines into actions;
+3. fails, before writing any table, when an action id repeats among the
    new rows;
+4. lands the pending files unchanged, with their SHA-256, in the raw table;
+5. refreshes the latest-copy member store and quarantines malformed lines;
 6. merges the new rows into the date-partitioned mart (late rows join their
    own dates), exports the mart flat and mirrors the export;
 7. truncate-loads the staging table with the new rows and upserts it into
@@ -102,6 +102,8 @@ def raw_view(spark: SparkSession, raw_root: str) -> DataFrame:
 def refresh_member_store(spark: SparkSession, members: DataFrame, store_root: str) -> DataFrame:
     """The latest copy per member name across all ingests, as a new store version."""
     current = versioned.read_current(spark, store_root, STORE_DDL).withColumn("error", F.lit(None).cast("string"))
+    # A new delivery of an archive replaces what the store has of it.
+    current = current.join(members.select("archive", "member"), ["archive", "member"], "left_anti")
     both = current.select("archive", "member", "size", "content", "error").unionByName(
         members.select("archive", "member", "size", "content", "error")
     )
@@ -116,49 +118,47 @@ def run_action_ingest(
     run_date,
     pattern: str = ACTION_ARCHIVE_PATTERN,
     archived_at: dt.datetime | None = None,
-    flat_copies: bool = True,
 ) -> DataFrame:
     """Run one ingest and return the main table as it stands afterwards.
 
-    ``flat_copies`` rewrites the flat export of the whole mart and its mirror
-    on every run, for consumers that cannot read partitioned tables; the cost
-    grows with the mart, so large deployments read the mart directly and
-    turn it off.
+    Archives with any damaged member stage nothing and stay pending. New rows
+    are parsed and checked before any table is written.
     """
     day = run_date if isinstance(run_date, dt.date) else dt.date.fromisoformat(run_date)
-    batch = day.isoformat()
     pending = pending_files(drop_manifest(drops, pattern), read_archive_log(spark, layout))
     if pending.isEmpty():
         return versioned.read_current(spark, layout.main, ACTION_DDL)
 
-    raw = land_raw(spark, with_content(pending, drops), layout.raw, f"{batch}-{uuid.uuid4().hex[:8]}")
-    batch_raw = raw.join(pending.select("path", *FILE_KEY), ["path", *FILE_KEY], "left_semi")
-    zip_expand(batch_raw).write.mode("overwrite").parquet(f"{layout.members}/batch={batch}")
-    members = spark.read.schema(MEMBER_DDL).parquet(f"{layout.members}/batch={batch}")
-    if not members.where(F.col("error").isNull()).isEmpty():
-        # Only readable members change the store; a run of damaged archives leaves it as it is.
-        refresh_member_store(spark, members, layout.member_store)
-
-    action_rejects(members).write.mode("overwrite").parquet(f"{layout.rejects}/batch={batch}")
+    pending = cut_lineage(pending)
+    contents = with_content(pending, drops)
+    expanded = cut_lineage(zip_expand(contents))
+    damaged = expanded.where(F.col("error").isNotNull()).select("archive").distinct()
+    members = expanded.join(damaged, "archive", "left_anti").select(*expanded.columns)
     staged = cut_lineage(staged_actions(parse_actions(members), pending))
     assert_unique_keys(staged)
 
+    # Every run has batches of its own, so a second run on a date keeps what the first one stored.
+    batch = f"batch={day.isoformat()}-{uuid.uuid4().hex[:8]}"
+    land_raw(spark, contents, layout.raw, batch.removeprefix("batch="))
+    expanded.write.parquet(f"{layout.members}/{batch}")
+    if not members.isEmpty():
+        # Only readable archives change the store; a run of damaged ones leaves it as it is.
+        refresh_member_store(spark, members, layout.member_store)
+        action_rejects(members).write.parquet(f"{layout.rejects}/{batch}")
+
     staging = truncate_load(spark, staged, layout.staging_table, layout.staging)
     if not staged.isEmpty():
         # Only damaged or empty archives pending: the mart, export and main stay as they are.
         merge_into_mart(spark, staged, layout.mart, ACTION_COLUMNS)
-        if flat_copies:
-            export_flat(spark, layout.mart, layout.export, ACTION_COLUMNS)
-            mirror(spark, layout.export, layout.mirror)
+        export_flat(spark, layout.mart, layout.export, ACTION_COLUMNS)
+        mirror(spark, layout.export, layout.mirror)
         main = versioned.read_current(spark, layout.main, ACTION_DDL)
         versioned.write_version(spark, upsert(main, staging), layout.main)
     new_main = versioned.read_current(spark, layout.main, ACTION_DDL)
     publish_manifest(spark, new_main, "action_history", day, layout.manifests)
 
     stamp = archived_at or dt.datetime.now(dt.timezone.utc)
-    # Only files that were landed and expanded in this run can count as processed.
-    expanded = pending.join(batch_raw.select("path"), "path", "left_semi")
-    done = readable_archives(expanded, members).select(*FILE_KEY, F.lit(stamp).cast("timestamp").alias("archived_at"))
+    done = readable_archives(pending, expanded).select(*FILE_KEY, F.lit(stamp).cast("timestamp").alias("archived_at"))
     log = read_archive_log(spark, layout)
     done.join(log.select(*FILE_KEY), FILE_KEY, "left_anti").write.mode("append").parquet(layout.archive_log)
     return new_main

@@ -85,9 +85,12 @@ class FeedLayout:
 def register_ledger(spark: SparkSession, name: str, location: str) -> DataFrame:
     """The sent-orders ledger as a table over its folder, partitioned by exec_date.
 
-    Created only when missing; a new, empty folder reads as zero rows.
+    Created only when missing; a new, empty folder reads as zero rows. The
+    rows come from the folder itself, so a partition that a stopped run wrote
+    but did not register counts as well.
     """
-    return register_external_table(spark, name, location, LEDGER_DDL, ["exec_date"])
+    register_external_table(spark, name, location, LEDGER_DDL, ["exec_date"])
+    return spark.read.schema(LEDGER_DDL).parquet(location)
 
 
 def feed_rejects(feed: DataFrame, publishers: Iterable[int]) -> DataFrame:
@@ -199,17 +202,22 @@ def run_range_backfill(
         sends = cut_lineage(range_sends(feed, prior, start, days[-1], publishers, d(floor), lookback_days))
         stamped = sends.withColumn("run_date", F.date_format("run_date", "yyyy-MM-dd"))
         replace_partitions(stamped, output_dir, ["run_date"])
+
+        def day_rows(iso: str) -> DataFrame:
+            folder = partition_path(output_dir, "run_date", iso)
+            return spark.read.schema(UPLOAD_DDL).parquet(folder) if exists(spark, folder) else spark.createDataFrame([], UPLOAD_DDL)
+
         def partner_file(day: dt.date) -> str:
             iso = day.isoformat()
-            rows = stamped.where(F.col("run_date") == iso).drop("run_date")
-            return write_partner_file(spark, rows, layout.run_folder(day), f"{iso}_bonus.csv", cid, subid, small=True)
+            rows = day_rows(iso)
+            return write_partner_file(spark, rows, layout.run_folder(day), f"{iso}_bonus.csv", cid, subid)
 
         # One small write per run folder; the writes are independent Spark jobs,
         # submitted concurrently so the scheduler packs them onto the executors.
         with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
             list(pool.map(partner_file, days))
         last_iso = days[-1].isoformat()
-        write_snapshot(stamped.where(F.col("run_date") == last_iso).drop("run_date"), layout.snapshot_dir, UPLOAD_DDL)
+        write_snapshot(day_rows(last_iso), layout.snapshot_dir, UPLOAD_DDL)
         register_external_table(spark, layout.snapshot_table, layout.snapshot_dir, UPLOAD_DDL)
         replace_partition(
             feed_rejects(feed, publishers).withColumn("run_date", F.lit(last_iso)),
@@ -223,11 +231,13 @@ def run_range_backfill(
         )
         replace_partitions(entries, layout.ledger_dir, ["exec_date"])
         for day in days:
-            if ledger_has_run(spark, layout, day):
-                add_partition(spark, layout.ledger_table, "exec_date", day.isoformat())
+            if not ledger_has_run(spark, layout, day):
+                # A run that sent nothing is recorded too, so that a finished backfill stays finished.
+                replace_partition(entries.limit(0), layout.ledger_dir, "exec_date", day.isoformat())
+            add_partition(spark, layout.ledger_table, "exec_date", day.isoformat())
     if not exists(spark, output_dir):
         return spark.createDataFrame([], f"run_date date, {UPLOAD_DDL}")
-    return spark.read.parquet(output_dir).select(
+    return spark.read.schema(f"{UPLOAD_DDL}, run_date string").parquet(output_dir).select(
         F.to_date(F.col("run_date").cast("string")).alias("run_date"),
         "ad_id", "website_id", "cid", "commission_usd_amt", "action_id", "sid", "paid_order_ts", "order_id",
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from admill.session import cut_lineage
 from admill.sinks.files import exists
-from admill.sinks.tables import replace_partitions
+from admill.sinks.tables import replace_partition, replace_partitions
 
 
 def spread(df: DataFrame, date_col: str, key: str | None) -> DataFrame:
@@ -77,12 +77,16 @@ def backfill_range(
 ) -> DataFrame:
     """Replace every target partition in [start, end) with the source rows of that date.
 
-    Dates of the range without source rows are left as they are; partitions
-    outside the range are untouched. Rerunning gives the same rows. Returns
-    the target's rows inside the range.
+    Dates of the range without source rows end up empty; partitions outside
+    the range are untouched. Rerunning gives the same rows. Returns the
+    target's rows inside the range.
     """
-    rows = source.where((F.col(date_col) >= F.lit(start)) & (F.col(date_col) < F.lit(end))).select(*columns)
+    inside = (F.col(date_col) >= F.lit(start)) & (F.col(date_col) < F.lit(end))
+    rows = source.where(inside).select(*columns)
+    stored = spark.read.schema(rows.schema)
+    if exists(spark, target_dir):
+        held = stored.parquet(target_dir).where(inside).select(date_col).distinct()
+        for (stale,) in held.join(rows.select(date_col).distinct(), date_col, "left_anti").collect():
+            replace_partition(rows.limit(0), target_dir, date_col, stale.isoformat())
     replace_partitions(spread(rows, date_col, key), target_dir, [date_col])
-    return read_partitioned(spark, target_dir, columns).where(
-        (F.col(date_col) >= F.lit(start)) & (F.col(date_col) < F.lit(end))
-    )
+    return stored.parquet(target_dir).select(*columns).where(inside)

@@ -31,34 +31,23 @@ def partner_file_lines(spark: SparkSession, upload: DataFrame, cid, subid) -> Da
     return head.unionByName(body.select(F.col("line_no").cast("int"), "line"))
 
 
-def _ordered_lines(spark: SparkSession, upload: DataFrame, head: list[str], small: bool = False) -> DataFrame:
+def _ordered_lines(spark: SparkSession, upload: DataFrame, head: list[str]) -> DataFrame:
+    """The file's lines in one partition: one file needs one writer, which sorts them (and spills if need be)."""
     pre = spark.createDataFrame(
         [(0, i, line) for i, line in enumerate(head)], "_grp int, _ord int, line string"
     )
     body = upload_lines(upload).select(F.lit(1).alias("_grp"), F.lit(0).alias("_ord"), "line")
-    lines = pre.unionByName(body)
-    if small:
-        # A bounded set of lines (one day's run) sorts in its single writer task.
-        return lines.repartition(1).sortWithinPartitions("_grp", "_ord", "line").select("line")
-    # The sort runs distributed; coalescing the sorted partitions into one
-    # writer keeps their order, and one file needs one writer anyway.
-    return lines.orderBy("_grp", "_ord", "line").select("line").coalesce(1)
+    return pre.unionByName(body).repartition(1).sortWithinPartitions("_grp", "_ord", "line").select("line")
 
 
-def write_lines_file(spark: SparkSession, upload: DataFrame, folder: str, head: list[str], small: bool = False) -> None:
+def write_lines_file(spark: SparkSession, upload: DataFrame, folder: str, head: list[str]) -> None:
     """Write the lines as the single text file of ``folder``, replacing what it held."""
-    _ordered_lines(spark, upload, head, small).write.mode("overwrite").option("lineSep", "\n").text(folder)
+    _ordered_lines(spark, upload, head).write.mode("overwrite").option("lineSep", "\n").text(folder)
 
 
-def write_partner_file(
-    spark: SparkSession, upload: DataFrame, folder: str, file_name: str, cid, subid, small: bool = False
-) -> str:
-    """Leave ``folder/file_name`` as the folder's only file: no marker, no part or checksum file.
-
-    ``small`` declares the rows bounded (such as one day's run), letting the
-    single writer task sort them instead of a distributed sort.
-    """
-    write_lines_file(spark, upload, folder, preamble(cid, subid), small)
+def write_partner_file(spark: SparkSession, upload: DataFrame, folder: str, file_name: str, cid, subid) -> str:
+    """Leave ``folder/file_name`` as the folder's only file: no marker, no part or checksum file."""
+    write_lines_file(spark, upload, folder, preamble(cid, subid))
     return commit_single_file(spark, folder, file_name)
 
 

@@ -20,7 +20,7 @@ from admill.operators.actions import ACTION_COLUMNS, ACTION_DDL, action_rejects,
 from admill.plans.action_ingest import IngestLayout, read_archive_log
 from admill.sinks import versioned
 from admill.sources.archives import MEMBER_DDL, readable_archives, zip_expand
-from admill.sources.drops import ACTION_ARCHIVE_PATTERN, FILE_KEY, pending_files
+from admill.sources.drops import ACTION_ARCHIVE_PATTERN, ANY_AGE, FILE_KEY, pending_files
 
 
 BINARY_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
@@ -65,7 +65,7 @@ def stream_action_ingest(
     """
     reader = (
         spark.readStream.format("binaryFile").schema(BINARY_FILE_DDL).option("pathGlobFilter", pattern)
-        .option("recursiveFileLookup", True)
+        .option("recursiveFileLookup", True).option("maxFileAge", ANY_AGE)
     )
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)

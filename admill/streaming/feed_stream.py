@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from admill.operators.feed import unsent, upload_rows, with_posting_day
+from admill.sources.drops import ANY_AGE
 
 
 def unsent_feed_rows(feed: DataFrame, ledger: DataFrame, publishers: Iterable[int], floor) -> DataFrame:
@@ -39,7 +40,7 @@ def stream_unsent_commissions(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Process every feed file that arrived since the last run, then stop; return all deliveries."""
-    reader = spark.readStream.schema(feed_schema)
+    reader = spark.readStream.schema(feed_schema).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     feed = reader.parquet(source_dir)

@@ -35,14 +35,15 @@ def test_backfill_replaces_range_only(spark, tmp_path):
     source = _actions(spark, [_row(2, D(2021, 1, 5)), _row(2, D(2021, 1, 5)), _row(4, D(2021, 2, 1))])
     t = HistoryTarget("action_history", source, target, "action_date", ACTION_COLUMNS, "action_id")
     got = sorted((r.action_id, r.value) for r in backfill(spark, t, D(2021, 1, 1), D(2021, 2, 1)).collect())
-    # Jan 5 is replaced with both copies; Jan 9 has no source rows and is kept; Feb 1 is outside.
-    assert got == [(2, 1.0), (2, 1.0), (3, 9.0)]
+    # Jan 5 is replaced with both copies; Jan 9 has no source rows left and ends up empty; Feb 1 is outside.
+    assert got == [(2, 1.0), (2, 1.0)]
     again = sorted((r.action_id, r.value) for r in backfill(spark, t, D(2021, 1, 1), D(2021, 2, 1)).collect())
     assert again == got
     everything = spark.read.parquet(target).collect()
-    assert sorted(r.action_id for r in everything) == [1, 2, 2, 3]
+    assert sorted(r.action_id for r in everything) == [1, 2, 2]
     counts = run_history_load(spark, [t], D(2021, 1, 1), D(2021, 2, 1)).collect()
-    assert sorted((r.partition_date, r.rows) for r in counts) == [(D(2021, 1, 5), 2), (D(2021, 1, 9), 1)]
+    assert sorted((r.partition_date, r.rows) for r in counts) == [(D(2021, 1, 5), 2)]
+    assert backfill(spark, t, D(2019, 1, 1), D(2019, 2, 1)).collect() == []
 
 
 def test_mart_merge_keeps_other_rows_of_late_dates(spark, tmp_path):

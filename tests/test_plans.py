@@ -7,7 +7,7 @@ from admill.jobs import checks as C
 from admill.jobs import feed as J
 from admill.jobs import ingest as I
 from admill.jobs import quality as Q
-from admill.operators.quality import FREQUENCY_KINDS
+from admill.operators.quality import FREQUENCY_KINDS, Metric, compute_metrics
 from admill.sources.suites import parse_suites
 
 
@@ -26,8 +26,9 @@ def test_publisher_filter_reaches_the_scan(spark, sf001):
 
 
 def test_scan_metrics_share_one_scan(spark, sf001):
-    df = C.verify_constraints(spark, sf001)
     suites = parse_suites(spark.read.parquet(f"{sf001}/check_suites.parquet")).collect()
+    known = [m for m in (Metric(r.kind or "", tuple(r.columns or ()), r.argument) for r in suites) if m.known]
+    df = compute_metrics(spark.read.parquet(f"{sf001}/channel_delivery.parquet"), list(dict.fromkeys(known)))
     assert len({tuple(r.columns) for r in suites if r.kind in FREQUENCY_KINDS}) > 1
     plan = _plan(df)
     # One scan for the scan metrics and one grouping-sets pass for every frequency table.
