@@ -48,7 +48,7 @@ class Permutation:
 
     def _walk(self, numbers: np.ndarray, rounds: range, back: bool) -> np.ndarray:
         """Permutes the next larger power of four, and goes on from results beyond ``size`` until they fall below it."""
-        out = self._pass(np.asarray(numbers).astype(np.uint64), rounds, back)
+        out = self._pass(np.atleast_1d(numbers).astype(np.uint64), rounds, back)
         while (beyond := out >= np.uint64(self.size)).any():
             out[beyond] = self._pass(out[beyond], rounds, back)
         return out.astype(np.int64)
