@@ -9,8 +9,10 @@ Spark has no range join, so time is cut into buckets one window wide: a spot
 is copied into the (at most two) buckets its window touches, each action
 sits in one bucket, and the equi-join on (bucket, market) followed by the
 exact time test finds every pair once. National spots join on the bucket
-alone. Both sides are reduced to one row per spot or action id first, and
-adaptive execution splits a bucket that holds a burst of actions.
+alone. Responses are counted once per distinct air time and market and then
+joined back to the spots, so spots aired together (one national spot on many
+networks) add no pairs. Adaptive execution splits a bucket that holds a burst
+of actions.
 """
 from __future__ import annotations
 
@@ -37,8 +39,8 @@ def spot_responses(spots: DataFrame, actions: DataFrame, window_minutes: int = 1
         F.first("value").alias("value"),
     )
     end = F.col("aired_ts") + F.make_interval(mins=F.lit(window_minutes))
-    spot_buckets = one_spot.select(
-        "spot_id", "aired_ts", end.alias("window_end"),
+    spot_buckets = one_spot.select("aired_ts", "market").distinct().select(
+        "aired_ts", "market", end.alias("window_end"),
         F.when(F.col("market").startswith("dma-"), F.substring(F.col("market"), 5, 16).try_cast("int")).alias("spot_dma"),
         (F.col("market") == NATIONAL).alias("national"),
         F.explode(F.sequence(_bucket(F.col("aired_ts"), seconds), _bucket(end, seconds))).alias("bucket"),
@@ -50,18 +52,18 @@ def spot_responses(spots: DataFrame, actions: DataFrame, window_minutes: int = 1
     local = spot_buckets.where(F.col("spot_dma").isNotNull()).join(
         action_buckets.where(F.col("dma").isNotNull()),
         (spot_buckets["bucket"] == action_buckets["bucket"]) & (spot_buckets["spot_dma"] == action_buckets["dma"]),
-    ).where(in_window).select("spot_id", "action_id", "user_id", "action_type", "value")
+    ).where(in_window).select("aired_ts", "market", "user_id", "action_type", "value")
     national = spot_buckets.where(F.col("national")).join(action_buckets, "bucket").where(in_window).select(
-        "spot_id", "action_id", "user_id", "action_type", "value"
+        "aired_ts", "market", "user_id", "action_type", "value"
     )
     pairs = local.unionByName(national)
-    per_spot = pairs.groupBy("spot_id").agg(
+    per_airing = pairs.groupBy("aired_ts", "market").agg(
         F.count(F.lit(1)).alias("actions"),
         F.count_if(F.col("action_type") == "purchase").alias("purchases"),
         F.coalesce(F.sum("value"), F.lit(0.0)).alias("revenue"),
         F.count_distinct("user_id").alias("users"),
     )
-    return one_spot.join(per_spot, "spot_id", "left").select(
+    return one_spot.join(per_airing, ["aired_ts", "market"], "left").select(
         "spot_id", "aired_ts", "network", "market",
         F.coalesce("actions", F.lit(0)).cast("bigint").alias("actions"),
         F.coalesce("purchases", F.lit(0)).cast("bigint").alias("purchases"),

@@ -36,7 +36,7 @@ from admill.sinks import versioned
 from admill.sinks.files import exists
 from admill.sinks.mart import export_flat, merge_into_mart, mirror, publish_manifest
 from admill.sinks.tables import truncate_load
-from admill.sources.archives import MEMBER_DDL, latest_members, readable_archives, zip_expand
+from admill.sources.archives import latest_members, readable_archives, zip_expand
 from admill.sources.drops import (
     ACTION_ARCHIVE_PATTERN, ARCHIVE_LOG_DDL, FILE_KEY, drop_manifest, pending_files, raw_rows, with_content,
 )
@@ -58,6 +58,7 @@ class IngestLayout:
     members = property(lambda self: self._sub("members"))
     member_store = property(lambda self: self._sub("member_store"))
     rejects = property(lambda self: self._sub("rejects"))
+    streamed = property(lambda self: self._sub("streamed"))
     mart = property(lambda self: self._sub("mart"))
     export = property(lambda self: self._sub("export"))
     mirror = property(lambda self: self._sub("mirror"))

@@ -1,12 +1,15 @@
-"""The action ingest as a stream over the vendor drop folder.
-
-Spark's file source tracks, in the checkpoint, which files were processed,
-so each arriving archive is handled once and a restart reads only new files.
-Every micro-batch skips files the archive log already holds, expands and
-parses the archives, quarantines malformed lines, upserts the latest row per
-action id (latest file by modified time, then name, then line) into the
-versioned main table, and appends the readable archives to the archive log.
-Each step is idempotent, so a replayed batch changes nothing.
+"""The action ingest as a stream of the vendor's archives.
+
+The stream's checkpoint records which files were processed, so each arriving
+archive is handled once and a restart reads only new files. Every
+micro-batch skips files the archive log already holds, expands and parses
+the archives and quarantines malformed lines. An archive with a damaged
+member stages nothing. The new rows are kept with their place of origin, and
+the latest one per action id among all streamed so far (by the file's
+modified time, its name, the member's place and the line) goes into the
+versioned main table; an older file that arrives late thus changes nothing
+that a newer one set. Last, the readable archives join the archive log. Each
+step is idempotent, so a replayed batch changes nothing.
 """
 from __future__ import annotations
 
@@ -15,37 +18,77 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from admill.functions.paths import basename
-from admill.operators.actions import ACTION_COLUMNS, ACTION_DDL, action_rejects, parse_actions, latest_per_key, upsert
+from admill.functions.paths import basename, name_matches
+from admill.operators.actions import ACTION_COLUMNS, ACTION_DDL, action_rejects, latest_per_key, parse_actions, upsert
 from admill.plans.action_ingest import IngestLayout, read_archive_log
 from admill.sinks import versioned
-from admill.sources.archives import MEMBER_DDL, readable_archives, zip_expand
+from admill.sources.archives import readable_archives, zip_expand
 from admill.sources.drops import ACTION_ARCHIVE_PATTERN, ANY_AGE, FILE_KEY, pending_files
 
-
 BINARY_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
+# A delivery is known by all three, since a vendor may send a file name again.
+DELIVERY_DDL = "name string, length bigint, modified bigint"
+ORIGIN = ["received_at", "archive", "place", "line_no"]
+STREAMED_DDL = f"{ACTION_DDL}, archive string, place int, line_no int"
 
 
 def ingest_batch(spark: SparkSession, files: DataFrame, layout: IngestLayout, batch_id: int,
                  archived_at: dt.datetime | None = None) -> None:
-    """One micro-batch of arrived files (path, name, length, modified, content)."""
-    pending = pending_files(files.select("path", *FILE_KEY), read_archive_log(spark, layout))
-    if pending.isEmpty():
+    """One micro-batch of arrived files (name, length, modified, content)."""
+    delivery = F.to_json(F.struct("name", "length", F.unix_micros("modified").alias("modified")))
+    pending = pending_files(files, read_archive_log(spark, layout)).withColumn("delivery", delivery)
+    # The batch's files are part of its folder name: a replay replaces its own rows, a new checkpoint's batches never do.
+    known = pending.agg(F.count(F.lit(1)).alias("files"), F.hex(F.bit_xor(F.xxhash64("delivery"))).alias("key")).first()
+    if not known.files:
         return
-    batch = f"{layout.members}/stream_batch={batch_id}"
-    contents = files.join(pending.select("path"), "path", "left_semi")
-    zip_expand(contents).write.mode("overwrite").parquet(batch)
-    members = spark.read.schema(MEMBER_DDL).parquet(batch)
-    action_rejects(members).write.mode("overwrite").parquet(f"{layout.rejects}/stream_batch={batch_id}")
-    times = pending.select(F.col("name").alias("archive"), F.col("modified").alias("received_at"))
-    parsed = parse_actions(members).join(times, "archive")
-    latest = latest_per_key(parsed, ["received_at", "archive", "line_no"]).select(*ACTION_COLUMNS)
+    batch = f"stream_batch={batch_id}-{known.key}"
+
+    of = F.from_json("archive", DELIVERY_DDL)
+    expanded = zip_expand(pending, "delivery", with_place=True).select(
+        F.col("archive").alias("delivery"), of["name"].alias("archive"),
+        F.timestamp_micros(of["modified"]).alias("received_at"), "member", "place", "size", "content", "error",
+    )
+    expanded.write.mode("overwrite").parquet(f"{layout.members}/{batch}")
+    expanded = spark.read.schema(expanded.schema).parquet(f"{layout.members}/{batch}")
+    damaged = expanded.where(F.col("error").isNotNull()).select("delivery").distinct()
+    members = expanded.join(damaged, "delivery", "left_anti")
+    action_rejects(members).write.mode("overwrite").parquet(f"{layout.rejects}/{batch}")
+
+    parsed = parse_actions(members, keep=["received_at", "place"]).select(*ACTION_COLUMNS, *ORIGIN[1:])
+    parsed.write.mode("overwrite").parquet(f"{layout.streamed}/{batch}")
+    keys = spark.read.schema(STREAMED_DDL).parquet(f"{layout.streamed}/{batch}").select("action_id").distinct()
+    streamed = spark.read.schema(STREAMED_DDL).parquet(layout.streamed).drop("stream_batch")
+    latest = latest_per_key(streamed.join(keys, "action_id", "left_semi"), ORIGIN).select(*ACTION_COLUMNS)
     main = versioned.read_current(spark, layout.main, ACTION_DDL)
     versioned.write_version(spark, upsert(main, latest), layout.main)
+
     stamp = archived_at or dt.datetime.now(dt.timezone.utc)
-    done = readable_archives(pending, members).select(*FILE_KEY, F.lit(stamp).cast("timestamp").alias("archived_at"))
-    log = read_archive_log(spark, layout)
-    done.join(log.select(*FILE_KEY), FILE_KEY, "left_anti").write.mode("append").parquet(layout.archive_log)
+    done = readable_archives(pending, expanded.drop("archive").withColumnRenamed("delivery", "archive"), "delivery")
+    done.select(*FILE_KEY, F.lit(stamp).cast("timestamp").alias("archived_at")).dropDuplicates(FILE_KEY).write.mode(
+        "append").parquet(layout.archive_log)
+
+
+def stream_files(
+    spark: SparkSession,
+    files: DataFrame,
+    layout: IngestLayout,
+    checkpoint_dir: str,
+    pattern: str = ACTION_ARCHIVE_PATTERN,
+    archived_at: dt.datetime | None = None,
+) -> DataFrame:
+    """Process what has arrived on a stream of files since the last run, then stop; return the main table.
+
+    ``files`` is any streaming DataFrame with name, length, modified and
+    content, such as a table that deliveries are appended to.
+    """
+    query = (
+        files.where(name_matches(F.col("name"), pattern)).select(*FILE_KEY, "content")
+        .writeStream.option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(lambda df, batch_id: ingest_batch(spark, df, layout, batch_id, archived_at))
+        .trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    return versioned.read_current(spark, layout.main, ACTION_DDL)
 
 
 def stream_action_ingest(
@@ -57,11 +100,12 @@ def stream_action_ingest(
     archive_dir: str | None = None,
     archived_at: dt.datetime | None = None,
 ) -> DataFrame:
-    """Process every archive that arrived since the last run, then stop; return the main table.
+    """``stream_files`` over a drop folder.
 
-    With ``archive_dir``, Spark moves processed source files there; it does so
-    when the following batch runs, so a file leaves the drop folder one batch
-    after it was ingested.
+    Spark knows a folder's files by path, so a file delivered again needs a
+    path of its own. With ``archive_dir``, Spark moves processed source files
+    there; it does so when the following batch runs, so a file leaves the drop
+    folder one batch after it was ingested.
     """
     reader = (
         spark.readStream.format("binaryFile").schema(BINARY_FILE_DDL).option("pathGlobFilter", pattern)
@@ -70,13 +114,6 @@ def stream_action_ingest(
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     files = reader.load(drop_folder).select(
-        "path", basename(F.col("path")).alias("name"), "length",
-        F.col("modificationTime").alias("modified"), "content",
+        basename(F.col("path")).alias("name"), "length", F.col("modificationTime").alias("modified"), "content",
     )
-    query = (
-        files.writeStream.option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(lambda df, batch_id: ingest_batch(spark, df, layout, batch_id, archived_at))
-        .trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    return versioned.read_current(spark, layout.main, ACTION_DDL)
+    return stream_files(spark, files, layout, checkpoint_dir, pattern, archived_at)

@@ -13,7 +13,7 @@ from admill.plans.action_ingest import IngestLayout, run_action_ingest
 from admill.plans.history_load import HistoryTarget, backfill, run_history_load
 from admill.sinks import versioned
 from admill.sinks.mart import merge_into_mart
-from admill.streaming.action_stream import stream_action_ingest
+from admill.streaming.action_stream import stream_action_ingest, stream_files
 from admill.streaming.feed_stream import stream_unsent_commissions
 
 D = dt.date
@@ -162,3 +162,30 @@ def test_stream_moves_processed_files_when_asked(spark, tmp_path):
     moved = [f for _, _, files in os.walk(archive) for f in files if f.endswith(".zip")]
     assert moved == ["actiondata_20210501_1.zip"]
     assert os.listdir(drop) == ["actiondata_20210502_1.zip"]
+
+
+def test_stream_order_of_deliveries(spark, tmp_path):
+    # Made-up deliveries for the test.
+    ddl = "name string, length bigint, modified timestamp, content binary"
+    line = "{},2021-05-02 10:00:00,7,visit,{},tv,501\n"
+    src, layout = str(tmp_path / "deliveries"), IngestLayout(str(tmp_path / "ingest"))
+
+    def deliver(name, day, *members):
+        buf = io.BytesIO()
+        with zipfile.ZipFile(buf, "w") as zf:
+            for member, text in members:
+                zf.writestr(member, HEADER + text)
+        spark.createDataFrame([(name, len(buf.getvalue()), T(2021, 5, day), buf.getvalue())], ddl).write.mode("append").parquet(src)
+        main = stream_files(spark, spark.readStream.schema(ddl).parquet(src), layout, str(tmp_path / "ckpt"))
+        return {r.action_id: (r.value, r.received_at.day) for r in main.collect()}
+
+    # The last member wins, whatever the members' names and line numbers.
+    got = deliver("actiondata_2.zip", 10, ("b.csv", line.format(9, 9) + line.format(1, 1.5)), ("a.csv", line.format(1, 2.5)))
+    assert got == {9: (9.0, 10), 1: (2.5, 10)}
+    # An older file that arrives later adds its new rows only.
+    got = deliver("actiondata_1.zip", 8, ("a.csv", line.format(1, 3.5) + line.format(2, 3.5)))
+    assert got == {9: (9.0, 10), 1: (2.5, 10), 2: (3.5, 8)}
+    # The same name delivered again with new contents counts as a new file.
+    got = deliver("actiondata_2.zip", 12, ("a.csv", line.format(1, 4.5)))
+    assert got == {9: (9.0, 10), 1: (4.5, 12), 2: (3.5, 8)}
+    assert spark.read.parquet(layout.archive_log).count() == 3
