@@ -26,38 +26,31 @@ def _bucket(ts: Column, seconds: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000)).cast("bigint")
 
 
-def spot_responses(spots: DataFrame, actions: DataFrame, window_minutes: int = 10) -> DataFrame:
-    """One row per spot: responding actions, purchases, revenue and distinct users."""
+def _once(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """One row per key; repeated rows count once."""
+    return rows.groupBy(key).agg(*[F.first(c).alias(c) for c in columns])
+
+
+def _reached(airings: DataFrame, actions: DataFrame, window_minutes: int, with_end: bool) -> DataFrame:
+    """Each airing (aired_ts, market and more) beside every action (action_ts, dma and more) that it reaches."""
     seconds = window_minutes * 60
-    one_spot = spots.groupBy("spot_id").agg(
-        F.first("aired_ts").alias("aired_ts"), F.first("network").alias("network"),
-        F.first("market").alias("market"),
-    )
-    one_action = actions.groupBy("action_id").agg(
-        F.first("action_ts").alias("action_ts"), F.first("dma").alias("dma"),
-        F.first("user_id").alias("user_id"), F.first("action_type").alias("action_type"),
-        F.first("value").alias("value"),
-    )
     end = F.col("aired_ts") + F.make_interval(mins=F.lit(window_minutes))
-    spot_buckets = one_spot.select("aired_ts", "market").distinct().select(
-        "aired_ts", "market", end.alias("window_end"),
-        F.when(F.col("market").startswith("dma-"), F.substring(F.col("market"), 5, 16).try_cast("int")).alias("spot_dma"),
-        (F.col("market") == NATIONAL).alias("national"),
-        F.explode(F.sequence(_bucket(F.col("aired_ts"), seconds), _bucket(end, seconds))).alias("bucket"),
-    )
-    action_buckets = one_action.where(F.col("action_ts").isNotNull()).withColumn(
-        "bucket", _bucket(F.col("action_ts"), seconds)
-    )
-    in_window = (F.col("action_ts") >= F.col("aired_ts")) & (F.col("action_ts") < F.col("window_end"))
-    local = spot_buckets.where(F.col("spot_dma").isNotNull()).join(
-        action_buckets.where(F.col("dma").isNotNull()),
-        (spot_buckets["bucket"] == action_buckets["bucket"]) & (spot_buckets["spot_dma"] == action_buckets["dma"]),
-    ).where(in_window).select("aired_ts", "market", "user_id", "action_type", "value")
-    national = spot_buckets.where(F.col("national")).join(action_buckets, "bucket").where(in_window).select(
-        "aired_ts", "market", "user_id", "action_type", "value"
-    )
-    pairs = local.unionByName(national)
-    per_airing = pairs.groupBy("aired_ts", "market").agg(
+    aired = airings.withColumn("bucket", F.explode(F.sequence(_bucket(F.col("aired_ts"), seconds), _bucket(end, seconds))))
+    acted = actions.where(F.col("action_ts").isNotNull()).withColumn("bucket", _bucket(F.col("action_ts"), seconds))
+    ended = F.col("action_ts") <= end if with_end else F.col("action_ts") < end
+    in_window = (F.col("action_ts") >= F.col("aired_ts")) & ended
+    in_market = acted.withColumn("market", F.concat(F.lit("dma-"), F.col("dma").cast("string")))
+    local = aired.join(in_market, ["bucket", "market"]).where(in_window)
+    national = aired.where(F.col("market") == NATIONAL).join(acted, "bucket").where(in_window)
+    return local.unionByName(national).drop("bucket")
+
+
+def spot_responses(spots: DataFrame, actions: DataFrame, window_minutes: int = 10) -> DataFrame:
+    """One row per spot: responding actions, purchases, revenue and distinct users."""
+    one_spot = _once(spots, "spot_id", ["aired_ts", "network", "market"])
+    one_action = _once(actions, "action_id", ["action_ts", "dma", "user_id", "action_type", "value"])
+    airings = one_spot.select("aired_ts", "market").distinct()
+    per_airing = _reached(airings, one_action, window_minutes, with_end=False).groupBy("aired_ts", "market").agg(
         F.count(F.lit(1)).alias("actions"),
         F.count_if(F.col("action_type") == "purchase").alias("purchases"),
         F.coalesce(F.sum("value"), F.lit(0.0)).alias("revenue"),
@@ -70,3 +63,39 @@ def spot_responses(spots: DataFrame, actions: DataFrame, window_minutes: int = 1
         F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
         F.coalesce("users", F.lit(0)).cast("bigint").alias("users"),
     )
+
+
+def cost_per_response(spots: DataFrame, actions: DataFrame, window_minutes: int = 10) -> DataFrame:
+    """Per network and daypart: spots with a known cost, their cost, the actions they reached, and cost over actions.
+
+    The window's end counts as inside. An action counts for every spot that
+    reaches it; without any the ratio is null.
+    """
+    one_spot = _once(spots, "spot_id", ["aired_ts", "network", "daypart", "market", "cost"]).where(F.col("cost").isNotNull())
+    one_action = _once(actions, "action_id", ["action_ts", "dma"])
+    airings = one_spot.select("aired_ts", "market").distinct()
+    per_airing = _reached(airings, one_action, window_minutes, with_end=True).groupBy("aired_ts", "market").agg(
+        F.count(F.lit(1)).alias("actions")
+    )
+    totals = one_spot.join(per_airing, ["aired_ts", "market"], "left").groupBy("network", "daypart").agg(
+        F.count(F.lit(1)).alias("spots"), F.sum("cost").cast("decimal(22,2)").alias("cost"),
+        F.coalesce(F.sum("actions"), F.lit(0)).cast("bigint").alias("responses"),
+    )
+    ratio = F.when(F.col("responses") > 0, F.col("cost").cast("double") / F.col("responses"))
+    return totals.withColumn("cost_per_response", ratio)
+
+
+def credited_spots(spots: DataFrame, actions: DataFrame, window_minutes: int = 10) -> DataFrame:
+    """One row per action with the one spot credited for it: the latest airing that reaches it, else nulls.
+
+    The window's end counts as inside. Of spots aired at the same time a local
+    one wins over a national one, then the smallest id. Only that smallest id
+    of each air time and market takes part in the join.
+    """
+    airings = _once(spots, "spot_id", ["aired_ts", "market"]).groupBy("aired_ts", "market").agg(F.min("spot_id").alias("spot_id"))
+    one_action = _once(actions, "action_id", ["action_ts", "dma", "action_type", "value"])
+    reached = _reached(airings, one_action.select("action_id", "action_ts", "dma"), window_minutes, with_end=True)
+    credited = reached.groupBy("action_id").agg(F.max_by(
+        F.struct("spot_id", "aired_ts", "market"), F.struct("aired_ts", F.col("market") != NATIONAL, -F.col("spot_id"))
+    ).alias("spot"))
+    return one_action.join(credited, "action_id", "left").select("action_id", "action_ts", "action_type", "value", "spot.*")

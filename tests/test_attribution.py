@@ -7,7 +7,7 @@ import pytest
 
 from admill.jobs import attribution as J
 from admill.operators.actions import ACTION_DDL
-from admill.operators.attribution import spot_responses
+from admill.operators.attribution import credited_spots, spot_responses
 from conftest import assert_same_rows, duck
 
 
@@ -34,3 +34,21 @@ def test_window_edges_and_markets(spark):
     ], ACTION_DDL)
     got = {r.spot_id: (r.actions, r.purchases, r.revenue, r.users) for r in spot_responses(spots, actions, 10).collect()}
     assert got == {1: (2, 1, 5.0, 2), 2: (4, 1, 5.0, 3), 3: (0, 0, 0.0, 0)}
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_costs_and_credit_match_range_join(spark, request, scale):
+    tables = request.getfixturevalue(scale)
+    assert_same_rows(J.cost_per_response(spark, tables), duck(tables, J.COST_PER_RESPONSE_SQL))
+    assert_same_rows(J.spot_action_attribution(spark, tables), duck(tables, J.SPOT_ACTION_ATTRIBUTION_SQL))
+
+
+def test_credit_ties(spark):
+    # Made-up spots and actions for the test.
+    t0 = dt.datetime(2021, 3, 1, 20, 0)
+    spots = spark.createDataFrame([
+        (1, t0, "national"), (5, t0, "dma-501"), (4, t0, "dma-501"), (6, t0 - dt.timedelta(minutes=1), "dma-501"), (7, t0, None),
+    ], "spot_id long, aired_ts timestamp, market string")
+    row = lambda i, minutes, dma: (i, t0 + dt.timedelta(minutes=minutes), 1, "visit", 0.0, "tv", dma, t0.date(), t0)
+    actions = spark.createDataFrame([row(1, 10, 501), row(2, 2, None), row(3, 11, 501), row(4, -1, 501)], ACTION_DDL)
+    assert {r.action_id: r.spot_id for r in credited_spots(spots, actions).collect()} == {1: 4, 2: 1, 3: None, 4: 6}
