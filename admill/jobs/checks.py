@@ -36,6 +36,13 @@ def verify_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.verify_constraints(parse_suites(suites), read_table(spark, tables_dir, CHANNEL_DELIVERY))
 
 
+def failed_constraint_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The delivery rows behind each failed constraint, for whoever has to correct them."""
+    prepare(spark)
+    suites = read_table(spark, tables_dir, CHECK_SUITES)
+    return ops.failed_constraint_rows(parse_suites(suites), read_table(spark, tables_dir, CHANNEL_DELIVERY))
+
+
 def channel_qc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily check run: evaluate all suites, store the results, and return the per-channel failure digest."""
     prepare(spark)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 
-from admill.operators.quality import SCAN_KINDS, Metric, compute_metrics, scan_expression
+from admill.operators.quality import SCAN_KINDS, Metric, compute_metrics, row_fault, scan_expression
 
 RESULT_COLUMNS = [
     "channel", "check", "check_level", "constraint", "kind", "metric", "constraint_status", "constraint_message",
@@ -19,7 +19,12 @@ SUCCESS = "Success"
 
 
 def verify_constraints(constraints: DataFrame, data: DataFrame, channel_col: str = "channel") -> DataFrame:
-    """One metric and status per constraint, each evaluated on its own channel's rows.
+    """One metric and status per constraint, each evaluated on its own channel's rows."""
+    return _judged(constraints, data, channel_col).select(*RESULT_COLUMNS)
+
+
+def _judged(constraints: DataFrame, data: DataFrame, channel_col: str) -> DataFrame:
+    """The constraints' results together with their columns and argument.
 
     The constraint list is configuration of bounded size, so it is read on
     the driver to build aggregate expressions; identical specifications of
@@ -71,6 +76,7 @@ def verify_constraints(constraints: DataFrame, data: DataFrame, channel_col: str
         "metric",
         F.when(ok, F.lit(SUCCESS)).otherwise(F.lit(FAILURE)).alias("constraint_status"),
         F.when(ok, F.lit(None).cast("string")).otherwise(message).alias("constraint_message"),
+        "columns", "argument",
     )
 
 
@@ -122,6 +128,41 @@ def failed_constraints(results: DataFrame) -> DataFrame:
     return results.where(F.col("constraint_status") == FAILURE)
 
 
+def failed_constraint_rows(constraints: DataFrame, data: DataFrame) -> DataFrame:
+    """The rows of ``data`` that count against each failed constraint of their channel, led by its name.
+
+    Constraints without a metric and kinds that describe a whole channel give
+    no rows. The failed constraints are configuration of bounded size; all
+    that judge rows by themselves share one pass over the data. Repeated keys
+    come from a grouping per set of key columns.
+    """
+    spark = data.sparkSession
+    failed = failed_constraints(_judged(constraints, data, "channel")).where(F.col("metric").isNotNull()).collect()
+    faults, keys = [], {}
+    for r in failed:
+        fault = row_fault(Metric(r.kind, tuple(r["columns"] or ()), r.argument))
+        name = F.struct(F.lit(r.constraint).cast("string").alias("constraint"))
+        if fault is not None:
+            # Nested, so that a predicate is never evaluated on another channel's rows.
+            faults.append(F.when(F.col("channel") == r.channel, F.when(fault, name)))
+        elif r.kind == "uniqueness":
+            keys.setdefault(tuple(r["columns"]), []).append((r.channel, r.constraint))
+    out = data.where(F.lit(False)).select(F.lit(None).cast("string").alias("constraint"), *data.columns)
+    if faults:
+        found = data.select(F.explode(F.array_compact(F.array(*faults))).alias("_of"), *data.columns)
+        out = out.unionAll(found.select("_of.constraint", *data.columns))
+    for columns, named in keys.items():
+        key = {f"_key{i}": c for i, c in enumerate(columns)}
+        repeated = data.groupBy(F.col("channel").alias("_channel"), *[F.col(c).alias(k) for k, c in key.items()]).agg(
+            F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+        repeated = repeated.join(F.broadcast(spark.createDataFrame(named, "_channel string, constraint string")), "_channel")
+        same = F.col("channel") == F.col("_channel")
+        for k, c in key.items():
+            same = same & F.col(c).eqNullSafe(F.col(k))
+        out = out.unionAll(data.join(repeated, same).select("constraint", *data.columns))
+    return out
+
+
 def _failed_entries(failed: F.Column) -> F.Column:
     entry = F.struct(
         F.col("constraint").alias("constraint"), F.col("metric").alias("metric"),

@@ -58,6 +58,25 @@ def _numeric(name: str) -> Column:
     return F.col(name).cast("double")
 
 
+def _has_type(m: Metric) -> Column:
+    """Whether the column's text reads as the type that the argument names; null for a null."""
+    pattern = TYPE_PATTERNS.get((m.argument or "double").lower(), NUMERIC_TEXT_PATTERN)
+    return F.regexp_replace(F.col(m.columns[0]).cast("string"), r"^\s+|\s+$", "").rlike(pattern)
+
+
+def row_fault(m: Metric) -> Column | None:
+    """Whether one row by itself counts against the constraint; None for kinds that do not judge single rows."""
+    if m.kind == "completeness":
+        return F.col(m.columns[0]).isNull()
+    if m.kind == "compliance":
+        return ~F.coalesce(F.expr(m.argument), F.lit(False))
+    if m.kind == "pattern":
+        return ~F.coalesce(F.col(m.columns[0]).rlike(m.argument), F.lit(False))
+    if m.kind == "type_consistency":
+        return ~_has_type(m)
+    return None
+
+
 def scan_expression(m: Metric) -> Column:
     """The aggregate expression of a scan metric (null for an unusable spec)."""
     rows = F.count(F.lit(1))
@@ -77,9 +96,7 @@ def scan_expression(m: Metric) -> Column:
     if k == "pattern":
         return _ratio(F.count_if(first.rlike(m.argument)), rows)
     if k == "type_consistency":
-        pattern = TYPE_PATTERNS.get((m.argument or "double").lower(), NUMERIC_TEXT_PATTERN)
-        text = F.regexp_replace(first.cast("string"), r"^\s+|\s+$", "")
-        return _ratio(F.count_if(text.rlike(pattern)), F.count(first))
+        return _ratio(F.count_if(_has_type(m)), F.count(first))
     if k == "min":
         return F.min(_numeric(c[0]))
     if k == "max":

@@ -187,3 +187,18 @@ def test_suite_files_from_a_folder(spark, tmp_path):
     (folder / "notes.txt").write_text("ignored")
     rows = parse_suites(read_suite_files(spark, str(folder))).collect()
     assert sorted((r.channel, r.check, r.name) for r in rows) == [("audio", "a", "n"), ("video", "v", "m")]
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_failed_rows_account_for_the_metric(spark, request, scale):
+    from collections import Counter
+
+    from admill.jobs import checks as jobs
+    tables = request.getfixturevalue(scale)
+    rows = Counter((r.channel, r.constraint) for r in jobs.failed_constraint_rows(spark, tables).select("channel", "constraint").collect())
+    sizes = Counter(r.channel for r in spark.read.parquet(f"{tables}/channel_delivery.parquet").select("channel").collect())
+    want = Counter()
+    for r in jobs.verify_constraints(spark, tables).collect():
+        if r.constraint_status == "Failure" and r.metric is not None and r.kind in ("completeness", "compliance", "pattern", "uniqueness"):
+            want[r.channel, r.constraint] += round((1 - r.metric) * sizes[r.channel])
+    assert want and all(rows[k] == n for k, n in want.items())
