@@ -4,7 +4,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from admill.operators import attribution as ops
-from admill.session import prepare
+from admill.session import prepare, scratch_dir
+from admill.sinks.mart import replace_changed
 from admill.sources.tables import ACTION_HISTORY, TV_SPOTS, read_table
 
 # Minutes after an airing during which web actions count as responses.
@@ -35,6 +36,15 @@ def spot_action_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def tv_return_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue of the credited web actions against spend, per air week and creative, stored as a table by air week."""
+    prepare(spark)
+    report = ops.return_report(
+        read_table(spark, tables_dir, TV_SPOTS), read_table(spark, tables_dir, ACTION_HISTORY), RESPONSE_WINDOW_MINUTES
+    )
+    return replace_changed(spark, report, scratch_dir(spark, "tv-return"), "week_start")
+
+
 # Reference SQL (DuckDB): the same pairs found with a direct range join.
 SPOT_RESPONSE_SQL = """
     WITH s AS (SELECT spot_id, first(aired_ts) AS aired_ts, first(network) AS network, first(market) AS market
@@ -69,3 +79,14 @@ SPOT_ACTION_ATTRIBUTION_SQL = _REACHED_SQL + """
     FROM a LEFT JOIN (SELECT * FROM p QUALIFY row_number() OVER (
         PARTITION BY action_id ORDER BY aired_ts DESC, market = 'national', spot_id) = 1) b ON a.action_id = b.action_id
 """
+TV_RETURN_REPORT_SQL = f"""
+    WITH credit AS ({SPOT_ACTION_ATTRIBUTION_SQL}),
+    per AS (SELECT spot_id, count(*) AS n, count(*) FILTER (WHERE action_type = 'purchase') AS bought,
+                   coalesce(sum(value), 0) AS earned FROM credit WHERE spot_id IS NOT NULL GROUP BY spot_id),
+    one AS (SELECT spot_id, first(air_date) AS air_date, first(creative_id) AS creative_id, first(cost) AS cost
+            FROM tv_spots GROUP BY spot_id)
+    SELECT date_trunc('week', air_date)::DATE AS week_start, creative_id, count(*) AS spots, sum(cost)::DECIMAL(22,2) AS cost,
+           coalesce(sum(n), 0)::BIGINT AS actions, coalesce(sum(bought), 0)::BIGINT AS purchases, coalesce(sum(earned), 0.0) AS revenue,
+           coalesce(sum(earned) FILTER (WHERE cost IS NOT NULL), 0) / nullif(sum(cost), 0)::DOUBLE AS return_on_spend
+    FROM one LEFT JOIN per ON one.spot_id = per.spot_id GROUP BY ALL
+"""

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from admill.operators import checks as ops
+from admill.operators.suggest import suggest_constraints
 from admill.plans.channel_qc import evaluate_suites, run_channel_qc, store_results
 from admill.session import cut_lineage, prepare, scratch_dir
 from admill.sources.results import STORED_RESULT_DDL, read_check_results, scan_result_rows
-from admill.sources.suites import parse_suites
+from admill.sources.suites import parse_suites, write_suites
 from admill.sources.tables import CHANNEL_DELIVERY, CHECK_RESULTS, CHECK_SUITES, read_table
 
 # Where earlier runs stored their results, relative to the object store root.
@@ -43,6 +44,14 @@ def failed_constraint_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.failed_constraint_rows(parse_suites(suites), read_table(spark, tables_dir, CHANNEL_DELIVERY))
 
 
+def draft_check_suites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A first check suite for every channel, drafted from its delivery data and written as JSON files."""
+    prepare(spark)
+    suggestions = suggest_constraints(read_table(spark, tables_dir, CHANNEL_DELIVERY), "delivery_id")
+    write_suites(spark, suggestions, scratch_dir(spark, "draft-suites"))
+    return suggestions
+
+
 def channel_qc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily check run: evaluate all suites, store the results, and return the per-channel failure digest."""
     prepare(spark)

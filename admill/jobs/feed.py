@@ -1,12 +1,15 @@
 """Feed audits and transforms over the commission feed and the sent-orders ledger."""
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from admill.operators import feed as ops
 from admill.plans.bonus_feed import FeedRun, sent_rows
+from admill.plans.feed_store import load_feed_days
 from admill.sinks.partner import partner_file_lines as numbered_lines
-from admill.session import prepare
+from admill.session import prepare, scratch_dir
 from admill.sources.tables import COMMISSION_FEED, SENT_ORDERS, read_table
 
 # The standard weekly run: a week of postings for the two bonus publishers.
@@ -16,6 +19,8 @@ STANDARD_RUN = FeedRun.of(
     cid="1", subid="2",
 )
 
+SECOND_LOAD = dt.datetime(2021, 4, 1, tzinfo=dt.timezone.utc)
+
 
 def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     prepare(spark)
@@ -82,6 +87,14 @@ def feed_publisher_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.publisher_daily(feed)
 
 
+def feed_day_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed in a store partitioned by posting day, after a first load up to the end of March and a second of the rest."""
+    feed, _ = _inputs(spark, tables_dir)
+    root = scratch_dir(spark, "feed-days")
+    load_feed_days(spark, feed, root, end=SECOND_LOAD)
+    return load_feed_days(spark, feed, root, start=SECOND_LOAD)
+
+
 # Reference SQL (DuckDB) for the runs above, over views named like the tables.
 _DAY = (
     r"TRY_CAST(NULLIF(regexp_extract(regexp_replace({c}, '^\s+|\s+$', '', 'g'), "
@@ -140,6 +153,10 @@ LEDGER_RECONCILIATION_SQL = f"""
     FROM per LEFT JOIN fc ON per.order_id = fc.order_id LEFT JOIN m ON per.order_id = m.order_id
 """
 
+FEED_DAY_STORE_SQL = f"""
+    SELECT * FROM (SELECT *, {_FEED_DAY} AS posting_day FROM commission_feed) WHERE posting_day IS NOT NULL
+"""
+
 FEED_PUBLISHER_DAILY_SQL = f"""
     SELECT publisher_cid, day AS posting_day, count(*) AS rows, count(DISTINCT order_id) AS orders,
            coalesce(sum(commission_usd_amt) FILTER (WHERE commission_usd_amt > 0), 0)::DECIMAL(18,2) AS gross_usd,

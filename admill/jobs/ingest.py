@@ -18,6 +18,7 @@ from admill.sources.tables import ACTION_DROPS, ACTION_HISTORY, ARCHIVED_FILES,
 
 # Standard run date of the daily ingest and its manifest.
 MANIFEST_RUN_DATE = dt.date(2021, 5, 31)
+# Standard archiving time of the daily ingest.
 ARCHIVED_AT = dt.datetime(2021, 6, 1, 5, 0, tzinfo=dt.timezone.utc)
 
 
@@ -81,14 +82,6 @@ def action_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.action_rejects(members)
 
 
-def archive_processed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The archive-log rows a successful ingest appends: pending files that are readable zips."""
-    members, pending = _members(spark, tables_dir)
-    return archives.readable_archives(pending, members).select(
-        "name", "length", "modified", F.lit(ARCHIVED_AT).cast("timestamp").alias("archived_at")
-    )
-
-
 def staged_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New action rows of the pending archives in the action table layout."""
     members, pending = _members(spark, tables_dir)

@@ -99,3 +99,27 @@ def credited_spots(spots: DataFrame, actions: DataFrame, window_minutes: int = 1
         F.struct("spot_id", "aired_ts", "market"), F.struct("aired_ts", F.col("market") != NATIONAL, -F.col("spot_id"))
     ).alias("spot"))
     return one_action.join(credited, "action_id", "left").select("action_id", "action_ts", "action_type", "value", "spot.*")
+
+
+def return_report(spots: DataFrame, actions: DataFrame, window_minutes: int = 10) -> DataFrame:
+    """Per air week (from Monday) and creative: spots, their cost, and the actions, purchases and revenue credited to them.
+
+    Every action counts for the one spot credited for it, in the week the spot
+    aired. The return on spend leaves out spots without a known cost.
+    """
+    credit = credited_spots(spots, actions, window_minutes).where(F.col("spot_id").isNotNull()).groupBy("spot_id").agg(
+        F.count(F.lit(1)).alias("_actions"),
+        F.count_if(F.col("action_type") == "purchase").alias("_purchases"),
+        F.coalesce(F.sum("value"), F.lit(0.0)).alias("_revenue"),
+    )
+    priced_revenue = F.sum(F.when(F.col("cost").isNotNull(), F.coalesce("_revenue", F.lit(0.0))))
+    return _once(spots, "spot_id", ["air_date", "creative_id", "cost"]).join(credit, "spot_id", "left").groupBy(
+        F.trunc("air_date", "week").alias("week_start"), "creative_id"
+    ).agg(
+        F.count(F.lit(1)).alias("spots"),
+        F.sum("cost").cast("decimal(22,2)").alias("cost"),
+        F.coalesce(F.sum("_actions"), F.lit(0)).cast("bigint").alias("actions"),
+        F.coalesce(F.sum("_purchases"), F.lit(0)).cast("bigint").alias("purchases"),
+        F.coalesce(F.sum("_revenue"), F.lit(0.0)).alias("revenue"),
+        F.try_divide(priced_revenue, F.sum("cost").cast("double")).alias("return_on_spend"),
+    )

@@ -154,34 +154,45 @@ def ledger_reconciliation(ledger: DataFrame, feed: DataFrame) -> DataFrame:
     """Per recorded order: distinct runs, ledger rows, feed rows with the same id,
     and whether some ledger date equals some valid feed posting day.
 
-    Every side is aggregated to one row per order (or per order and date)
-    before it is joined, so no join fans out.
+    Each side is read once and combined map-side to one row per order, whose
+    sets hold calendar days only; the join then uses the same partitioning.
     """
-    keyed_ledger = ledger.where(F.col("order_id").isNotNull())
-    per_order = keyed_ledger.groupBy("order_id").agg(
-        F.count_distinct("exec_date").alias("sent_runs"),
+    recorded = ledger.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.size(F.collect_set("exec_date")).cast("bigint").alias("sent_runs"),
         F.count(F.lit(1)).alias("ledger_rows"),
+        F.collect_set("posting_date").alias("_sent_days"),
     )
-    keyed_feed = feed.where(F.col("order_id").isNotNull())
-    feed_counts = keyed_feed.groupBy("order_id").agg(F.count(F.lit(1)).alias("feed_rows"))
-    feed_days = (
-        keyed_feed.select("order_id", iso_date(parse_posting_date(F.col("posting_date"))).alias("day"))
-        .where(F.col("day").isNotNull())
-        .distinct()
+    posted = with_posting_day(feed.where(F.col("order_id").isNotNull())).groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("feed_rows"), F.collect_set(iso_date(F.col("posting_day"))).alias("_feed_days")
     )
-    ledger_days = keyed_ledger.select("order_id", F.col("posting_date").alias("day")).distinct()
-    matches = feed_days.join(ledger_days, ["order_id", "day"], "left_semi").select(
-        "order_id"
-    ).distinct().withColumn("date_match", F.lit(True))
-    return (
-        per_order.join(feed_counts, "order_id", "left")
-        .join(matches, "order_id", "left")
-        .select(
-            "order_id", "sent_runs", "ledger_rows",
-            F.coalesce(F.col("feed_rows"), F.lit(0)).cast("bigint").alias("feed_rows"),
-            F.coalesce(F.col("date_match"), F.lit(False)).alias("date_match"),
-        )
+    return recorded.join(posted, "order_id", "left").select(
+        "order_id", "sent_runs", "ledger_rows",
+        F.coalesce(F.col("feed_rows"), F.lit(0)).cast("bigint").alias("feed_rows"),
+        F.coalesce(F.arrays_overlap("_sent_days", "_feed_days"), F.lit(False)).alias("date_match"),
+    )
+
+
+def true_up(feed: DataFrame, ledger: DataFrame, before: dt.date, publishers: Iterable[int], floor: dt.date) -> DataFrame:
+    """Upload rows, with a ``reason``, that regular runs no longer reach because they were posted before ``before``.
+
+    'missed': the ledger never had the order. 'reversal': a negative amount of
+    a recorded order whose posting day was not recorded with it. Rows without
+    an order stay out, since the ledger cannot tell whether they were sent.
+    """
+    listed = F.col("publisher_cid").isin([int(p) for p in publishers])
+    day = F.col("posting_day")
+    late = with_posting_day(feed.where(listed & F.col("order_id").isNotNull())).where(
+        (day >= F.lit(_date(floor))) & (day < F.lit(_date(before)))
+    )
+    sent_days = ledger.select("order_id", F.col("posting_date").alias("_day"))
+    reversals = (
+        late.where(F.col("commission_usd_amt") < 0).withColumn("_day", iso_date(day))
+        .join(ledger.select("order_id"), "order_id", "left_semi").join(sent_days, ["order_id", "_day"], "left_anti")
+    )
+    rows = unsent(late, ledger).withColumn("reason", F.lit("missed")).unionByName(
+        reversals.select(*late.columns, F.lit("reversal").alias("reason"))
     )
+    return upload_rows(rows, keep=["reason"]).select(*UPLOAD_COLUMNS, "reason")
 
 
 def publisher_daily(feed: DataFrame) -> DataFrame:

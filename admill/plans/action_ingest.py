@@ -41,6 +41,7 @@ from admill.sources.drops import (
     ACTION_ARCHIVE_PATTERN, ARCHIVE_LOG_DDL, FILE_KEY, drop_manifest, pending_files, raw_rows, with_content,
 )
 
+DROP_DDL = "path string, name string, length bigint, modified timestamp, content binary"
 RAW_DDL = "path string, name string, length bigint, modified timestamp, sha256 string, content binary"
 STORE_DDL = "member string, archive string, size bigint, content binary"
 
@@ -158,8 +159,36 @@ def run_action_ingest(
     new_main = versioned.read_current(spark, layout.main, ACTION_DDL)
     publish_manifest(spark, new_main, "action_history", day, layout.manifests)
 
+    record_archived(spark, pending, expanded, layout, archived_at)
+    return new_main
+
+
+def record_archived(
+    spark: SparkSession, pending: DataFrame, expanded: DataFrame, layout: IngestLayout, archived_at: dt.datetime | None = None
+) -> DataFrame:
+    """Append the pending files without a damaged member to the archive log, once each, and return the log."""
     stamp = archived_at or dt.datetime.now(dt.timezone.utc)
     done = readable_archives(pending, expanded).select(*FILE_KEY, F.lit(stamp).cast("timestamp").alias("archived_at"))
     log = read_archive_log(spark, layout)
     done.join(log.select(*FILE_KEY), FILE_KEY, "left_anti").write.mode("append").parquet(layout.archive_log)
-    return new_main
+    return read_archive_log(spark, layout)
+
+
+def ingest_and_clear(
+    spark: SparkSession, drop_table: str, layout: IngestLayout, run_date,
+    pattern: str = ACTION_ARCHIVE_PATTERN, archived_at: dt.datetime | None = None,
+) -> DataFrame:
+    """Run one ingest over a drop folder kept as a versioned table, then take its archived files out of it.
+
+    Nothing leaves the drop folder when the ingest fails. Bytes of files that
+    leave are in the raw table first, and the drop folder without them becomes
+    a new version, so a stopped run can be repeated. Returns the files left.
+    """
+    drops = versioned.read_current(spark, drop_table, DROP_DDL)
+    run_action_ingest(spark, drops, layout, run_date, pattern, archived_at)
+    log = read_archive_log(spark, layout).select(*FILE_KEY)
+    archived = cut_lineage(drop_manifest(drops, pattern).join(log, FILE_KEY, "left_semi"))
+    if not archived.isEmpty():
+        land_raw(spark, with_content(archived, drops), layout.raw, f"cleared-{uuid.uuid4().hex[:8]}")
+        versioned.write_version(spark, drops.join(archived.select("path"), "path", "left_anti"), drop_table)
+    return versioned.read_current(spark, drop_table, DROP_DDL).select("path", *FILE_KEY)

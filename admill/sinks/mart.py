@@ -90,3 +90,24 @@ def backfill_range(
             replace_partition(rows.limit(0), target_dir, date_col, stale.isoformat())
     replace_partitions(spread(rows, date_col, key), target_dir, [date_col])
     return stored.parquet(target_dir).select(*columns).where(inside)
+
+
+def replace_changed(spark: SparkSession, report: DataFrame, root: str, column: str) -> DataFrame:
+    """Store a recomputed report partitioned by ``column``, rewriting only the partitions whose rows differ.
+
+    The values of ``column`` that changed reach the driver, so it has to be a
+    date or another column of few values.
+    """
+    report = cut_lineage(report)
+    stored = spark.read.schema(report.schema)
+    if not exists(spark, root):
+        replace_partitions(report, root, [column])
+        return stored.parquet(root).select(*report.columns)
+    held = stored.parquet(root).select(*report.columns)
+    differing = report.exceptAll(held).unionAll(held.exceptAll(report)).select(column).distinct()
+    changed = [r[0] for r in differing.collect()]
+    kept = {r[0] for r in report.where(F.col(column).isin(changed)).select(column).distinct().collect()}
+    for value in set(changed) - kept:
+        replace_partition(report.limit(0), root, column, str(value))
+    replace_partitions(report.where(F.col(column).isin(changed)), root, [column])
+    return stored.parquet(root).select(*report.columns)
