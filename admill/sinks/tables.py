@@ -30,9 +30,13 @@ def register_external_table(
     """Declare a Parquet table over a folder unless the table already exists.
 
     An empty or missing folder reads as zero rows with the declared columns.
+    A table of that name over another folder raises an error.
     Partition folders present on disk are registered in the catalog.
     """
     if spark.catalog.tableExists(name):
+        held = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+        if held is None or qualified(spark, held.data_type) != qualified(spark, location):
+            raise ValueError(f"table {name} exists, but not over {location}")
         spark.catalog.refreshTable(name)
         return spark.table(name)
     make_folder(spark, location)
@@ -45,6 +49,12 @@ def register_external_table(
     return spark.table(name)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system spelled out, so that two spellings of one folder are equal."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(p).toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder (and parents) when missing, so a new table reads as empty."""
     p = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -19,6 +19,7 @@ from admill.plans.feed_store import FEED_DDL, load_feed_days
 from admill.plans.true_up import run_true_up
 from admill.sinks import versioned
 from admill.sinks.mart import replace_changed
+from admill.sinks.tables import register_external_table
 from admill.sources.suites import parse_suites, read_suite_files, write_suites
 from admill.sources.tables import CHANNEL_DELIVERY, read_table
 from conftest import assert_same_rows, duck
@@ -130,3 +131,10 @@ def test_report_rewrites_changed_weeks_only(spark, tmp_path):
     got = replace_changed(spark, spark.createDataFrame([(weeks[0], 1), (weeks[1], 2)], ddl), root, "week")
     assert sorted(got.collect()) == [(weeks[0], 1), (weeks[1], 2)]
     assert os.listdir(f"{root}/week={weeks[0]}") == before[weeks[0]] and os.listdir(f"{root}/week={weeks[1]}") != before[weeks[1]]
+
+
+def test_table_name_over_another_folder_fails(spark, tmp_path):
+    register_external_table(spark, "placed_once", str(tmp_path / "a"), "n int")
+    assert register_external_table(spark, "placed_once", f"{tmp_path}/a/", "n int").count() == 0
+    with pytest.raises(ValueError, match="placed_once"):
+        register_external_table(spark, "placed_once", str(tmp_path / "b"), "n int")
