@@ -1,9 +1,10 @@
 """Benchmark questions in documents, found by templates so that changed names and numbers do not hide them.
 
-Numbers, units after numbers and names inside sentences become typed
-placeholders. Windows of such template words are looked up among the
-benchmark's windows. A hit counts only while the values behind the
-placeholders map one to one from the question to the document.
+Windows of words are looked up among the benchmark's windows: as they are but
+for letter case, then with numbers and units after numbers as typed
+placeholders, then with names inside sentences as well. A changed window counts
+only while the values behind the placeholders map one to one from the question
+to the document.
 """
 from __future__ import annotations
 
@@ -27,24 +28,28 @@ UNITS = frozenset(
 )
 _TOKEN = re.compile(r"[^\W_]+(?:[.,'’-][^\W_]+)*|[%$€£°]|[.!?:\n]")
 _ENDS = frozenset(".!?:\n")
-_PLACEHOLDERS = {kind: xxhash.xxh64_intdigest(f"<{kind}>") for kind in ("number", "unit", "name")}
+#: Kinds of words that may change, in the order in which they become placeholders.
+NUMBER, UNIT, NAME = range(3)
+_PLACEHOLDERS = np.array([xxhash.xxh64_intdigest(f"<{kind}>") for kind in ("number", "unit", "name")], np.uint64)
+#: The last kind that is a placeholder at each level. At the first every word stands for itself, whatever its case.
+LEVELS = (-1, UNIT, NAME)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+#: Bits of a code that tell at once whether it may be a benchmark's.
+_SIEVE = np.uint64((1 << 20) - 1)
 _words: dict[str, int] = {}
 
 
 @dataclass
 class Template:
-    """Codes of the template's words, codes of the plain words, and the values behind placeholders by place."""
+    """Codes of the lower-cased words, and the kind of each word that may change by its place."""
 
-    codes: np.ndarray
     plain: np.ndarray
-    values: dict[int, str]
+    kinds: dict[int, int]
 
 
 def template(text: str) -> Template:
     codes: list[int] = []
-    values: dict[int, str] = {}
-    plain: dict[int, int] = {}
+    kinds: dict[int, int] = {}
     if len(_words) > 500_000:
         _words.clear()
     starts, number = True, False
@@ -55,50 +60,45 @@ def template(text: str) -> Template:
                 starts = True
                 continue
             low = word.lower()
-            code = xxhash.xxh64_intdigest(low)
+            code = xxhash.xxh64_intdigest(word.casefold())
             kind = (
-                "number" if any(map(str.isdigit, word)) else "unit" if number and low in UNITS
-                else "name" if word != low and not starts else None
+                NUMBER if any(map(str.isdigit, word)) else UNIT if number and low in UNITS
+                else NAME if word != low and not starts else None
             )
-            if kind:
-                values[len(codes)], plain[len(codes)] = low, code
-                code = _PLACEHOLDERS[kind]
+            if kind is not None:
+                kinds[len(codes)] = kind
             elif word == low:
                 _words[word] = code
-            number = kind == "number"
+            number = kind == NUMBER
         codes.append(code)
         starts = False
-    of = np.array(codes, np.uint64)
-    words = of.copy()
-    if plain:
-        words[list(plain)] = np.fromiter(plain.values(), np.uint64)
-    return Template(of, words, values)
+    return Template(np.array(codes, np.uint64), kinds)
 
 
-def window_codes(t: Template, window: int) -> np.ndarray:
-    """A code for each run of ``window`` words, or one for a shorter text.
+def window_codes(t: Template, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """By level, a code for each run of ``window`` words, or one for a shorter text, and whether it is worth a search.
 
-    A run with fewer than two literal words would match too much as a template
-    and keeps its values.
+    A run with fewer than two literal words would match too much as a template.
     """
-    n = len(t.codes)
+    n = len(t.plain)
     size = min(window, n)
     if not size:
-        return np.empty(0, np.uint64)
-    literal = np.ones(n, np.int64)
-    literal[list(t.values)] = 0
-    sums = np.r_[0, literal.cumsum()]
-    enough = sums[size:] - sums[:-size] >= 2
-    out = []
-    for words in (t.codes, t.plain):
-        total = np.full(n - size + 1, size, np.uint64)
-        for i in range(size):
-            total = (total ^ words[i : n - size + 1 + i]) * _MIX
-            total ^= total >> np.uint64(29)
-        out.append(total)
-        if enough.all():
-            return total
-    return np.where(enough, out[0], out[1])
+        return np.empty((len(LEVELS), 0), np.uint64), np.empty((len(LEVELS), 0), bool)
+    words, literal = np.tile(t.plain, (len(LEVELS), 1)), np.ones((len(LEVELS), n + 1), np.int32)
+    at, kinds = np.fromiter(t.kinds, np.int64, len(t.kinds)), np.fromiter(t.kinds.values(), np.int64, len(t.kinds))
+    for level, last in enumerate(LEVELS[1:], 1):
+        free = kinds <= last
+        words[level, at[free]] = _PLACEHOLDERS[kinds[free]]
+        literal[level, at[free] + 1] = 0
+    literal[:, 0] = 0
+    sums = literal.cumsum(axis=1)
+    enough = sums[:, size:] - sums[:, :-size] >= 2
+    enough[0] = True
+    total = np.full((len(LEVELS), n - size + 1), size, np.uint64)
+    for i in range(size):
+        total = (total ^ words[:, i : n - size + 1 + i]) * _MIX
+        total ^= total >> np.uint64(29)
+    return total, enough
 
 
 @dataclass
@@ -114,28 +114,31 @@ class BenchmarkBlock:
     def __post_init__(self):
         for at, (_, text) in enumerate(self.items):
             self.templates.append(t := template(text))
-            for place, code in enumerate(window_codes(t, self.window).tolist()):
+            codes, enough = window_codes(t, self.window)
+            for code, place in {(int(codes[i, place]), place) for i, place in np.argwhere(enough).tolist()}:
                 self.places[code].append((at, place))
         self.codes = np.array(sorted(self.places), np.uint64)
+        self.sieve = np.zeros(int(_SIEVE) + 1, bool)
+        self.sieve[self.codes & _SIEVE] = True
 
     def find(self, text: str) -> list[tuple[object, float]]:
         """(item_id, share of the item's windows found) of each item that the text holds."""
         if not len(self.codes):
             return []
         t = template(text)
-        codes = window_codes(t, self.window)
-        near = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
-        runs: dict[tuple[int, int], list[int]] = defaultdict(list)
-        for at in np.flatnonzero(self.codes[near] == codes).tolist():
-            for item, place in self.places[int(codes[at])]:
-                runs[item, at - place].append(place)
+        codes, _ = window_codes(t, self.window)
+        levels, places = np.nonzero(self.sieve[codes & _SIEVE])
+        runs: dict[tuple[int, int], set[int]] = defaultdict(set)
+        for at, code in zip(places.tolist(), codes[levels, places].tolist()):
+            for item, place in self.places.get(code, ()):
+                runs[item, at - place].add(place)
         found: dict[int, set[int]] = defaultdict(set)
         for (item, shift), places in runs.items():
-            found[item].update(self._consistent(self.templates[item], t, shift, places))
+            found[item].update(self._consistent(self.templates[item], t, shift, sorted(places)))
         out = []
         for item, places in sorted(found.items()):
-            size = len(self.templates[item].codes)
-            if size < self.window and size != len(t.codes):
+            size = len(self.templates[item].plain)
+            if size < self.window and size != len(t.plain):
                 continue
             share = len(places) / max(size - self.window + 1, 1)
             if share >= self.share:
@@ -143,16 +146,16 @@ class BenchmarkBlock:
         return out
 
     def _consistent(self, item: Template, doc: Template, shift: int, places: list[int]) -> list[int]:
-        """The windows whose placeholders keep one value in the document for each value in the item, and the reverse."""
-        if not item.values:
+        """The windows that are unchanged, or whose changed words have one value for each value in the item, and the reverse."""
+        if not item.kinds:
             return places
-        there: dict[str, str] = {}
-        back: dict[str, str] = {}
+        there: dict[int, int] = {}
+        back: dict[int, int] = {}
         kept = []
         for place in places:
-            slots = [i for i in range(place, min(place + self.window, len(item.codes))) if i in item.values]
-            pairs = [(item.values[i], doc.values.get(i + shift, "")) for i in slots]
-            if all(there.setdefault(a, b) == b and back.setdefault(b, a) == a for a, b in pairs):
+            slots = [i for i in range(place, min(place + self.window, len(item.plain))) if i in item.kinds]
+            pairs = [(int(item.plain[i]), int(doc.plain[i + shift])) for i in slots]
+            if all(a == b for a, b in pairs) or all(there.setdefault(a, b) == b and back.setdefault(b, a) == a for a, b in pairs):
                 kept.append(place)
         return kept
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from admill.llm.chat import perspectives, render
-from admill.llm.decontamination import contaminated, decontaminate
+from admill.llm.decontamination import BenchmarkBlock, contaminated, decontaminate
 from admill.llm.secrets import fit_strings, scan_secrets
 from admill.llm.sharding import Permutation, row_at, shard_rows
 from admill.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity, segments
@@ -67,6 +67,20 @@ def test_changed_numbers_and_names_do_not_hide_a_question(spark):
     assert contaminated(docs, benchmark.limit(0)).collect() == [] and contaminated(docs.limit(0), benchmark).collect() == []
 
 
+def _found(question, text):
+    """Share of the question's windows that are found in the text."""
+    return dict(BenchmarkBlock([(1, question)], window=5, share=0).find(text)).get(1, 0)
+
+
+def test_letter_case_does_not_hide_a_question():
+    # Made-up questions.
+    short = "We saw Anna Berg. She ran. He sat. It was a cold day in Oslo. Who won? Nobody knew. The Straße was wet."
+    names = "In spring Anna Berg and Boris Falk met Clara Holm near Lake Como with 3 boats."
+    for question in (short, names):
+        assert [_found(question, t) for t in (question, question.upper(), question.lower())] == [1, 1, 1]
+    assert _found(names, names.upper().replace("3", "8")) == 1
+
+
 @pytest.mark.parametrize("size", [1, 2, 5, 24, 1000, 4097])
 def test_permutation_is_one_to_one_and_invertible(size):
     order = Permutation(size, seed=3)
