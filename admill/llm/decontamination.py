@@ -2,9 +2,10 @@
 
 Windows of words are looked up among the benchmark's windows: as they are but
 for letter case, then with numbers and units after numbers as typed
-placeholders, then with names inside sentences as well. A changed window counts
-only while the values behind the placeholders map one to one from the question
-to the document.
+placeholders, then with names inside sentences as well, then with any capitalised
+word that opens a sentence, as it may be a name. A changed window counts only
+while the values behind the placeholders map one to one from the question to the
+document.
 """
 from __future__ import annotations
 
@@ -26,13 +27,26 @@ UNITS = frozenset(
     "week weeks month months year years meter meters metre metres kilometer kilometers mile miles inch inches foot "
     "feet gram grams kilogram kilograms liter liters litre litres degree degrees".split()
 )
+#: Words that often open a sentence and are no names, in English, Spanish, German and French.
+OPENERS = frozenset(
+    "a an the this that these those there here it its he she they we you i his her their our my your what which who whom whose "
+    "when where why how if in on at by for from to of with after before during each every all some any no not and or but so then "
+    "is are was were do does did can could will would should has have had let find calculate compute given suppose "
+    "el la los las un una unos unas lo es en de del al por para con si y o pero no que qué cuál cuáles quién cómo cuándo dónde "
+    "cuánto cuánta cuántos cuántas se su sus cada ella ellos "
+    "der die das den dem ein eine einen im am und oder aber wenn wie was wer wo wann warum welche welcher welches wieviel es er sie "
+    "wir ihr ist sind hat haben von mit für nach jede jeder jedes "
+    "le les une des du au aux et ou mais si dans sur quel quelle quels quelles qui quand où pourquoi comment combien il elle ils "
+    "elles nous vous ce cette ces est sont chaque".split()
+)
 _TOKEN = re.compile(r"[^\W_]+(?:[.,'’-][^\W_]+)*|[%$€£°]|[.!?:\n]")
 _ENDS = frozenset(".!?:\n")
 #: Kinds of words that may change, in the order in which they become placeholders.
-NUMBER, UNIT, NAME = range(3)
-_PLACEHOLDERS = np.array([xxhash.xxh64_intdigest(f"<{kind}>") for kind in ("number", "unit", "name")], np.uint64)
+NUMBER, UNIT, NAME, FIRST = range(4)
+_PLACEHOLDERS = np.array([xxhash.xxh64_intdigest(f"<{kind}>") for kind in ("number", "unit", "name", "name")], np.uint64)
 #: The last kind that is a placeholder at each level. At the first every word stands for itself, whatever its case.
-LEVELS = (-1, UNIT, NAME)
+LEVELS = (-1, UNIT, NAME, FIRST)
+_OPENERS = frozenset(map(xxhash.xxh64_intdigest, OPENERS))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Bits of a code that tell at once whether it may be a benchmark's.
 _SIEVE = np.uint64((1 << 20) - 1)
@@ -46,6 +60,11 @@ class Template:
     plain: np.ndarray
     kinds: dict[int, int]
 
+    def ordinary(self) -> set[int]:
+        """Codes of the words that open a sentence but are no names: common openers, and what the text also has in lower case."""
+        lower = set(np.delete(self.plain, list(self.kinds)).tolist()) | _OPENERS
+        return {code for i, kind in self.kinds.items() if kind == FIRST and (code := int(self.plain[i])) in lower}
+
 
 def template(text: str) -> Template:
     codes: list[int] = []
@@ -63,11 +82,11 @@ def template(text: str) -> Template:
             code = xxhash.xxh64_intdigest(word.casefold())
             kind = (
                 NUMBER if any(map(str.isdigit, word)) else UNIT if number and low in UNITS
-                else NAME if word != low and not starts else None
+                else None if word == low else FIRST if starts else NAME
             )
             if kind is not None:
                 kinds[len(codes)] = kind
-            elif word == low:
+            else:
                 _words[word] = code
             number = kind == NUMBER
         codes.append(code)
@@ -109,11 +128,13 @@ class BenchmarkBlock:
     window: int
     share: float
     templates: list[Template] = field(default_factory=list)
+    ordinary: list[set[int]] = field(default_factory=list)
     places: dict[int, list[tuple[int, int]]] = field(default_factory=lambda: defaultdict(list))
 
     def __post_init__(self):
         for at, (_, text) in enumerate(self.items):
             self.templates.append(t := template(text))
+            self.ordinary.append(t.ordinary())
             codes, enough = window_codes(t, self.window)
             for code, place in {(int(codes[i, place]), place) for i, place in np.argwhere(enough).tolist()}:
                 self.places[code].append((at, place))
@@ -134,7 +155,7 @@ class BenchmarkBlock:
                 runs[item, at - place].add(place)
         found: dict[int, set[int]] = defaultdict(set)
         for (item, shift), places in runs.items():
-            found[item].update(self._consistent(self.templates[item], t, shift, sorted(places)))
+            found[item].update(self._consistent(item, t, shift, sorted(places)))
         out = []
         for item, places in sorted(found.items()):
             size = len(self.templates[item].plain)
@@ -145,11 +166,12 @@ class BenchmarkBlock:
                 out.append((self.items[item][0], share))
         return out
 
-    def _consistent(self, item: Template, doc: Template, shift: int, places: list[int]) -> list[int]:
+    def _consistent(self, at: int, doc: Template, shift: int, places: list[int]) -> list[int]:
         """The windows that are unchanged, or whose changed words have one value for each value in the item, and the reverse."""
+        item = self.templates[at]
         if not item.kinds:
             return places
-        there: dict[int, int] = {}
+        there = {code: code for code in self.ordinary[at]}
         back: dict[int, int] = {}
         kept = []
         for place in places:

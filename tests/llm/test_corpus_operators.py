@@ -81,6 +81,13 @@ def test_letter_case_does_not_hide_a_question():
     assert _found(names, names.upper().replace("3", "8")) == 1
 
 
+def test_a_changed_name_may_open_sentences():
+    # Made-up questions.
+    question = "Tom has 5 apples. Tom buys 7 more apples. Tom gives 3 to his sister. How many apples does Tom have left?"
+    assert _found(question, question.replace("Tom", "Ana")) == 1
+    assert _found("What is the capital of France?", "Paris is the capital of France.") == 0.5
+
+
 @pytest.mark.parametrize("size", [1, 2, 5, 24, 1000, 4097])
 def test_permutation_is_one_to_one_and_invertible(size):
     order = Permutation(size, seed=3)
