@@ -4,8 +4,8 @@ Windows of words are looked up among the benchmark's windows: as they are but
 for letter case, then with numbers and units after numbers as typed
 placeholders, then with names inside sentences as well, then with any capitalised
 word that opens a sentence, as it may be a name. A changed window counts only
-while the values behind the placeholders map one to one from the question to the
-document.
+while equal values in the question are equal in the document too; different ones
+may have become equal.
 """
 from __future__ import annotations
 
@@ -167,17 +167,18 @@ class BenchmarkBlock:
         return out
 
     def _consistent(self, at: int, doc: Template, shift: int, places: list[int]) -> list[int]:
-        """The windows that are unchanged, or whose changed words have one value for each value in the item, and the reverse."""
+        """The windows that are unchanged, or whose changed words have one value for each value in the item."""
         item = self.templates[at]
         if not item.kinds:
             return places
         there = {code: code for code in self.ordinary[at]}
-        back: dict[int, int] = {}
         kept = []
         for place in places:
             slots = [i for i in range(place, min(place + self.window, len(item.plain))) if i in item.kinds]
             pairs = [(int(item.plain[i]), int(doc.plain[i + shift])) for i in slots]
-            if all(a == b for a, b in pairs) or all(there.setdefault(a, b) == b and back.setdefault(b, a) == a for a, b in pairs):
+            new = dict(pairs)
+            if all(a == b for a, b in pairs) or all(there.get(a, new[a]) == b == new[a] for a, b in pairs):
+                there = new | there
                 kept.append(place)
         return kept
 

@@ -88,6 +88,13 @@ def test_a_changed_name_may_open_sentences():
     assert _found("What is the capital of France?", "Paris is the capital of France.") == 0.5
 
 
+def test_different_values_may_become_equal_but_equal_ones_stay_so():
+    # Made-up questions.
+    question = "Anna wants 2 pens at 3 dollars each and a bag for 3 dollars, so how much must she pay for them?"
+    assert _found(question, question.replace("2", "5").replace("3", "5")) == 1
+    assert _found(question, question.replace("2", "5").replace("bag for 3", "bag for 4")) < 0.8
+
+
 @pytest.mark.parametrize("size", [1, 2, 5, 24, 1000, 4097])
 def test_permutation_is_one_to_one_and_invertible(size):
     order = Permutation(size, seed=3)
