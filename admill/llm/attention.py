@@ -7,46 +7,52 @@ computed in one masked batch, and texts in a batch never see each other.
 """
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
 #: Tokens per block, size of a token's vectors, and hidden units.
 BLOCK, SIZE, HIDDEN = 16, 16, 32
-#: The most frequent ids are told apart, as so many groups of so many ids; the rest share one of them.
-GROUPS = 32
 #: Bound of every logit, so that exponentials neither overflow nor vanish.
 LIMIT = 30
 
 
 class AttentionModel:
-    """``rank`` maps an id to its place by frequency; the last place stands for all rarer ids."""
-
-    def __init__(self, ids: np.ndarray, vocabulary: int, seed: int = 0):
-        counts = np.bincount(ids, minlength=vocabulary)
-        self.known = min(GROUPS * GROUPS, vocabulary + 1) - 1
-        order = np.argsort(-counts, kind="stable")
-        self.rank = np.full(vocabulary, self.known)
-        self.rank[order[: self.known]] = np.arange(self.known)
-        # Within the last place every rarer id is as likely as the others.
-        self.rare = -np.log(max(vocabulary - self.known, 1))
-        n, rng = GROUPS * GROUPS + 1, np.random.default_rng(seed)
+    """Every id has vectors and a probability of its own: that of its group, times its own within the group."""
+
+    def __init__(self, vocabulary: int, seed: int = 0):
+        self.vocabulary = vocabulary
+        self.groups = groups = math.isqrt(max(vocabulary, 1) - 1) + 1
+        n, rng = vocabulary + 1, np.random.default_rng(seed)
         shape = {
             "inputs": (n, SIZE), "queries": (n, SIZE), "keys": (n, SIZE), "values": (n, SIZE), "distance": (2 * BLOCK,),
             "w1": (SIZE, HIDDEN), "b1": (HIDDEN,), "w2": (HIDDEN, SIZE),
-            "group": (SIZE, GROUPS), "group_bias": (GROUPS,), "member": (GROUPS, SIZE, GROUPS), "member_bias": (GROUPS, GROUPS),
+            "group": (SIZE, groups), "group_bias": (groups,), "member": (groups, SIZE, groups), "member_bias": (groups, groups),
         }
         self.p = {k: rng.normal(0, 0 if "b" in k[:1] or "bias" in k or k == "distance" else 0.15, s).astype(np.float32) for k, s in shape.items()}
+        # Places after the last id are as good as impossible.
+        group, member = np.divmod(np.arange(vocabulary, groups * groups), groups)
+        self.p["member"][group, :, member], self.p["member_bias"][group, member] = 0, -LIMIT
+
+    def parameters(self) -> np.ndarray:
+        """A copy of all parameters in one array."""
+        return np.concatenate([v.ravel() for v in self.p.values()])
+
+    def move(self, change: np.ndarray) -> None:
+        """Adds a change to all parameters, in the order of ``parameters``."""
+        cuts = np.cumsum([v.size for v in self.p.values()])[:-1]
+        self.p = {k: v + part.reshape(v.shape) for (k, v), part in zip(self.p.items(), np.split(change, cuts))}
 
     def _batch(self, ids: np.ndarray, ends: np.ndarray):
-        """Targets and their places among whole blocks of each text; inputs (the token before, or a start mark) and text numbers by place."""
-        target = self.rank[ids]
+        """The ids' places among whole blocks of each text; inputs (the token before, or a start mark) and text numbers by place."""
         starts = np.r_[0, ends[:-1]].astype(np.int64)
         sizes = ends - starts
         blocks = -(-sizes // BLOCK)
         at = np.arange(len(ids)) + np.repeat((blocks.cumsum() - blocks) * BLOCK - starts, sizes)
         x, text = np.zeros(int(blocks.sum()) * BLOCK, np.int64), np.repeat(np.arange(len(ends)), blocks * BLOCK)
-        x[at[1:]] = target[:-1]
-        x[at[starts[sizes > 0]]] = GROUPS * GROUPS
-        return target, at, x, text
+        x[at[1:]] = ids[:-1]
+        x[at[starts[sizes > 0]]] = self.vocabulary
+        return at, x, text
 
     def _forward(self, x: np.ndarray, text: np.ndarray):
         p = self.p
@@ -68,21 +74,20 @@ class AttentionModel:
     def log_probabilities(self, ids: np.ndarray, ends: np.ndarray, step: int = 1 << 15) -> np.ndarray:
         """Natural log-probability of each id given those before it in its text; ``ends`` are the texts' ends."""
         out = np.empty(len(ids), np.float32)
-        target, at, x, text = self._batch(ids, ends)
+        at, x, text = self._batch(ids, ends)
         for a in range(0, len(x), step):
             first, last = np.searchsorted(at, (a, a + step))
             lead = min(a, BLOCK)
             z = self._forward(x[a - lead : a + step], text[a - lead : a + step])[-1]
-            out[first:last] = self._picked(z[at[first:last] - a + lead], target[first:last])
-        out[target == self.known] += self.rare
+            out[first:last] = self._picked(z[at[first:last] - a + lead], ids[first:last])
         return out
 
     def _picked(self, z: np.ndarray, target: np.ndarray) -> np.ndarray:
-        p, group, member = self.p, target // GROUPS, target % GROUPS
+        p, (group, member) = self.p, np.divmod(target, self.groups)
         out = _log_share(z @ p["group"] + p["group_bias"], group)
-        order = np.argsort(group.astype(np.uint8), kind="stable")
+        order = np.argsort(group.astype(np.uint16), kind="stable")
         z, member, inner = z[order], member[order], np.empty_like(out)
-        cuts = np.searchsorted(group[order], np.arange(GROUPS + 1))
+        cuts = np.searchsorted(group[order], np.arange(self.groups + 1))
         for c, (a, b) in enumerate(zip(cuts, cuts[1:])):
             if a < b:
                 inner[a:b] = _log_share(z[a:b] @ p["member"][c] + p["member_bias"][c], member[a:b])
@@ -93,7 +98,7 @@ class AttentionModel:
         p, n = self.p, len(target)
         q, k2, v2, back, weights, h, g, z = self._forward(x, text)
         out = {k: np.zeros_like(v) for k, v in p.items()}
-        group, member, dz, scored = target // GROUPS, target % GROUPS, np.zeros_like(z), z[at]
+        (group, member), dz, scored = np.divmod(target, self.groups), np.zeros_like(z), z[at]
         error = _shares(scored @ p["group"] + p["group_bias"])
         error[np.arange(n), group] -= 1
         out["group"], out["group_bias"], dz[at] = scored.T @ error, error.sum(0), error @ p["group"].T
@@ -106,32 +111,36 @@ class AttentionModel:
         dg = (dz @ p["w2"].T) * (g > 0)
         out["w2"], out["w1"], out["b1"] = g.T @ dz, h.T @ dg, dg.sum(0)
         dh = dz + dg @ p["w1"].T
-        np.add.at(out["inputs"], x, dh)
+        order = np.argsort(x, kind="stable")
+        met, first = np.unique(x[order], return_index=True)
+        out["inputs"][met] = np.add.reduceat(dh[order], first)
         mixed = dh.reshape(-1, BLOCK, SIZE)
         dw = mixed @ v2.transpose(0, 2, 1)
         dw = weights * (dw - (dw * weights).sum(axis=2, keepdims=True))
         np.add.at(out["distance"], np.maximum(back, 0) % (2 * BLOCK), dw.sum(0) * (back >= 0))
         dw *= np.float32(SIZE**-0.5)
-        np.add.at(out["queries"], x, (dw @ k2).reshape(-1, SIZE))
+        out["queries"][met] = np.add.reduceat((dw @ k2).reshape(-1, SIZE)[order], first)
         for name, wide in (("keys", dw.transpose(0, 2, 1) @ q), ("values", weights.transpose(0, 2, 1) @ mixed)):
             own = wide[:, BLOCK:].copy()
             own[:-1] += wide[1:, :BLOCK]
-            np.add.at(out[name], x, own.reshape(-1, SIZE))
+            out[name][met] = np.add.reduceat(own.reshape(-1, SIZE)[order], first)
         return {k: v / max(n, 1) for k, v in out.items()}
 
-    def fit(self, ids: np.ndarray, ends: np.ndarray, least_steps: int = 400, batch: int = 4096, rate: float = 0.01) -> AttentionModel:
+    def fit(self, ids: np.ndarray, ends: np.ndarray, least_steps: int = 400, rate: float = 0.01) -> AttentionModel:
         """Adam steps over the texts' tokens in a fixed order of batches: one pass, or more up to ``least_steps``."""
-        target, at, x, text = self._batch(ids, ends)
+        at, x, text = self._batch(ids, ends)
+        # Large inputs take larger batches, since each step goes through all parameters.
+        batch = min(max(len(x) // max(least_steps, 1), 1 << 12), 1 << 15) // BLOCK * BLOCK
         mean, square = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
         starts = np.arange(0, len(x), batch)
-        passes = -(-least_steps // max(len(starts), 1))
+        passes = max(-(-least_steps // max(len(starts), 1)), 1)
         total, done = passes * len(starts), 0
         for turn in range(passes):
             for a in np.random.default_rng(turn).permutation(starts):
                 done += 1
                 now = rate * min(1, done / 50) * (1 - done / (total + 1))
                 i, j = np.searchsorted(at, (a, a + batch))
-                for k, g in self._gradients(x[a : a + batch], text[a : a + batch], at[i:j] - a, target[i:j]).items():
+                for k, g in self._gradients(x[a : a + batch], text[a : a + batch], at[i:j] - a, ids[i:j]).items():
                     mean[k] += 0.1 * (g - mean[k])
                     square[k] += 0.01 * (g * g - square[k])
                     self.p[k] -= now * (mean[k] / (1 - 0.9**done)) / (np.sqrt(square[k] / (1 - 0.99**done)) + 1e-8)

@@ -74,10 +74,10 @@ def fit_attention(docs: DataFrame, model: bytes, learn: Column, max_texts: int,
     rows = sample.select(F.col(id_col).alias(ROW_KEY), F.col(text_col).cast("binary").alias("_text")).toArrow()
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
     if not rows.num_rows:
-        return AttentionModel(np.array([library.eos_id()]), library.get_piece_size())
+        return AttentionModel(library.get_piece_size())
     words = Words(rows)
     ids, starts = spread(*subwords(library, words.words), words.tokens)
-    return AttentionModel(ids, library.get_piece_size()).fit(ids, np.r_[starts, len(ids)][words.ends])
+    return AttentionModel(library.get_piece_size()).fit(ids, np.r_[starts, len(ids)][words.ends])
 
 
 def score_texts(
