@@ -129,6 +129,18 @@ def test_every_participant_is_the_assistant_once(spark):
     assert perspectives(talks.limit(0)).collect() == [] and render([], "ann") == ("", [])
 
 
+def test_later_parts_know_the_instructions_and_what_was_said_before(spark):
+    # Made-up chat turns.
+    rows = [(None, 0, "system", "Be kind."), (None, 1, "cleo", "m1"), *((None, i, ("ann", "bob")[i % 2], f"m{i}") for i in range(2, 11))]
+    talks = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    got = {(r.speaker, r.part): r for r in perspectives(talks, max_messages=4, overlap=2).collect()}
+    assert set(got) == {(s, p) for s in ("ann", "bob", "cleo") for p in range(3)}
+    assert [got["ann", p].messages for p in range(3)] == [4, 4, 3]
+    assert re.findall(r"Be kind|m\d+", got["cleo", 2].text) == ["Be kind", "m6", "m7", "m8", "m9", "m10"]
+    learnt = lambda s: [got[s, p].text[a.start:a.end].removesuffix("<|im_end|>") for p in range(3) for a in got[s, p].learn_spans]
+    assert learnt("ann") == ["m2", "m4", "m6", "m8", "m10"] and learnt("cleo") == ["m1"]
+
+
 def test_secrets_match_plain_patterns_and_random_strings_are_found(spark):
     # Every credential here is made up.
     rng = random.Random(7)
