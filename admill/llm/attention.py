@@ -102,12 +102,16 @@ class AttentionModel:
         error = _shares(scored @ p["group"] + p["group_bias"])
         error[np.arange(n), group] -= 1
         out["group"], out["group_bias"], dz[at] = scored.T @ error, error.sum(0), error @ p["group"].T
-        for c in np.unique(group):
-            own = np.flatnonzero(group == c)
-            error = _shares(scored[own] @ p["member"][c] + p["member_bias"][c])
-            error[np.arange(len(own)), member[own]] -= 1
-            out["member"][c], out["member_bias"][c] = scored[own].T @ error, error.sum(0)
-            dz[at[own]] += error @ p["member"][c].T
+        order = np.argsort(group.astype(np.uint16), kind="stable")
+        scored, member, inner = scored[order], member[order], np.empty_like(scored)
+        cuts = np.searchsorted(group[order], np.arange(self.groups + 1))
+        for c, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            if a < b:
+                error = _shares(scored[a:b] @ p["member"][c] + p["member_bias"][c])
+                error[np.arange(b - a), member[a:b]] -= 1
+                out["member"][c], out["member_bias"][c] = scored[a:b].T @ error, error.sum(0)
+                inner[a:b] = error @ p["member"][c].T
+        dz[at[order]] += inner
         dg = (dz @ p["w2"].T) * (g > 0)
         out["w2"], out["w1"], out["b1"] = g.T @ dz, h.T @ dg, dg.sum(0)
         dh = dz + dg @ p["w1"].T

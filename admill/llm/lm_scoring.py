@@ -3,11 +3,13 @@
 Word frequencies come from every training text. Texts are dealt into chunks,
 and each chunk asks once for the counts of its distinct words, so a word that
 fills a third of the corpus costs one question per chunk. The attention model
-is fitted on a bounded sample and gives each word the product of its subwords'
+learns from every training text too, in as many tasks as there are cores, whose
+changes are averaged. It gives each word the product of its subwords'
 probabilities, which also covers words that no training text has.
 """
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import chain, repeat
 
 import numpy as np
@@ -23,6 +25,8 @@ from admill.session import cut_lineage
 
 #: Bytes of text per chunk, and distinct words that one counting task gets from the chunks, on average.
 CHUNK_BYTES, TASK_WORDS = 8 << 20, 1 << 20
+#: Pieces in which the model's changes are averaged, and one in how many texts goes to the first round of learning.
+PIECES, FIRST_ROUND = 64, 8
 #: The token after a text's last word; no word holds a line break.
 END = b"\n"
 
@@ -67,21 +71,63 @@ def spread(ids: np.ndarray, sizes: np.ndarray, tokens: np.ndarray) -> tuple[np.n
     return ids[np.repeat(first - starts, of) + np.arange(int(of.sum()))], starts
 
 
-def fit_attention(docs: DataFrame, model: bytes, learn: Column, max_texts: int, id_col: str, text_col: str) -> AttentionModel:
-    """Fits on at most ``max_texts`` of the texts to learn from, those with the smallest hashed ids."""
-    chosen = docs.where(learn).select(F.col(id_col).alias("_id")).orderBy(F.xxhash64("_id"), "_id").limit(max_texts)
-    sample = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_id"), "left_semi")
-    rows = sample.select(F.col(id_col).alias(ROW_KEY), F.col(text_col).cast("binary").alias("_text")).toArrow()
-    library = sentencepiece.SentencePieceProcessor(model_proto=model)
-    if not rows.num_rows:
-        return AttentionModel(library.get_piece_size())
-    words = Words(rows)
-    ids, starts = spread(*subwords(library, words.words), words.tokens)
-    return AttentionModel(library.get_piece_size()).fit(ids, np.r_[starts, len(ids)][words.ends])
+def gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The rows of the batches in tables of about ``size`` bytes."""
+    held, held_bytes = [], 0
+    for batch in batches:
+        for at in range(0, batch.num_rows, 256):
+            held.append(batch.slice(at, 256))
+            held_bytes += held[-1].nbytes
+            if held_bytes >= size:
+                yield pa.Table.from_batches(held)
+                held, held_bytes = [], 0
+    if any(b.num_rows for b in held):
+        yield pa.Table.from_batches(held)
+
+
+def fit_attention(docs: DataFrame, model: bytes, learn: Column, id_col: str, text_col: str) -> AttentionModel:
+    """Fits on all texts to learn from, each in one of two rounds.
+
+    In a round every task starts from the same model and goes through its own
+    texts. Each parameter then moves by the mean change of the tasks that
+    changed it, so an id that few tasks meet learns as fast as others. Only
+    these means reach the driver; their size depends on the vocabulary alone.
+    """
+    attention = AttentionModel(sentencepiece.SentencePieceProcessor(model_proto=model).get_piece_size())
+    rows = docs.where(learn).select(F.xxhash64(id_col).alias(ROW_KEY), F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("_text"))
+    early = F.pmod(F.col(ROW_KEY), F.lit(FIRST_ROUND)) == 0
+
+    def train(batches):
+        library = sentencepiece.SentencePieceProcessor(model_proto=model)
+        before, steps = attention.parameters(), 200
+        for table in gathered(batches, CHUNK_BYTES):
+            words = Words(table)
+            ids, starts = spread(*subwords(library, words.words), words.tokens)
+            attention.fit(ids, np.r_[starts, len(ids)][words.ends], steps)
+            steps = 0
+        if not steps:
+            changes = np.array_split(attention.parameters() - before, PIECES)
+            yield pa.record_batch([pa.array(range(PIECES), pa.int32()), pa.array([c.tobytes() for c in changes], pa.binary())], ["piece", "change"])
+
+    def average(table):
+        total = changed = 0
+        for change in table.column("change"):
+            change = np.frombuffer(change.as_py(), np.float32)
+            total, changed = total + change.astype(np.float64), changed + (change != 0)
+        mean = (total / np.maximum(changed, 1)).astype(np.float32)
+        return pa.table([table.column("piece")[:1], pa.array([mean.tobytes()], pa.binary())], ["piece", "change"])
+
+    tasks = docs.sparkSession.sparkContext.defaultParallelism
+    for texts in (rows.where(early), rows.where(~early)):
+        changes = texts.coalesce(tasks).mapInArrow(train, "piece int, change binary")
+        means = changes.groupBy("piece").applyInArrow(average, "piece int, change binary").collect()
+        if means:
+            attention.move(np.frombuffer(b"".join(bytes(m.change) for m in sorted(means, key=lambda m: m.piece)), np.float32))
+    return attention
 
 
 def score_texts(
-    docs: DataFrame, model_path: str, learn: Column, max_texts: int = 3_000, frequency_share: float = 0.5,
+    docs: DataFrame, model_path: str, learn: Column, frequency_share: float = 0.5,
     id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """One row per document: doc_id, n_tokens, n_known, train_tokens, base_score and score, both in log10.
@@ -95,7 +141,7 @@ def score_texts(
     """
     with open(model_path, "rb") as file:
         pieces = file.read()
-    attention = fit_attention(docs, pieces, learn, max_texts, id_col, text_col)
+    attention = fit_attention(docs, pieces, learn, id_col, text_col)
     text = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     chunks = -(-size // CHUNK_BYTES) or 1
