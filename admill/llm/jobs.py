@@ -6,6 +6,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from admill.llm import byte_bpe
 from admill.llm.chat import perspectives
 from admill.llm.decontamination import contaminated
 from admill.llm.exact_dedup import exact_duplicates
@@ -61,6 +62,11 @@ def subword_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_digests(table(spark, tables_dir, "documents"), tokenizer_path())
 
 
+def byte_token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of byte-level ids of each document, with checksums of the ids and of the decoded bytes."""
+    return byte_bpe.token_digests(table(spark, tables_dir, "documents"), tokenizer_path("byte_bpe_50k.tiktoken"))
+
+
 def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document with the one that stays of all that have the same text."""
     return exact_duplicates(table(spark, tables_dir, "documents")).drop(ROW_KEY)
