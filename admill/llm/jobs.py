@@ -80,7 +80,8 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document is left without passages that also stand elsewhere, with a checksum of the rest."""
     rest = remove_repeated(table(spark, tables_dir, "documents"), PASSAGE_BYTES)
-    return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    left = F.octet_length("kept").cast("long").alias("n_kept")
+    return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), left)
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:

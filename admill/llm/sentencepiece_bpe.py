@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-#: Units that a task remembers; more are worked out again. Characters of text taken at once.
-REMEMBERED, AT_ONCE = 300_000, 1 << 20
+#: Units that a task learns before it forgets those it has not met for as long. Characters of text taken at once.
+REMEMBERED, AT_ONCE = 600_000, 1 << 20
 
 
 class BpeCodec:
@@ -49,6 +49,7 @@ class BpeCodec:
         self.by_line = "\n" not in self.joining and 10 in self.byte_ids
         self.unit = re.compile(" *[^ \n]+|\n| +" if by_word and self.by_line else " *[^ ]+| +" if by_word else "(?s).+")
         self.seen: dict[str, str] = {}
+        self.older: dict[str, str] = {}
         self.changed: dict[str, str] = {}
 
     @cached_property
@@ -110,10 +111,10 @@ class BpeCodec:
         """For each text its ids (end id last) joined by spaces, and the text that they decode to."""
         cut = [self.units(t) for t in texts]
         if len(self.seen) > REMEMBERED:
-            self.seen.clear()
-            self.changed.clear()
-        new = {u: self.core(u) for u in dict.fromkeys(chain.from_iterable(cut)) if u not in self.seen}
-        cores = [c for c in dict.fromkeys(new.values()) if c not in self.seen]
+            self.older, self.seen = self.seen, {}
+            self.changed = {u: back for u, back in self.changed.items() if u in self.older}
+        new = {u: self.core(u) for u in dict.fromkeys(chain.from_iterable(cut)) if not self._known(u)}
+        cores = [c for c in dict.fromkeys(new.values()) if not self._known(c)]
         ids = [self.unit_ids(c) for c in cores]
         if cores and not self._agrees(cores, ids):
             for text in texts:
@@ -130,6 +131,15 @@ class BpeCodec:
             decoded = "".join([self.changed.get(u, u) for u in units] if self.changed else units)
             yield " ".join([*map(self.seen.__getitem__, units), end]), decoded[1:]
 
+    def _known(self, unit: str) -> bool:
+        """Whether the unit has been worked out; one met again counts as new, so that common words are never forgotten."""
+        if unit in self.seen:
+            return True
+        if (ids := self.older.get(unit)) is None:
+            return False
+        self.seen[unit] = ids
+        return True
+
     def _remember(self, unit: str, ids: list[int]) -> None:
         self.seen[unit] = " ".join(map(str, ids))
         if (back := self.surface(ids)) != unit:

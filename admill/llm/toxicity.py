@@ -108,15 +108,15 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_texts: int = 20_000, max_tokens: int = 50_000,
+    docs: DataFrame, labels: DataFrame, max_texts: int = 20_000,
     prior_share: float = 0.01, least_z: float = 3.0,
 ) -> ToxicityModel:
     """Fits the model on ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic 0 or 1).
 
     Of the labelled documents at most ``max_texts`` are used, those with the
-    smallest hashed ids; identical texts count once. The model lists at most
-    ``max_tokens`` tokens, those whose log-odds lie ``least_z`` standard errors
-    or more above zero. Null labels are left out. Without labels of both kinds
+    smallest hashed ids; identical texts count once. The model lists the tokens
+    of these texts whose log-odds lie ``least_z`` standard errors or more above
+    zero. Null labels are left out. Without labels of both kinds
     every text gets the score that the share of toxic labels gives.
     """
     chosen = (
@@ -140,7 +140,7 @@ def fit_toxicity(
     odds = F.log(a / (n_toxic + prior_tokens - a)) - F.log(b / (n_clean + prior_tokens - b))
     listed = (
         counts.withColumn("odds", odds).withColumn("z", odds / F.sqrt(1 / a + 1 / b)).where(F.col("z") >= least_z)
-        .orderBy(F.desc("z"), "token").limit(max_tokens).select("token", "odds", "toxic", "clean").collect()
+        .orderBy(F.desc("z"), "token").select("token", "odds", "toxic", "clean").collect()
     )
     weights = {bytes(r.token): float(r.odds) for r in listed}
     toxic_rest = 1 - sum(r.toxic for r in listed) / n_toxic

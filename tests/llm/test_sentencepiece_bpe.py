@@ -8,6 +8,7 @@ import random
 import pytest
 import sentencepiece
 
+import admill.llm.sentencepiece_bpe as sp
 from admill.llm.sentencepiece_bpe import encode_decode, token_digests
 
 SCHEMA = "doc_id long, text string, token_ids string, decoded int"
@@ -37,3 +38,12 @@ def test_ids_and_text_match_the_library(spark, sf0001, model_path):
 
 def test_empty_table(spark, model_path):
     assert encode_decode(spark.createDataFrame([], SCHEMA), model_path).collect() == []
+
+
+def test_forgotten_units_change_nothing(monkeypatch, model_path):
+    monkeypatch.setattr(sp, "REMEMBERED", 3)
+    codec = sp.BpeCodec(open(model_path, "rb").read())
+    texts = ["the old house", "the \u2581 new house.", "a b\u0301 c d e", "the old house!", "the \u2581 new house."] * 3
+    for text in texts:
+        ids = codec.library.encode(text, add_eos=True)
+        assert list(codec.encode_batch([text])) == [(" ".join(map(str, ids)), codec.library.decode(ids))]
