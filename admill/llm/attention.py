@@ -4,35 +4,44 @@ Token ``i`` is predicted from the tokens before it. A text is cut into blocks;
 each block is scored once, with the block before it as further context, so the
 windows overlap but no token counts twice. The attention of all windows is
 computed in one masked batch, and texts in a batch never see each other.
+
+An id is chosen in three steps of 32 choices, its digits to the base 32, which
+together give every id a probability of its own.
 """
 from __future__ import annotations
 
-import math
-
 import numpy as np
 
-#: Tokens per block, size of a token's vectors, and hidden units.
-BLOCK, SIZE, HIDDEN = 16, 16, 32
+#: Tokens per block, size of a token's vectors, hidden units, and choices per step.
+BLOCK, SIZE, HIDDEN, CHOICES = 8, 16, 32, 32
 #: Bound of every logit, so that exponentials neither overflow nor vanish.
 LIMIT = 30
+#: Tokens whose gradients are taken together, at least and at most.
+LEAST_BATCH, BATCH = 1 << 12, 1 << 15
 
 
 class AttentionModel:
-    """Every id has vectors and a probability of its own: that of its group, times its own within the group."""
-
-    def __init__(self, vocabulary: int, seed: int = 0):
-        self.vocabulary = vocabulary
-        self.groups = groups = math.isqrt(max(vocabulary, 1) - 1) + 1
-        n, rng = vocabulary + 1, np.random.default_rng(seed)
-        shape = {
-            "inputs": (n, SIZE), "queries": (n, SIZE), "keys": (n, SIZE), "values": (n, SIZE), "distance": (2 * BLOCK,),
-            "w1": (SIZE, HIDDEN), "b1": (HIDDEN,), "w2": (HIDDEN, SIZE),
-            "group": (SIZE, groups), "group_bias": (groups,), "member": (groups, SIZE, groups), "member_bias": (groups, groups),
+    """``counts`` are the ids' frequencies, which an untrained model already gives back as probabilities."""
+
+    def __init__(self, counts: np.ndarray, seed: int = 0):
+        self.vocabulary = len(counts)
+        if self.vocabulary > CHOICES**3:
+            raise ValueError(f"more than {CHOICES ** 3} ids")
+        rng, c = np.random.default_rng(seed), CHOICES
+        random = lambda *shape: rng.normal(0, 0.15, shape).astype(np.float32)
+        zeros = lambda *shape: np.zeros(shape, np.float32)
+        shares = np.zeros(c**3)
+        shares[: self.vocabulary] = (counts + 0.5) / (counts + 0.5).sum()
+        third = shares.reshape(c, c, c)
+        log_share = lambda x: np.log(np.maximum(x / np.maximum(x.sum(axis=-1, keepdims=True), 1e-300), np.exp(-LIMIT + 1.0))).astype(np.float32)
+        # The last row of each step's weights is a bias.
+        biased = lambda bias: np.concatenate([zeros(*bias.shape[:-1], SIZE, c), bias[..., None, :]], axis=-2)
+        # Each id has four vectors side by side: as input, query, key and value.
+        self.p = {
+            "tokens": random(self.vocabulary + 1, 4 * SIZE), "distance": zeros(2 * BLOCK),
+            "w1": random(SIZE, HIDDEN), "b1": zeros(HIDDEN), "w2": random(HIDDEN, SIZE), "first": biased(log_share(third.sum((1, 2)))[None]),
+            "second": biased(log_share(third.sum(2))), "third": biased(log_share(third).reshape(c * c, c)),
         }
-        self.p = {k: rng.normal(0, 0 if "b" in k[:1] or "bias" in k or k == "distance" else 0.15, s).astype(np.float32) for k, s in shape.items()}
-        # Places after the last id are as good as impossible.
-        group, member = np.divmod(np.arange(vocabulary, groups * groups), groups)
-        self.p["member"][group, :, member], self.p["member_bias"][group, member] = 0, -LIMIT
 
     def parameters(self) -> np.ndarray:
         """A copy of all parameters in one array."""
@@ -41,122 +50,127 @@ class AttentionModel:
     def move(self, change: np.ndarray) -> None:
         """Adds a change to all parameters, in the order of ``parameters``."""
         cuts = np.cumsum([v.size for v in self.p.values()])[:-1]
-        self.p = {k: v + part.reshape(v.shape) for (k, v), part in zip(self.p.items(), np.split(change, cuts))}
+        self.p = {k: v + part.reshape(v.shape).astype(np.float32) for (k, v), part in zip(self.p.items(), np.split(change, cuts))}
 
-    def _batch(self, ids: np.ndarray, ends: np.ndarray):
-        """The ids' places among whole blocks of each text; inputs (the token before, or a start mark) and text numbers by place."""
+    def _batches(self, ids: np.ndarray, ends: np.ndarray, size: int):
+        """Windows of about ``size`` places, a lead block and whole blocks of texts: inputs, block texts, the ids' places and the ids."""
         starts = np.r_[0, ends[:-1]].astype(np.int64)
         sizes = ends - starts
         blocks = -(-sizes // BLOCK)
         at = np.arange(len(ids)) + np.repeat((blocks.cumsum() - blocks) * BLOCK - starts, sizes)
-        x, text = np.zeros(int(blocks.sum()) * BLOCK, np.int64), np.repeat(np.arange(len(ends)), blocks * BLOCK)
+        x, text = np.zeros(int(blocks.sum()) * BLOCK, np.int32), np.repeat(np.arange(len(ends)), blocks)
         x[at[1:]] = ids[:-1]
+        # The place of a text's first id has a start mark as input.
         x[at[starts[sizes > 0]]] = self.vocabulary
-        return at, x, text
+        for a in range(0, len(x), size):
+            first, last = np.searchsorted(at, (a, a + size))
+            lead = min(a, BLOCK)
+            yield x[a - lead : a + size], text[(a - lead) // BLOCK : (a + size) // BLOCK], at[first:last] - a + lead, slice(first, last)
 
     def _forward(self, x: np.ndarray, text: np.ndarray):
         p = self.p
-        q, k, v = (p[name][x].reshape(-1, BLOCK, SIZE) for name in ("queries", "keys", "values"))
-        text = text[::BLOCK]
-        wide = lambda a: np.concatenate([np.concatenate([np.zeros_like(a[:1]), a[:-1]]), a], axis=1)
-        k2, v2 = wide(k), wide(v)
+        rows = p["tokens"][x]
+        q, k, v = (rows[:, i * SIZE : (i + 1) * SIZE].reshape(-1, BLOCK, SIZE) for i in (1, 2, 3))
+        k2, v2 = (np.concatenate([np.concatenate([a[:1] * 0, a[:-1]]), a], axis=1) for a in (k, v))
+        weights = (q * np.float32(SIZE**-0.5)) @ np.ascontiguousarray(k2.transpose(0, 2, 1))
+        np.clip(weights, -LIMIT, LIMIT, out=weights)
         back = np.arange(BLOCK)[:, None] + BLOCK - np.arange(2 * BLOCK)
-        weights = np.clip((q * np.float32(SIZE**-0.5)) @ k2.transpose(0, 2, 1), -LIMIT, LIMIT)
         weights += np.where(back >= 0, p["distance"][np.maximum(back, 0) % (2 * BLOCK)], np.float32(-1e9))
         np.exp(weights, out=weights)
         # A text's first block has nothing before it.
         weights[np.r_[True, text[1:] != text[:-1]], :, :BLOCK] = 0
-        weights /= weights @ np.ones((2 * BLOCK, 1), weights.dtype)
-        h = p["inputs"][x] + (weights @ v2).reshape(-1, SIZE)
+        weights /= weights @ np.ones((2 * BLOCK, 1), np.float32)
+        h = rows[:, :SIZE] + (weights @ v2).reshape(-1, SIZE)
         g = np.maximum(h @ p["w1"] + p["b1"], 0)
         return q, k2, v2, back, weights, h, g, h + g @ p["w2"]
 
-    def log_probabilities(self, ids: np.ndarray, ends: np.ndarray, step: int = 1 << 15) -> np.ndarray:
-        """Natural log-probability of each id given those before it in its text; ``ends`` are the texts' ends."""
-        out = np.empty(len(ids), np.float32)
-        at, x, text = self._batch(ids, ends)
-        for a in range(0, len(x), step):
-            first, last = np.searchsorted(at, (a, a + step))
-            lead = min(a, BLOCK)
-            z = self._forward(x[a - lead : a + step], text[a - lead : a + step])[-1]
-            out[first:last] = self._picked(z[at[first:last] - a + lead], ids[first:last])
+    def _steps(self, group: np.ndarray) -> list[tuple[str, list[tuple[int, int, int]]]]:
+        """For each step its weights' name, and which of them hold for which of the rows, sorted by the ids' first two digits."""
+        out = []
+        for name, of in (("first", group * 0), ("second", group // CHOICES), ("third", group)):
+            first = np.flatnonzero(np.r_[True, of[1:] != of[:-1]][: len(of)])
+            out.append((name, list(zip(of[first].tolist(), first.tolist(), [*first[1:].tolist(), len(of)]))))
         return out
 
-    def _picked(self, z: np.ndarray, target: np.ndarray) -> np.ndarray:
-        p, (group, member) = self.p, np.divmod(target, self.groups)
-        out = _log_share(z @ p["group"] + p["group_bias"], group)
-        order = np.argsort(group.astype(np.uint16), kind="stable")
-        z, member, inner = z[order], member[order], np.empty_like(out)
-        cuts = np.searchsorted(group[order], np.arange(self.groups + 1))
-        for c, (a, b) in enumerate(zip(cuts, cuts[1:])):
-            if a < b:
-                inner[a:b] = _log_share(z[a:b] @ p["member"][c] + p["member_bias"][c], member[a:b])
-        out[order] += inner
+    def _logits(self, z: np.ndarray, steps: list) -> np.ndarray:
+        """The logits of all three steps, (step, row, choice); the last column of ``z`` is 1."""
+        out = np.empty((3, len(z), CHOICES), np.float32)
+        for logits, (name, runs) in zip(out, steps):
+            for r, a, b in runs:
+                np.matmul(z[a:b], self.p[name][r], out=logits[a:b])
+        return np.clip(out, -LIMIT, LIMIT, out=out)
+
+    @staticmethod
+    def _chosen(ids: np.ndarray) -> tuple:
+        """Where each id's choices stand among the logits."""
+        c = CHOICES
+        return np.arange(3)[:, None], np.arange(len(ids)), np.stack([ids // (c * c), ids // c % c, ids % c])
+
+    def log_probabilities(self, ids: np.ndarray, ends: np.ndarray, step: int = BATCH) -> np.ndarray:
+        """Natural log-probability of each id given those before it in its text; ``ends`` are the texts' ends."""
+        out = np.empty(len(ids), np.float32)
+        for x, text, at, where in self._batches(ids, ends, step):
+            order = np.argsort((ids[where] // CHOICES).astype(np.uint16), kind="stable")
+            target = ids[where][order]
+            z = self._forward(x, text)[-1][at[order]]
+            logits = self._logits(np.c_[z, np.ones(len(z), np.float32)], self._steps(target // CHOICES))
+            picked = logits[self._chosen(target)].sum(axis=0)
+            part = np.empty_like(picked)
+            part[order] = picked - np.log(np.exp(logits, out=logits) @ np.ones(CHOICES, np.float32)).sum(axis=0)
+            out[where] = part
         return out
 
-    def _gradients(self, x: np.ndarray, text: np.ndarray, at: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
-        p, n = self.p, len(target)
+    def _gradients(self, x: np.ndarray, text: np.ndarray, at: np.ndarray, target: np.ndarray) -> dict[str, tuple]:
+        """For each parameter the rows met (or all) and their gradients, summed over the targets."""
+        p, c, out = self.p, CHOICES, {}
         q, k2, v2, back, weights, h, g, z = self._forward(x, text)
-        out = {k: np.zeros_like(v) for k, v in p.items()}
-        (group, member), dz, scored = np.divmod(target, self.groups), np.zeros_like(z), z[at]
-        error = _shares(scored @ p["group"] + p["group_bias"])
-        error[np.arange(n), group] -= 1
-        out["group"], out["group_bias"], dz[at] = scored.T @ error, error.sum(0), error @ p["group"].T
-        order = np.argsort(group.astype(np.uint16), kind="stable")
-        scored, member, inner = scored[order], member[order], np.empty_like(scored)
-        cuts = np.searchsorted(group[order], np.arange(self.groups + 1))
-        for c, (a, b) in enumerate(zip(cuts, cuts[1:])):
-            if a < b:
-                error = _shares(scored[a:b] @ p["member"][c] + p["member_bias"][c])
-                error[np.arange(b - a), member[a:b]] -= 1
-                out["member"][c], out["member_bias"][c] = scored[a:b].T @ error, error.sum(0)
-                inner[a:b] = error @ p["member"][c].T
-        dz[at[order]] += inner
+        order = np.argsort((target // c).astype(np.uint16), kind="stable")
+        target, at, everything = target[order], at[order], slice(None)
+        scored, steps = np.c_[z[at], np.ones(len(at), np.float32)], self._steps(target // c)
+        error = self._logits(scored, steps)
+        np.exp(error, out=error)
+        error /= error @ np.ones((c, 1), np.float32)
+        error[self._chosen(target)] -= 1
+        inner, part = np.zeros_like(scored), np.empty_like(scored)
+        for e, (name, runs) in zip(error, steps):
+            change = np.empty((len(runs), SIZE + 1, c), np.float32)
+            for i, (r, a, b) in enumerate(runs):
+                np.matmul(scored[a:b].T, e[a:b], out=change[i])
+                np.matmul(e[a:b], p[name][r].T, out=part[a:b])
+            inner += part
+            out[name] = np.array([r for r, _, _ in runs], np.int64), change
+        dz = np.zeros_like(z)
+        dz[at] = inner[:, :SIZE]
         dg = (dz @ p["w2"].T) * (g > 0)
-        out["w2"], out["w1"], out["b1"] = g.T @ dz, h.T @ dg, dg.sum(0)
+        out["w2"], out["w1"], out["b1"] = (everything, g.T @ dz), (everything, h.T @ dg), (everything, dg.sum(0))
         dh = dz + dg @ p["w1"].T
-        order = np.argsort(x, kind="stable")
-        met, first = np.unique(x[order], return_index=True)
-        out["inputs"][met] = np.add.reduceat(dh[order], first)
         mixed = dh.reshape(-1, BLOCK, SIZE)
-        dw = mixed @ v2.transpose(0, 2, 1)
-        dw = weights * (dw - (dw * weights).sum(axis=2, keepdims=True))
-        np.add.at(out["distance"], np.maximum(back, 0) % (2 * BLOCK), dw.sum(0) * (back >= 0))
+        dw = mixed @ np.ascontiguousarray(v2.transpose(0, 2, 1))
+        dw = weights * (dw - (dw * weights) @ np.ones((2 * BLOCK, 1), np.float32))
+        distance = np.zeros(2 * BLOCK, np.float32)
+        np.add.at(distance, np.maximum(back, 0) % (2 * BLOCK), dw.sum(0) * (back >= 0))
+        out["distance"] = everything, distance
         dw *= np.float32(SIZE**-0.5)
-        out["queries"][met] = np.add.reduceat((dw @ k2).reshape(-1, SIZE)[order], first)
-        for name, wide in (("keys", dw.transpose(0, 2, 1) @ q), ("values", weights.transpose(0, 2, 1) @ mixed)):
-            own = wide[:, BLOCK:].copy()
-            own[:-1] += wide[1:, :BLOCK]
-            out[name][met] = np.add.reduceat(own.reshape(-1, SIZE)[order], first)
-        return {k: v / max(n, 1) for k, v in out.items()}
-
-    def fit(self, ids: np.ndarray, ends: np.ndarray, least_steps: int = 400, rate: float = 0.01) -> AttentionModel:
-        """Adam steps over the texts' tokens in a fixed order of batches: one pass, or more up to ``least_steps``."""
-        at, x, text = self._batch(ids, ends)
-        # Large inputs take larger batches, since each step goes through all parameters.
-        batch = min(max(len(x) // max(least_steps, 1), 1 << 12), 1 << 15) // BLOCK * BLOCK
-        mean, square = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
-        starts = np.arange(0, len(x), batch)
-        passes = max(-(-least_steps // max(len(starts), 1)), 1)
-        total, done = passes * len(starts), 0
-        for turn in range(passes):
-            for a in np.random.default_rng(turn).permutation(starts):
-                done += 1
-                now = rate * min(1, done / 50) * (1 - done / (total + 1))
-                i, j = np.searchsorted(at, (a, a + batch))
-                for k, g in self._gradients(x[a : a + batch], text[a : a + batch], at[i:j] - a, ids[i:j]).items():
-                    mean[k] += 0.1 * (g - mean[k])
-                    square[k] += 0.01 * (g * g - square[k])
-                    self.p[k] -= now * (mean[k] / (1 - 0.9**done)) / (np.sqrt(square[k] / (1 - 0.99**done)) + 1e-8)
-        return self
-
-
-def _log_share(x: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """The logarithm of one column's share in each row's sum of exponentials."""
-    np.clip(x, -LIMIT, LIMIT, out=x)
-    return x[np.arange(len(x)), at] - np.log(np.exp(x) @ np.ones(x.shape[1], x.dtype))
-
+        rows = np.empty((len(x), 4 * SIZE), np.float32)
+        rows[:, :SIZE], rows[:, SIZE : 2 * SIZE] = dh, (dw @ k2).reshape(-1, SIZE)
+        for i, wide in ((2, dw.transpose(0, 2, 1) @ q), (3, weights.transpose(0, 2, 1) @ mixed)):
+            wide[:-1, BLOCK:] += wide[1:, :BLOCK]
+            rows[:, i * SIZE : (i + 1) * SIZE] = wide[:, BLOCK:].reshape(-1, SIZE)
+        met, of = np.unique(x, return_inverse=True)
+        change = np.zeros(len(met) * 4 * SIZE, np.float32)
+        np.add.at(change, (of.astype(np.int64)[:, None] * (4 * SIZE) + np.arange(4 * SIZE)).ravel(), rows.ravel())
+        out["tokens"] = met, change.reshape(-1, 4 * SIZE)
+        return out
 
-def _shares(x: np.ndarray) -> np.ndarray:
-    x = np.exp(np.clip(x, -LIMIT, LIMIT))
-    return x / (x @ np.ones((x.shape[1], 1), x.dtype))
+    def fit(self, ids: np.ndarray, ends: np.ndarray, least_tokens: int = 0, rate: float = 0.1) -> AttentionModel:
+        """Adagrad steps over the texts' tokens in a fixed order of batches: one pass, or as many as give ``least_tokens``."""
+        squares = {k: np.full_like(v, 1e-2) for k, v in self.p.items()}
+        size = min(max(len(ids) // 64, LEAST_BATCH), BATCH) // BLOCK * BLOCK
+        batches = [b for b in self._batches(ids, ends, size) if len(b[2])]
+        for turn in range(max(-(-least_tokens // max(len(ids), 1)), 1)):
+            for i in np.random.default_rng(turn).permutation(len(batches)).tolist():
+                x, text, at, where = batches[i]
+                for name, (rows, g) in self._gradients(x, text, at, ids[where]).items():
+                    squares[name][rows] += g * g
+                    self.p[name][rows] -= np.float32(rate) * g / np.sqrt(squares[name][rows])
+        return self

@@ -1,15 +1,18 @@
-"""Log-probabilities of texts: corpus word frequencies mixed with a self-attention model over subwords.
-
-Word frequencies come from every training text. Texts are dealt into chunks,
-and each chunk asks once for the counts of its distinct words, so a word that
-fills a third of the corpus costs one question per chunk. The attention model
-learns from every training text too, in as many tasks as there are cores, whose
-changes are averaged. It gives each word the product of its subwords'
-probabilities, which also covers words that no training text has.
+"""Log-probabilities of texts under a self-attention model that learns from all training texts.
+
+Texts are dealt into chunks by id and content, so that neither files nor cores
+change a result. A chunk is stored once as numbers: its distinct words with
+their subword ids, and each text as places among these words. Learning starts
+from the subwords' frequencies in all training texts. In each of two rounds
+every chunk goes on from the same model through its own texts, and each
+parameter moves by the mean change of the chunks that met it.
+
+For comparison, each text also gets the score that the frequencies of whole
+words give. A chunk asks once for the counts of its distinct words, so a word
+that fills a third of the corpus costs one question per chunk.
 """
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import chain, repeat
 
 import numpy as np
@@ -18,186 +21,212 @@ import sentencepiece
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from admill.llm.attention import AttentionModel
-from admill.llm.rows import ROW_KEY, keyed
-from admill.session import cut_lineage
+from admill.session import cut_lineage, scratch_dir
 
 #: Bytes of text per chunk, and distinct words that one counting task gets from the chunks, on average.
 CHUNK_BYTES, TASK_WORDS = 8 << 20, 1 << 20
-#: Pieces in which the model's changes are averaged, and one in how many texts goes to the first round of learning.
-PIECES, FIRST_ROUND = 64, 8
+#: Pieces in which changes are averaged, changes that one task adds up, and one in how many chunks learns in the first round.
+PIECES, TOGETHER, FIRST_ROUND = 64, 64, 8
+#: Subwords that each chunk learns from at least, going through a small one again, and the fixed point in which changes are added, so that their order doesn't matter.
+LEAST_SUBWORDS, UNIT = 1 << 21, 2.0**24
 #: The token after a text's last word; no word holds a line break.
 END = b"\n"
 
+CHUNK_DDL = (
+    "chunk long, part int, words binary, counts binary, doc_ids array<{kind}>, learn binary, ends binary, tokens binary, "
+    "places binary, ids binary, sizes binary, frequency array<long>"
+)
+
+
+class Chunk:
+    """A chunk's texts as numbers: subword ids of its distinct words, and each text's words as places among them."""
+
+    def __init__(self, row: dict):
+        read = lambda name, kind: np.frombuffer(row[name], kind)
+        self.learn, self.ends, self.ids = read("learn", bool), read("ends", np.int64), read("ids", np.int32).astype(np.int64)
+        self.sizes, self.places = read("sizes", np.int32).astype(np.int64), read("places", np.int32)
+        # All first bytes, then all second ones and so on, which compresses well.
+        self.tokens = np.ascontiguousarray(read("tokens", np.uint8).reshape(4, -1).T).view(np.int32).ravel()
+
+    def subwords(self, of_texts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The subword ids of all chosen texts, and where each text ends."""
+        tokens, texts = self.tokens, np.diff(np.r_[0, self.ends])
+        if of_texts is not None:
+            tokens, texts = tokens[np.repeat(of_texts, texts)], texts[of_texts]
+        of = self.sizes[tokens]
+        ends = of.cumsum()
+        first = (self.sizes.cumsum() - self.sizes)[tokens]
+        ids = self.ids[np.repeat(first - ends + of, of) + np.arange(int(of.sum()))]
+        return ids, np.r_[0, ends][texts.cumsum()]
+
+
+def _packed(table: pa.Table, library: sentencepiece.SentencePieceProcessor, bits: int) -> list[dict]:
+    """The chunk as numbers, and its questions for the counts of its words by the first bits of their hashes."""
+    table = table.sort_by("_order")
+    learn = table.column("_learn").to_numpy()
+    texts = [[*(t or b"").lower().split(), END] for t in table.column("_text").to_pylist()]
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+    numbers: dict[bytes, int] = {}
+    tokens = np.fromiter((numbers.setdefault(w, len(numbers)) for w in chain.from_iterable(texts)), np.int32, int(lengths.sum()))
+    words = list(numbers)
+    found = library.encode([w.decode("utf-8", "replace") for w in words], num_threads=1)
+    found = [[library.eos_id()] if w == END else ids for w, ids in zip(words, found)]
+    sizes = np.fromiter(map(len, found), np.int32, len(found))
+    ids = np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum()))
+    known = np.bincount(tokens[np.repeat(learn, lengths)], minlength=len(words))
+    frequency = np.bincount(ids, weights=np.repeat(known, sizes), minlength=library.get_piece_size()).astype(np.int64)
+
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    order = np.argsort(hashes, kind="stable")
+    places = np.empty(len(words), np.int32)
+    places[order] = np.arange(len(words))
+    hashes, known = hashes[order], known[order]
+    cuts = np.searchsorted(hashes >> np.uint64(64 - bits), np.arange((1 << bits) + 1)) if bits else [0, len(hashes)]
+    asked = [dict(part=i, words=hashes[a:b].tobytes(), counts=known[a:b].tobytes()) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+    return asked + [dict(
+        doc_ids=table.column("doc_id").to_pylist(), learn=learn.tobytes(), ends=lengths.cumsum().tobytes(),
+        tokens=tokens.view(np.uint8).reshape(-1, 4).T.tobytes(), places=places.tobytes(), ids=ids.tobytes(), sizes=sizes.tobytes(),
+        frequency=frequency.tolist(),
+    )]
+
+
+def store_chunks(docs: DataFrame, model: bytes, learn: Column, id_col: str, text_col: str) -> tuple[DataFrame, int]:
+    """Writes the texts as numbers to the shared checkpoint folder; returns the table and the number of chunks."""
+    text = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    chunks = -(-size // CHUNK_BYTES) or 1
+    # About one byte in thirty begins a word that its chunk has not had before.
+    bits = int(size / 30 / TASK_WORDS).bit_length()
+    rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("_text"), F.coalesce(learn, F.lit(False)).alias("_learn"))
+    rows = rows.withColumn("_order", F.xxhash64("doc_id", "_text"))
+    ddl = CHUNK_DDL.format(kind=rows.schema["doc_id"].dataType.simpleString())
 
-class Words:
-    """The tokens of a chunk's texts: distinct words in the order of their hashes, and each token's place there."""
+    def pack(key, table):
+        library = sentencepiece.SentencePieceProcessor(model_proto=model)
+        found = _packed(table, library, bits)
+        kinds = {
+            "chunk": pa.int64(), "part": pa.int32(), "doc_ids": pa.list_(table.schema.field("doc_id").type), "frequency": pa.list_(pa.int64())
+        }
+        names = [field.split()[0] for field in ddl.split(", ")]
+        columns = [[row.get(n, key[0].as_py() if n == "chunk" else None) for row in found] for n in names]
+        return pa.table([pa.array(c, kinds.get(n, pa.binary())) for n, c in zip(names, columns)], names)
+
+    folder = scratch_dir(docs.sparkSession, "texts-as-numbers")
+    dealt = rows.groupBy(F.pmod("_order", F.lit(chunks)).alias("chunk"))
+    dealt.applyInArrow(pack, ddl).write.option("compression", "zstd").parquet(folder)
+    return docs.sparkSession.read.schema(ddl).parquet(folder), chunks
+
+
+def fit_attention(stored: DataFrame, chunks: int, vocabulary: int) -> AttentionModel:
+    """Learns from all training texts of the stored chunks; only sums whose size the vocabulary sets reach the driver."""
+    texts = stored.where("part is null")
+    frequency = np.zeros(vocabulary, np.int64)
+    for i, n in texts.select(F.posexplode("frequency")).groupBy("pos").agg(F.sum("col")).where("pos is not null").collect():
+        frequency[i] = n
+    attention = AttentionModel(frequency)
+
+    def learn(batches):
+        before, total, met, last = attention.parameters(), 0, 0, None
+        for batch in batches:
+            for row in batch.to_pylist():
+                chunk, model = Chunk(row), AttentionModel(frequency)
+                model.move(before - model.parameters())
+                ids, ends = chunk.subwords(chunk.learn)
+                change = np.rint((model.fit(ids, ends, LEAST_SUBWORDS).parameters() - before) * UNIT).astype(np.int64) if len(ids) else 0 * before.astype(np.int64)
+                total, met, last = total + change, met + (change != 0), row["chunk"]
+        if last is not None:
+            pieces = [(i, t.tobytes(), m.astype(np.int64).tobytes()) for i, (t, m) in enumerate(zip(np.array_split(total, PIECES), np.array_split(met, PIECES)))]
+            yield _sums(*zip(*pieces), last)
+
+    def add(table):
+        totals, mets = (sum(np.frombuffer(b, np.int64) for b in table.column(c).to_pylist()) for c in ("total", "met"))
+        piece, group = table.column("piece")[0].as_py(), min(table.column("chunk").to_pylist())
+        return pa.Table.from_batches([_sums([piece], [totals.tobytes()], [mets.tobytes()], group)])
+
+    first = F.col("chunk") % FIRST_ROUND == 0
+    for round_ in (first, ~first):
+        # Each task's sums bear the number of one of its chunks, so a group never has more than ``TOGETHER`` of them.
+        sums, width = texts.where(round_).select("chunk", *"learn ends tokens places ids sizes".split()).mapInArrow(learn, _SUMS), 1
+        while width < chunks:
+            width *= TOGETHER
+            sums = sums.groupBy("piece", F.expr(f"chunk div {width}")).applyInArrow(lambda key, table: add(table), _SUMS)
+        found = sorted(sums.collect(), key=lambda r: r.piece)
+        if found:
+            total, met = (np.frombuffer(b"".join(bytes(r[c]) for r in found), np.int64) for c in ("total", "met"))
+            attention.move(total / UNIT / np.maximum(met, 1))
+    return attention
 
-    def __init__(self, table: pa.Table):
-        keys = table.column(ROW_KEY).to_numpy()
-        self.table = table.take(pa.array(np.argsort(keys, kind="stable")))
-        texts = [[*(t or b"").lower().split(), END] for t in self.table.column("_text").to_pylist()]
-        self.ends = np.cumsum([len(t) for t in texts])
-        seen = dict.fromkeys(chain.from_iterable(texts))
-        words = list(seen)
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-        order = np.argsort(hashes, kind="stable")
-        self.hashes, self.words = hashes[order], [words[i] for i in order.tolist()]
-        seen = dict(zip(self.words, range(len(words))))
-        self.tokens = np.fromiter(map(seen.__getitem__, chain.from_iterable(texts)), np.int64, int(self.ends[-1]))
 
-    def training_counts(self) -> np.ndarray:
-        learn = np.repeat(self.table.column("_learn").to_numpy(), np.diff(np.r_[0, self.ends]))
-        return np.bincount(self.tokens[learn], minlength=len(self.words))
+_SUMS = "piece int, total binary, met binary, chunk long"
 
-    def per_text(self, values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, np.r_[0, self.ends[:-1]])
 
+def _sums(pieces, totals, mets, chunk: int) -> pa.RecordBatch:
+    columns = [pa.array(pieces, pa.int32()), pa.array(totals, pa.binary()), pa.array(mets, pa.binary()), pa.array([chunk] * len(totals), pa.int64())]
+    return pa.record_batch(columns, ["piece", "total", "met", "chunk"])
 
-def subwords(library: sentencepiece.SentencePieceProcessor, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """All words' subword ids in one array, and each word's number of ids; the end token is the library's end id."""
-    found = library.encode([w.decode("utf-8", "replace") for w in words], num_threads=1)
-    found = [[library.eos_id()] if w == END else ids for w, ids in zip(words, found)]
-    sizes = np.fromiter(map(len, found), np.int64, len(found))
-    return np.fromiter(chain.from_iterable(found), np.int64, int(sizes.sum())), sizes
-
-
-def spread(ids: np.ndarray, sizes: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The subword ids of a sequence of tokens, and where each token's begin."""
-    of = sizes[tokens]
-    starts = of.cumsum() - of
-    first = (sizes.cumsum() - sizes)[tokens]
-    return ids[np.repeat(first - starts, of) + np.arange(int(of.sum()))], starts
-
-
-def gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
-    """The rows of the batches in tables of about ``size`` bytes."""
-    held, held_bytes = [], 0
-    for batch in batches:
-        for at in range(0, batch.num_rows, 256):
-            held.append(batch.slice(at, 256))
-            held_bytes += held[-1].nbytes
-            if held_bytes >= size:
-                yield pa.Table.from_batches(held)
-                held, held_bytes = [], 0
-    if any(b.num_rows for b in held):
-        yield pa.Table.from_batches(held)
-
-
-def fit_attention(docs: DataFrame, model: bytes, learn: Column, id_col: str, text_col: str) -> AttentionModel:
-    """Fits on all texts to learn from, each in one of two rounds.
-
-    In a round every task starts from the same model and goes through its own
-    texts. Each parameter then moves by the mean change of the tasks that
-    changed it, so an id that few tasks meet learns as fast as others. Only
-    these means reach the driver; their size depends on the vocabulary alone.
-    """
-    attention = AttentionModel(sentencepiece.SentencePieceProcessor(model_proto=model).get_piece_size())
-    rows = docs.where(learn).select(F.xxhash64(id_col).alias(ROW_KEY), F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("_text"))
-    early = F.pmod(F.col(ROW_KEY), F.lit(FIRST_ROUND)) == 0
 
-    def train(batches):
-        library = sentencepiece.SentencePieceProcessor(model_proto=model)
-        before, steps = attention.parameters(), 200
-        for table in gathered(batches, CHUNK_BYTES):
-            words = Words(table)
-            ids, starts = spread(*subwords(library, words.words), words.tokens)
-            attention.fit(ids, np.r_[starts, len(ids)][words.ends], steps)
-            steps = 0
-        if not steps:
-            changes = np.array_split(attention.parameters() - before, PIECES)
-            yield pa.record_batch([pa.array(range(PIECES), pa.int32()), pa.array([c.tobytes() for c in changes], pa.binary())], ["piece", "change"])
-
-    def average(table):
-        total = changed = 0
-        for change in table.column("change"):
-            change = np.frombuffer(change.as_py(), np.float32)
-            total, changed = total + change.astype(np.float64), changed + (change != 0)
-        mean = (total / np.maximum(changed, 1)).astype(np.float32)
-        return pa.table([table.column("piece")[:1], pa.array([mean.tobytes()], pa.binary())], ["piece", "change"])
-
-    tasks = docs.sparkSession.sparkContext.defaultParallelism
-    for texts in (rows.where(early), rows.where(~early)):
-        changes = texts.coalesce(tasks).mapInArrow(train, "piece int, change binary")
-        means = changes.groupBy("piece").applyInArrow(average, "piece int, change binary").collect()
-        if means:
-            attention.move(np.frombuffer(b"".join(bytes(m.change) for m in sorted(means, key=lambda m: m.piece)), np.float32))
-    return attention
+def _counted(table: pa.Table) -> pa.Table:
+    """Answers the chunks' questions for words of one part: the words' counts in all chunks, with this part's totals."""
+    asked = table.column("words").to_pylist()
+    words = np.frombuffer(b"".join(asked), np.uint64)
+    counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.int64)
+    _, of = np.unique(words, return_inverse=True)
+    totals = np.zeros(int(of.max()) + 1, np.int64)
+    np.add.at(totals, of, counts)
+    ends = np.cumsum([len(w) // 8 for w in asked])
+    answers = [totals[of[b - len(w) // 8 : b]].tobytes() for b, w in zip(ends, asked)]
+    first = [True, *repeat(False, len(asked) - 1)]
+    return pa.table(
+        [table.column("chunk"), table.column("part"), pa.array(answers, pa.binary()),
+         pa.array([int(totals.sum()) * f for f in first], pa.int64()), pa.array([int((totals > 0).sum()) * f for f in first], pa.int64())],
+        ["chunk", "part", "counts", "tokens", "words"],
+    )
 
 
-def score_texts(
-    docs: DataFrame, model_path: str, learn: Column, frequency_share: float = 0.5,
-    id_col: str = "doc_id", text_col: str = "text",
-) -> DataFrame:
+def score_texts(docs: DataFrame, model_path: str, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: doc_id, n_tokens, n_known, train_tokens, base_score and score, both in log10.
 
     Tokens are the lower-cased (A-Z) words and one end. ``learn`` tells the
-    training texts. ``base_score`` takes each token's add-one frequency in them;
-    ``score`` mixes that frequency, with a weight of ``frequency_share``, with the
-    attention model's probability of the token given those before it. Null and
-    empty texts have the end alone; repeated rows stay repeated; an empty table
-    gives an empty result.
+    training texts. ``score`` is the attention model's probability of the text
+    up to its end, so the scores of all texts there could be stand for 1 at
+    most; ``base_score`` takes each token's add-one frequency. Null and empty
+    texts have the end alone; repeated rows stay repeated; an empty table gives
+    an empty result.
     """
     with open(model_path, "rb") as file:
         pieces = file.read()
-    attention = fit_attention(docs, pieces, learn, id_col, text_col)
-    text = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
-    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    chunks = -(-size // CHUNK_BYTES) or 1
-    # About one byte in thirty begins a word that its chunk has not had before.
-    bits = int(size / 30 / TASK_WORDS).bit_length()
-    rows = keyed(docs).select(ROW_KEY, F.col(id_col).alias("doc_id"), text.alias("_text"), F.coalesce(learn, F.lit(False)).alias("_learn"))
-    by_chunk = rows.withColumn("chunk", F.pmod(F.xxhash64(ROW_KEY), F.lit(chunks))).groupBy("chunk")
-
-    def ask(key, table):
-        words = Words(table)
-        cuts = np.searchsorted(words.hashes >> np.uint64(64 - bits), np.arange((1 << bits) + 1)) if bits else [0, len(words.hashes)]
-        counts = words.training_counts()
-        found = [(part, words.hashes[a:b].tobytes(), counts[a:b].tobytes()) for part, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
-        parts, hashes, counts = zip(*found)
-        return pa.table(
-            [pa.array(parts, pa.int32()), pa.array([key[0].as_py()] * len(parts), pa.int64()), pa.array(hashes, pa.binary()), pa.array(counts, pa.binary())],
-            ["part", "chunk", "words", "counts"],
-        )
-
-    def count(table):
-        asked = table.column("words").to_pylist()
-        words = np.frombuffer(b"".join(asked), np.uint64)
-        counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.int64)
-        _, of = np.unique(words, return_inverse=True)
-        totals = np.zeros(int(of.max()) + 1, np.int64)
-        np.add.at(totals, of, counts)
-        ends = np.cumsum([len(w) // 8 for w in asked])
-        answers = [totals[of[b - len(w) // 8 : b]].tobytes() for b, w in zip(ends, asked)]
-        first = [True, *repeat(False, len(asked) - 1)]
-        return pa.table(
-            [table.column("chunk"), table.column("part"), pa.array(answers, pa.binary()),
-             pa.array([int(totals.sum()) * f for f in first], pa.int64()), pa.array([int((totals > 0).sum()) * f for f in first], pa.int64())],
-            ["chunk", "part", "counts", "tokens", "words"],
-        )
-
-    asked = by_chunk.applyInArrow(ask, "part int, chunk long, words binary, counts binary")
-    answers = cut_lineage(asked.groupBy("part").applyInArrow(count, "chunk long, part int, counts binary, tokens long, words long"))
+    stored, chunks = store_chunks(docs, pieces, learn, id_col, text_col)
+    attention = fit_attention(stored, chunks, sentencepiece.SentencePieceProcessor(model_proto=pieces).get_piece_size())
+    answers = cut_lineage(
+        stored.where("part is not null").select("chunk", "part", "words", "counts").groupBy("part")
+        .applyInArrow(_counted, "chunk long, part int, counts binary, tokens long, words long")
+    )
     n, v = (x or 0 for x in answers.agg(F.sum("tokens"), F.sum("words")).first())
 
-    def score(table, answers):
-        words = Words(table)
+    def score(texts, answers):
+        if not texts.num_rows:
+            return pa.table([pa.array([], t) for t in kinds], names)
+        row = texts.to_pylist()[0]
+        chunk = Chunk(row)
         parts = sorted(zip(answers.column("part").to_pylist(), answers.column("counts").to_pylist()))
-        counts = np.frombuffer(b"".join(c for _, c in parts), np.int64)
-        base = np.log((counts + 1) / (n + v + 1))[words.tokens]
-        library = sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        ids, starts = spread(*subwords(library, words.words), words.tokens)
-        context = np.add.reduceat(attention.log_probabilities(ids, np.r_[starts, len(ids)][words.ends]), starts, dtype=np.float64)
-        mixed = np.logaddexp(base + np.log(frequency_share), context + np.log1p(-frequency_share))
-        size = words.table.num_rows
+        counts = np.frombuffer(b"".join(c for _, c in parts), np.int64)[chunk.places][chunk.tokens]
+        starts = np.r_[0, chunk.ends[:-1]]
+        per_text = lambda values: np.add.reduceat(values, starts, dtype=np.float64)
+        ids, ends = chunk.subwords()
+        logs = np.add.reduceat(attention.log_probabilities(ids, ends), np.r_[0, ends[:-1]], dtype=np.float64)
         columns = [
-            np.diff(np.r_[0, words.ends]), words.per_text((counts > 0)[words.tokens].astype(np.int64)), np.full(size, n),
-            words.per_text(base) / np.log(10), words.per_text(mixed) / np.log(10),
+            row["doc_ids"], chunk.ends - starts, per_text(counts > 0).astype(np.int64), np.full(len(starts), n),
+            per_text(np.log10((counts + 1) / (n + v + 1))), logs / np.log(10),
         ]
-        return pa.table([words.table.column("doc_id"), *map(pa.array, columns)], ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    return by_chunk.cogroup(answers.groupBy("chunk")).applyInArrow(
-        score, f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+        return pa.table([pa.array(c, t) for c, t in zip(columns, kinds)], names)
+
+    names = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    kind = stored.schema["doc_ids"].dataType.elementType
+    kinds = [to_arrow_type(kind), *[pa.int64()] * 3, *[pa.float64()] * 2]
+    texts = stored.where("part is null").drop("part", "words", "counts", "frequency")
+    return texts.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+        score, f"doc_id {kind.simpleString()}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
