@@ -10,7 +10,7 @@ from admill.functions.paths import basename, extension, stem
 from admill.operators import actions as ops
 from admill.plans.action_ingest import land_raw
 from admill.session import cut_lineage, prepare, scratch_dir
-from admill.sinks import versioned
+from admill.sinks import dated
 from admill.sinks.mart import publish_manifest as write_manifest
 from admill.sinks.tables import truncate_load as load_staging
 from admill.sources import archives, drops as drop_src
@@ -32,9 +32,15 @@ def _pending(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame
     return drop_src.pending_files(drop_src.drop_manifest(drops), log), drops
 
 
-def _members(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+def _members(spark: SparkSession, tables_dir: str) -> DataFrame:
     pending, drops = _pending(spark, tables_dir)
-    return archives.zip_expand(drop_src.with_content(pending, drops)), pending
+    return archives.zip_expand(drop_src.with_content(pending, drops))
+
+
+def _pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The members of the pending archives in pieces, each with its own delivery's time."""
+    pending, drops = _pending(spark, tables_dir)
+    return archives.member_pieces(drop_src.with_content(pending, drops))
 
 
 def drop_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,43 +66,36 @@ def land_raw_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def zip_expand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pending archives expanded into one row per member; an unreadable file becomes an error row."""
-    members, _ = _members(spark, tables_dir)
-    return members
+    return _members(spark, tables_dir)
 
 
 def store_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest copy of each member name: the one from the greatest archive name."""
-    members, _ = _members(spark, tables_dir)
-    return archives.latest_members(members)
+    return archives.latest_members(_members(spark, tables_dir))
 
 
 def parse_action_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid action lines of all members as typed rows, with their archive and member."""
-    members, _ = _members(spark, tables_dir)
-    return ops.parse_actions(members).drop("line_no")
+    return ops.parse_actions(archives.whole_members(_pieces(spark, tables_dir))).drop("line_no")
 
 
 def action_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Malformed action lines with archive, member, line number and text."""
-    members, _ = _members(spark, tables_dir)
-    return ops.action_rejects(members)
+    return ops.action_rejects(archives.whole_members(_pieces(spark, tables_dir)))
 
 
 def staged_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New action rows of the pending archives in the action table layout."""
-    members, pending = _members(spark, tables_dir)
-    return ops.staged_actions(ops.parse_actions(members), pending)
+    return ops.parse_actions(archives.undamaged(_pieces(spark, tables_dir)), keep=["received_at"]).select(*ops.ACTION_COLUMNS)
 
 
 def stage_to_main(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The main action table after upserting the parsed rows by action id, staged rows winning."""
+    """The main action table after upserting the parsed rows by action id, staged rows winning; only dates that change are written."""
     staged = cut_lineage(staged_rows(spark, tables_dir))
     ops.assert_unique_keys(staged)
-    main = read_table(spark, tables_dir, ACTION_HISTORY).select(*ops.ACTION_COLUMNS)
     root = scratch_dir(spark, "main")
-    versioned.write_version(spark, main, root)
-    versioned.write_version(spark, ops.upsert(versioned.read_current(spark, root, ops.ACTION_DDL), staged), root)
-    return versioned.read_current(spark, root, ops.ACTION_DDL)
+    dated.replace(spark, read_table(spark, tables_dir, ACTION_HISTORY).select(*ops.ACTION_COLUMNS), root)
+    return dated.upsert(spark, staged, root, ops.ACTION_DDL)
 
 
 def truncate_load(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,15 +1,17 @@
 """The action ingest as a stream of the vendor's archives.
 
-The stream's checkpoint records which files were processed, so each arriving
-archive is handled once and a restart reads only new files. Every
-micro-batch skips files the archive log already holds, expands and parses
-the archives and quarantines malformed lines. An archive with a damaged
-member stages nothing. The new rows are kept with their place of origin, and
-the latest one per action id among all streamed so far (by the file's
-modified time, its name, the member's place and the line) goes into the
-versioned main table; an older file that arrives late thus changes nothing
-that a newer one set. Last, the readable archives join the archive log. Each
-step is idempotent, so a replayed batch changes nothing.
+Two streams run one after the other, each with a checkpoint of its own. The
+first takes every arriving archive once: it skips files the archive log already
+holds, unpacks and parses the archives, stores members, malformed lines and
+valid rows in one partition per delivered file, and logs the archives read.
+An archive with a damaged member stages nothing and is not logged.
+
+The second takes the rows staged since its last run. Its state holds the latest
+row of each action id so far (by the file's modified time, its name, the
+member's place and the line), so a batch reads no earlier rows, and an older
+file that arrives late changes nothing that a newer one set. The rows that
+the state puts out are upserted into the main table. Each step is idempotent,
+so a repeated batch changes nothing.
 """
 from __future__ import annotations
 
@@ -19,53 +21,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from admill.functions.paths import basename, name_matches
-from admill.operators.actions import ACTION_COLUMNS, ACTION_DDL, action_rejects, latest_per_key, parse_actions, upsert
-from admill.plans.action_ingest import IngestLayout, read_archive_log
-from admill.sinks import versioned
-from admill.sources.archives import readable_archives, zip_expand
+from admill.operators.actions import ACTION_COLUMNS, ACTION_DDL, latest_per_key, parsed_lines
+from admill.plans.action_ingest import IngestLayout, read_archive_log, record_archived, store_members, store_rejects
+from admill.session import cut_lineage
+from admill.sinks import dated
+from admill.sinks.tables import make_folder, replace_partitions
+from admill.sources.archives import member_pieces, undamaged
 from admill.sources.drops import ACTION_ARCHIVE_PATTERN, ANY_AGE, FILE_KEY, pending_files
+from admill.streaming.drop_source import stream_drop_folder
 
 BINARY_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
-# A delivery is known by all three, since a vendor may send a file name again.
-DELIVERY_DDL = "name string, length bigint, modified bigint"
+# What orders the deliveries of one action.
 ORIGIN = ["received_at", "archive", "place", "line_no"]
-STREAMED_DDL = f"{ACTION_DDL}, archive string, place int, line_no int"
+STREAMED_DDL = f"{ACTION_DDL}, archive string, place int, line_no int, delivery string"
 
 
-def ingest_batch(spark: SparkSession, files: DataFrame, layout: IngestLayout, batch_id: int,
-                 archived_at: dt.datetime | None = None) -> None:
-    """One micro-batch of arrived files (name, length, modified, content)."""
-    delivery = F.to_json(F.struct("name", "length", F.unix_micros("modified").alias("modified")))
-    pending = pending_files(files, read_archive_log(spark, layout)).withColumn("delivery", delivery)
-    # The batch's files are part of its folder name: a replay replaces its own rows, a new checkpoint's batches never do.
-    known = pending.agg(F.count(F.lit(1)).alias("files"), F.hex(F.bit_xor(F.xxhash64("delivery"))).alias("key")).first()
-    if not known.files:
+def stage_batch(files: DataFrame, layout: IngestLayout, archived_at: dt.datetime | None = None) -> None:
+    """One micro-batch of arrived files (name, length, modified, content): all but the main table."""
+    spark = files.sparkSession
+    pending = cut_lineage(pending_files(files, read_archive_log(spark, layout)))
+    if pending.isEmpty():
         return
-    batch = f"stream_batch={batch_id}-{known.key}"
+    pieces = cut_lineage(member_pieces(pending))
+    store_members(spark, pieces, layout)
+    lines = cut_lineage(parsed_lines(undamaged(pieces), keep=["received_at", "place", "delivery"]))
+    store_rejects(lines, layout)
+    rows = lines.where("valid").select(*ACTION_COLUMNS, *ORIGIN[1:], "delivery")
+    replace_partitions(rows, layout.streamed, ["delivery"])
+    record_archived(spark, pending.drop("content"), pieces, layout, archived_at)
 
-    of = F.from_json("archive", DELIVERY_DDL)
-    expanded = zip_expand(pending, "delivery", with_place=True).select(
-        F.col("archive").alias("delivery"), of["name"].alias("archive"),
-        F.timestamp_micros(of["modified"]).alias("received_at"), "member", "place", "size", "content", "error",
-    )
-    expanded.write.mode("overwrite").parquet(f"{layout.members}/{batch}")
-    expanded = spark.read.schema(expanded.schema).parquet(f"{layout.members}/{batch}")
-    damaged = expanded.where(F.col("error").isNotNull()).select("delivery").distinct()
-    members = expanded.join(damaged, "delivery", "left_anti")
-    action_rejects(members).write.mode("overwrite").parquet(f"{layout.rejects}/{batch}")
-
-    parsed = parse_actions(members, keep=["received_at", "place"]).select(*ACTION_COLUMNS, *ORIGIN[1:])
-    parsed.write.mode("overwrite").parquet(f"{layout.streamed}/{batch}")
-    keys = spark.read.schema(STREAMED_DDL).parquet(f"{layout.streamed}/{batch}").select("action_id").distinct()
-    streamed = spark.read.schema(STREAMED_DDL).parquet(layout.streamed).drop("stream_batch")
-    latest = latest_per_key(streamed.join(keys, "action_id", "left_semi"), ORIGIN).select(*ACTION_COLUMNS)
-    main = versioned.read_current(spark, layout.main, ACTION_DDL)
-    versioned.write_version(spark, upsert(main, latest), layout.main)
-
-    stamp = archived_at or dt.datetime.now(dt.timezone.utc)
-    done = readable_archives(pending, expanded.drop("archive").withColumnRenamed("delivery", "archive"), "delivery")
-    done.select(*FILE_KEY, F.lit(stamp).cast("timestamp").alias("archived_at")).dropDuplicates(FILE_KEY).write.mode(
-        "append").parquet(layout.archive_log)
+
+def upsert_latest(spark: SparkSession, layout: IngestLayout, checkpoint_dir: str) -> None:
+    """Takes the rows staged since the last run into the main table, the latest delivery of an action winning."""
+    make_folder(spark, layout.streamed)
+    rows = spark.readStream.schema(STREAMED_DDL).option("maxFileAge", ANY_AGE).parquet(layout.streamed).drop("delivery")
+
+    def upsert(latest: DataFrame, batch_id: int) -> None:
+        dated.upsert(latest.sparkSession, cut_lineage(latest.select(*ACTION_COLUMNS)), layout.main, ACTION_DDL)
+
+    latest_per_key(rows, ORIGIN).writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(
+        upsert).trigger(availableNow=True).start().awaitTermination()
 
 
 def stream_files(
@@ -83,12 +78,13 @@ def stream_files(
     """
     query = (
         files.where(name_matches(F.col("name"), pattern)).select(*FILE_KEY, "content")
-        .writeStream.option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(lambda df, batch_id: ingest_batch(spark, df, layout, batch_id, archived_at))
+        .writeStream.option("checkpointLocation", f"{checkpoint_dir}/files")
+        .foreachBatch(lambda batch, batch_id: stage_batch(batch, layout, archived_at))
         .trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    return versioned.read_current(spark, layout.main, ACTION_DDL)
+    upsert_latest(spark, layout, f"{checkpoint_dir}/actions")
+    return dated.read(spark, layout.main, ACTION_DDL)
 
 
 def stream_action_ingest(
@@ -100,19 +96,21 @@ def stream_action_ingest(
     archive_dir: str | None = None,
     archived_at: dt.datetime | None = None,
 ) -> DataFrame:
-    """``stream_files`` over a drop folder.
+    """``stream_files`` over a drop folder, where a changed file counts as a new delivery, also under its old path.
 
-    Spark knows a folder's files by path, so a file delivered again needs a
-    path of its own. With ``archive_dir``, Spark moves processed source files
-    there; it does so when the following batch runs, so a file leaves the drop
-    folder one batch after it was ingested.
+    With ``archive_dir``, Spark's own file source moves processed files there;
+    it does so when the following batch runs, so a file leaves the drop folder
+    one batch after it was ingested. That source knows files by path, so a
+    file delivered again then needs a path of its own.
     """
+    if archive_dir is None:
+        files = stream_drop_folder(spark, drop_folder, f"{checkpoint_dir}/listings", pattern)
+        return stream_files(spark, files, layout, checkpoint_dir, pattern, archived_at)
     reader = (
         spark.readStream.format("binaryFile").schema(BINARY_FILE_DDL).option("pathGlobFilter", pattern)
         .option("recursiveFileLookup", True).option("maxFileAge", ANY_AGE)
+        .option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     )
-    if archive_dir:
-        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     files = reader.load(drop_folder).select(
         basename(F.col("path")).alias("name"), "length", F.col("modificationTime").alias("modified"), "content",
     )

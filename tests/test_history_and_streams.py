@@ -11,7 +11,7 @@ from decimal import Decimal
 from admill.operators.actions import ACTION_COLUMNS, ACTION_DDL
 from admill.plans.action_ingest import IngestLayout, run_action_ingest
 from admill.plans.history_load import HistoryTarget, backfill, run_history_load
-from admill.sinks import versioned
+from admill.sinks import dated
 from admill.sinks.mart import merge_into_mart
 from admill.streaming.action_stream import stream_action_ingest, stream_files
 from admill.streaming.feed_stream import stream_unsent_commissions
@@ -78,8 +78,7 @@ def test_action_stream_resumes_and_latest_file_wins(spark, tmp_path):
     drop = str(tmp_path / "drop")
     os.makedirs(drop)
     layout = IngestLayout(str(tmp_path / "ingest"))
-    versioned.write_version(spark, _actions(spark, [_row(1, D(2021, 5, 1)), _row(1, D(2021, 5, 1)),
-                                                    _row(2, D(2021, 5, 1))]), layout.main)
+    dated.replace(spark, _actions(spark, [_row(1, D(2021, 5, 1)), _row(1, D(2021, 5, 1)), _row(2, D(2021, 5, 1))]), layout.main)
     utc = dt.timezone.utc
     _drop(drop, "actiondata_20210502_1.zip", "1,2021-05-02 10:00:00,7,visit,1.50,tv,501\nbad line\n",
           T(2021, 5, 3, tzinfo=utc))
