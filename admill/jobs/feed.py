@@ -78,7 +78,7 @@ def partner_file_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines, then one CSV line per sent row in code-point order."""
     feed, ledger = _inputs(spark, tables_dir)
     run = STANDARD_RUN
-    return numbered_lines(spark, sent_rows(feed, ledger, run), run.cid, run.subid)
+    return numbered_lines(spark, sent_rows(feed, [ledger], run), run.cid, run.subid)
 
 
 def feed_publisher_daily(spark: SparkSession, tables_dir: str) -> DataFrame:

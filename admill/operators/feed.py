@@ -37,7 +37,12 @@ def _date(value: str | dt.date) -> dt.date:
 
 
 def with_posting_day(feed: DataFrame) -> DataFrame:
-    """Adds ``posting_day``, the parsed posting date (null when invalid)."""
+    """Adds ``posting_day``, the parsed posting date (null when invalid), unless the feed has it already.
+
+    A stored feed that is partitioned by it then reads only the days asked for.
+    """
+    if "posting_day" in feed.columns:
+        return feed
     return feed.withColumn("posting_day", parse_posting_date(F.col("posting_date")))
 
 
@@ -51,7 +56,7 @@ def window_candidates(
 ) -> DataFrame:
     """Rows a run may send: valid date in [start - lookback, end), on or after
     the floor, and a listed publisher. The publisher test reaches the Parquet
-    scan; the text date cannot be pushed down and is parsed once."""
+    scan; a text date cannot be pushed down and is parsed once."""
     lower = max(_date(start) - dt.timedelta(days=lookback_days), _date(floor))
     day = F.col("posting_day")
     return with_posting_day(
@@ -69,13 +74,17 @@ def date_rejects(feed: DataFrame) -> DataFrame:
     return feed.select(*FEED_COLUMNS, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def unsent(feed: DataFrame, ledger: DataFrame) -> DataFrame:
+def unsent(feed: DataFrame, *ledgers: DataFrame) -> DataFrame:
     """Feed rows whose order id is in no ledger row, repeats kept; a null id never matches.
 
-    One anti join with the ledger as it is: adaptive execution can split a hot
-    order only while no aggregation stands between the shuffle and the join.
+    One anti join with each ledger as it is: adaptive execution can split a hot
+    order only while no aggregation stands between the shuffle and the join,
+    and a ledger stored in buckets of its order ids is not shuffled at all.
     """
-    return feed.join(ledger.select("order_id"), "order_id", "left_anti").select(*feed.columns)
+    left = feed
+    for ledger in ledgers:
+        left = left.join(ledger.select("order_id"), "order_id", "left_anti")
+    return left.select(*feed.columns)
 
 
 def ledger_left_join(candidates: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -39,6 +39,7 @@ from admill.sinks.files import exists
 from admill.sinks.partner import write_partner_file
 from admill.sinks.tables import (
     add_partition,
+    make_folder,
     partition_path,
     register_external_table,
     replace_partition,
@@ -77,20 +78,48 @@ class FeedLayout:
     rejects_dir: str
     snapshot_table: str = "bonus_upload"
     ledger_table: str = "sent_orders_ledger"
+    #: With buckets, the ledger lies ready for joins by order and is never shuffled; choose them when the ledger is new.
+    ledger_buckets: int = 0
+
+    @property
+    def true_up_dir(self) -> str:
+        """What true-ups sent. Regular runs replace their own date's entries, so these lie apart."""
+        return f"{self.ledger_dir.rstrip('/')}_true_up"
 
     def run_folder(self, run_date: dt.date) -> str:
         return f"{self.export_root.rstrip('/')}/{run_date.isoformat()}"
 
 
-def register_ledger(spark: SparkSession, name: str, location: str) -> DataFrame:
+def register_ledger(spark: SparkSession, name: str, location: str, buckets: int = 0) -> DataFrame:
     """The sent-orders ledger as a table over its folder, partitioned by exec_date.
 
     Created only when missing; a new, empty folder reads as zero rows. The
     rows come from the folder itself, so a partition that a stopped run wrote
     but did not register counts as well.
     """
-    register_external_table(spark, name, location, LEDGER_DDL, ["exec_date"])
-    return spark.read.schema(LEDGER_DDL).parquet(location)
+    table = register_external_table(spark, name, location, LEDGER_DDL, ["exec_date"], "order_id", buckets)
+    return table if buckets else spark.read.schema(LEDGER_DDL).parquet(location)
+
+
+def sent_ledgers(spark: SparkSession, layout: FeedLayout) -> list[DataFrame]:
+    """Everything sent so far: by regular runs and by true-ups."""
+    regular = register_ledger(spark, layout.ledger_table, layout.ledger_dir, layout.ledger_buckets)
+    if not exists(spark, layout.true_up_dir):
+        return [regular]
+    return [regular, spark.read.schema(LEDGER_DDL).parquet(layout.true_up_dir)]
+
+
+def record_sent(spark: SparkSession, entries: DataFrame, layout: FeedLayout, day: str) -> None:
+    """Replaces the regular ledger's entries of one run date."""
+    if layout.ledger_buckets:
+        entries.select("order_id", "posting_date").repartition(layout.ledger_buckets, "order_id").createOrReplaceTempView("_sent_entries")
+        spark.sql(f"INSERT OVERWRITE TABLE {layout.ledger_table} PARTITION (exec_date = '{day}') SELECT * FROM _sent_entries")
+        spark.catalog.dropTempView("_sent_entries")
+        if not exists(spark, partition_path(layout.ledger_dir, "exec_date", day)):
+            make_folder(spark, partition_path(layout.ledger_dir, "exec_date", day))
+    else:
+        replace_partition(entries, layout.ledger_dir, "exec_date", day)
+    add_partition(spark, layout.ledger_table, "exec_date", day)
 
 
 def feed_rejects(feed: DataFrame, publishers: Iterable[int]) -> DataFrame:
@@ -100,11 +129,11 @@ def feed_rejects(feed: DataFrame, publishers: Iterable[int]) -> DataFrame:
     ).select(*FEED_COLUMNS)
 
 
-def sent_rows(feed: DataFrame, ledger: DataFrame, run: FeedRun) -> DataFrame:
-    """Upload rows of one run against a ledger, ignoring the run's own partition."""
+def sent_rows(feed: DataFrame, ledgers: list[DataFrame], run: FeedRun) -> DataFrame:
+    """Upload rows of one run against the ledgers, ignoring entries of the run date."""
     candidates = window_candidates(feed, run.start, run.end, run.publishers, run.floor, run.lookback_days)
-    prior = ledger.where(F.col("exec_date") != F.lit(run.run_date.isoformat()))
-    return upload_rows(unsent(candidates, prior))
+    prior = [ledger.where(F.col("exec_date") != F.lit(run.run_date.isoformat())) for ledger in ledgers]
+    return upload_rows(unsent(candidates, *prior))
 
 
 def run_bonus_feed(
@@ -113,21 +142,24 @@ def run_bonus_feed(
     layout: FeedLayout,
     run: FeedRun,
     before_ledger: Callable[[DataFrame], None] | None = None,
+    undated: DataFrame | None = None,
 ) -> DataFrame:
-    """Run one feed export end to end and return the snapshot as written."""
-    ledger = register_ledger(spark, layout.ledger_table, layout.ledger_dir)
-    write_snapshot(sent_rows(feed, ledger, run), layout.snapshot_dir, UPLOAD_DDL)
+    """Run one feed export end to end and return the snapshot as written.
+
+    A feed stored by posting day is read for the run's days only; it has its
+    rows without a usable date elsewhere, so pass them as ``undated``.
+    """
+    write_snapshot(sent_rows(feed, sent_ledgers(spark, layout), run), layout.snapshot_dir, UPLOAD_DDL)
     snapshot = register_external_table(spark, layout.snapshot_table, layout.snapshot_dir, UPLOAD_DDL)
     day = run.run_date.isoformat()
     write_partner_file(spark, snapshot, layout.run_folder(run.run_date), f"{day}_bonus.csv", run.cid, run.subid)
     replace_partition(
-        feed_rejects(feed, run.publishers).withColumn("run_date", F.lit(day)),
+        feed_rejects(feed if undated is None else undated, run.publishers).withColumn("run_date", F.lit(day)),
         layout.rejects_dir, "run_date", day,
     )
     if before_ledger is not None:
         before_ledger(snapshot)
-    replace_partition(ledger_entries(snapshot, run.run_date), layout.ledger_dir, "exec_date", day)
-    add_partition(spark, layout.ledger_table, "exec_date", day)
+    record_sent(spark, ledger_entries(snapshot, run.run_date), layout, day)
     return spark.read.parquet(layout.snapshot_dir)
 
 
@@ -136,7 +168,7 @@ def ledger_has_run(spark: SparkSession, layout: FeedLayout, run_date: dt.date) -
 
 
 def range_sends(
-    feed: DataFrame, prior_ledger: DataFrame, first: dt.date, last: dt.date,
+    feed: DataFrame, prior_ledgers: list[DataFrame], first: dt.date, last: dt.date,
     publishers: Iterable[int], floor: dt.date, lookback_days: int = 4,
 ) -> DataFrame:
     """Every run's sent rows of a daily catch-up over [first, last], in one pass.
@@ -159,7 +191,7 @@ def range_sends(
         F.least(F.date_add("posting_day", 1 + lookback_days), F.lit(last)),
     )
     exploded = rows.withColumn("run_date", F.explode(runs))
-    fresh = unsent(exploded, prior_ledger)
+    fresh = unsent(exploded, *prior_ledgers)
     keyed = fresh.where(F.col("order_id").isNotNull())
     first_runs = keyed.groupBy("order_id").agg(F.min("run_date").alias("run_date"))
     sent = keyed.join(first_runs, ["order_id", "run_date"], "left_semi").unionByName(
@@ -197,8 +229,7 @@ def run_range_backfill(
     if todo:
         start = todo[0]
         days = [day for day in days if day >= start]
-        ledger = register_ledger(spark, layout.ledger_table, layout.ledger_dir)
-        prior = ledger.where(F.col("exec_date") < F.lit(start.isoformat()))
+        prior = [ledger.where(F.col("exec_date") < F.lit(start.isoformat())) for ledger in sent_ledgers(spark, layout)]
         sends = cut_lineage(range_sends(feed, prior, start, days[-1], publishers, d(floor), lookback_days))
         stamped = sends.withColumn("run_date", F.date_format("run_date", "yyyy-MM-dd"))
         replace_partitions(stamped, output_dir, ["run_date"])
@@ -229,12 +260,17 @@ def run_range_backfill(
                     F.col("run_date").alias("exec_date"))
             .distinct()
         )
-        replace_partitions(entries, layout.ledger_dir, ["exec_date"])
+        if not layout.ledger_buckets:
+            replace_partitions(entries, layout.ledger_dir, ["exec_date"])
         for day in days:
-            if not ledger_has_run(spark, layout, day):
+            iso = day.isoformat()
+            if layout.ledger_buckets:
+                record_sent(spark, entries.where(F.col("exec_date") == iso), layout, iso)
+            elif not ledger_has_run(spark, layout, day):
                 # A run that sent nothing is recorded too, so that a finished backfill stays finished.
-                replace_partition(entries.limit(0), layout.ledger_dir, "exec_date", day.isoformat())
-            add_partition(spark, layout.ledger_table, "exec_date", day.isoformat())
+                record_sent(spark, entries.limit(0), layout, iso)
+            else:
+                add_partition(spark, layout.ledger_table, "exec_date", iso)
     if not exists(spark, output_dir):
         return spark.createDataFrame([], f"run_date date, {UPLOAD_DDL}")
     return spark.read.schema(f"{UPLOAD_DDL}, run_date string").parquet(output_dir).select(

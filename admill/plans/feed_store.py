@@ -51,3 +51,8 @@ def read_feed_days(spark: SparkSession, root: str) -> DataFrame:
     """The stored feed rows with their ``posting_day``; a filter on it reads only those days."""
     stored = spark.read.schema(f"{FEED_DDL}, load string, posting_day date").parquet(f"{root}/days")
     return stored.select(*FEED_COLUMNS, "posting_day")
+
+
+def read_undated_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The stored feed rows without a valid posting date."""
+    return spark.read.schema(f"{FEED_DDL}, load string").parquet(f"{root}/rejects").select(*FEED_COLUMNS)

@@ -3,15 +3,15 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from admill.operators.feed import UPLOAD_DDL, ledger_entries, true_up
-from admill.plans.bonus_feed import FeedLayout, register_ledger
-from admill.sinks.files import exists
+from admill.plans.bonus_feed import FeedLayout, sent_ledgers
 from admill.sinks.partner import write_partner_file
-from admill.sinks.tables import add_partition, partition_path
+from admill.sinks.tables import partition_path, replace_partition
 
 # Days before the run date that regular runs still cover.
 COVERED_DAYS = 5
@@ -25,14 +25,14 @@ def run_true_up(
 
     The rows are stored, then written as the partner file
     ``<export_root>/true_up/<run_date>/<run_date>_true_up.csv``, and last
-    recorded in the ledger. Entries of the run date itself are ignored, so a
-    rerun builds the same file. The ledger is only added to, which keeps what
-    other jobs recorded; run the true-up after the day's regular run, since
-    that one replaces its date's entries.
+    recorded in the true-ups' own part of the ledger, which every job reads
+    along with the regular one. So neither job ever replaces what the other
+    recorded. Entries of the run date itself are ignored, so a rerun builds the
+    same file.
     """
     day = run_date.isoformat()
-    ledger = register_ledger(spark, layout.ledger_table, layout.ledger_dir)
-    prior = ledger.where(F.col("exec_date") != day)
+    regular, *others = sent_ledgers(spark, layout)
+    prior = reduce(DataFrame.unionByName, others, regular).where(F.col("exec_date") != day)
     root = f"{layout.export_root.rstrip('/')}/true_up"
     rows_dir = partition_path(f"{root}_rows", "run_date", day)
     before = run_date - dt.timedelta(days=covered_days)
@@ -40,11 +40,5 @@ def run_true_up(
     sent = spark.read.schema(f"{UPLOAD_DDL}, reason string").parquet(rows_dir)
     write_partner_file(spark, sent, f"{root}/{day}", f"{day}_true_up.csv", cid, subid)
 
-    entries = ledger_entries(sent, run_date).drop("exec_date")
-    recorded = partition_path(layout.ledger_dir, "exec_date", day)
-    if exists(spark, recorded):
-        held = spark.read.schema(entries.schema).parquet(recorded)
-        entries = entries.join(held, ["order_id", "posting_date"], "left_anti")
-    entries.write.mode("append").parquet(recorded)
-    add_partition(spark, layout.ledger_table, "exec_date", day)
+    replace_partition(ledger_entries(sent, run_date), layout.true_up_dir, "exec_date", day)
     return sent

@@ -26,24 +26,29 @@ def register_external_table(
     location: str,
     schema_ddl: str,
     partition_cols: Sequence[str] = (),
+    bucket_col: str | None = None,
+    buckets: int = 0,
 ) -> DataFrame:
     """Declare a Parquet table over a folder unless the table already exists.
 
     An empty or missing folder reads as zero rows with the declared columns.
     A table of that name over another folder raises an error.
-    Partition folders present on disk are registered in the catalog.
+    Partition folders present on disk are registered in the catalog. With
+    ``buckets`` the rows of a partition are laid out by ``bucket_col``; such a
+    table has to be written through the catalog.
     """
     if spark.catalog.tableExists(name):
         held = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
         if held is None or qualified(spark, held.data_type) != qualified(spark, location):
             raise ValueError(f"table {name} exists, but not over {location}")
-        spark.catalog.refreshTable(name)
+        refresh_table(spark, name, bool(partition_cols) and bool(buckets))
         return spark.table(name)
     make_folder(spark, location)
     partitioned = f" PARTITIONED BY ({', '.join(partition_cols)})" if partition_cols else ""
+    bucketed = f" CLUSTERED BY ({bucket_col}) INTO {buckets} BUCKETS" if buckets else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({schema_ddl}) USING parquet"
-        f"{partitioned} LOCATION '{location}'"
+        f"{partitioned}{bucketed} LOCATION '{location}'"
     )
     refresh_table(spark, name, bool(partition_cols))
     return spark.table(name)

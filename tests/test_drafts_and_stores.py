@@ -16,6 +16,7 @@ from admill.operators.suggest import suggest_constraints
 from admill.plans.action_ingest import DROP_DDL, IngestLayout, ingest_and_clear, run_action_ingest
 from admill.plans.bonus_feed import FeedLayout
 from admill.plans.feed_store import FEED_DDL, load_feed_days
+from admill.plans.bonus_feed import sent_ledgers
 from admill.plans.true_up import run_true_up
 from admill.sinks import versioned
 from admill.sinks.mart import replace_changed
@@ -89,7 +90,7 @@ def test_true_up_keeps_other_ledger_entries(spark, tmp_path):
         files.append((tmp_path / "export" / "true_up" / name / f"{name}_true_up.csv").read_text())
     assert sorted((r.order_id, r.reason) for r in sent.collect()) == [("missed", "missed"), ("sent", "reversal")]
     assert files[0] == files[1] and files[0].count("\n") == 5
-    held = spark.read.parquet(layout.ledger_dir).where(F.col("exec_date") == name).collect()
+    held = [r for part in sent_ledgers(spark, layout) for r in part.where(F.col("exec_date") == name).collect()]
     assert sorted((r.order_id, r.posting_date) for r in held) == [("missed", "2021-03-01"), ("other", "2021-06-09"), ("sent", "2021-03-02")]
 
 
