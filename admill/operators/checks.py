@@ -1,7 +1,7 @@
 """Evaluate check suites against channel data and summarise their outcomes."""
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,12 +18,17 @@ FAILURE = "Failure"
 SUCCESS = "Success"
 
 
-def verify_constraints(constraints: DataFrame, data: DataFrame, channel_col: str = "channel") -> DataFrame:
-    """One metric and status per constraint, each evaluated on its own channel's rows."""
-    return _judged(constraints, data, channel_col).select(*RESULT_COLUMNS)
+def verify_constraints(
+    constraints: DataFrame, data: DataFrame, channel_col: str = "channel", measure: Callable = compute_metrics
+) -> DataFrame:
+    """One metric and status per constraint, each evaluated on its own channel's rows.
+
+    ``measure`` works out the metrics; ``daily_metrics`` with a store reads only new days.
+    """
+    return _judged(constraints, data, channel_col, measure).select(*RESULT_COLUMNS)
 
 
-def _judged(constraints: DataFrame, data: DataFrame, channel_col: str) -> DataFrame:
+def _judged(constraints: DataFrame, data: DataFrame, channel_col: str, measure: Callable = compute_metrics) -> DataFrame:
     """The constraints' results together with their columns and argument.
 
     The constraint list is configuration of bounded size, so it is read on
@@ -49,7 +54,7 @@ def _judged(constraints: DataFrame, data: DataFrame, channel_col: str) -> DataFr
     for channel, _, metric_id in keyed:
         owned.setdefault(channel, set()).add(metric_id)
     values = spark.createDataFrame(
-        _measured(data.withColumnRenamed(channel_col, "channel"), metrics, owned), "channel string, metric_id int, metric double"
+        _measured(data.withColumnRenamed(channel_col, "channel"), metrics, owned, measure), "channel string, metric_id int, metric double"
     )
     ids = spark.createDataFrame(keyed, "channel string, ordinal int, metric_id int")
     located = ids.join(values, ["channel", "metric_id"], "left").select("channel", "ordinal", "metric")
@@ -80,23 +85,23 @@ def _judged(constraints: DataFrame, data: DataFrame, channel_col: str) -> DataFr
     )
 
 
-def _measured(data: DataFrame, metrics: list[Metric], owned: dict[str, set[int]]) -> list[tuple]:
+def _measured(data: DataFrame, metrics: list[Metric], owned: dict[str, set[int]], measure: Callable) -> list[tuple]:
     """(channel, metric_id, metric), one row per channel and constraint, so no more than the suites ask for.
 
     All metrics come from shared passes. Should one raise an error on some row,
     each channel is measured on its own rows, and where that fails too, each
     of its constraints alone; one that still fails has no metric.
     """
-    def rows(of: DataFrame, ids: list[int]) -> list[tuple] | None:
+    def rows(of: DataFrame, ids: list[int], measure: Callable = compute_metrics) -> list[tuple] | None:
         try:
-            found = compute_metrics(of, [metrics[i] for i in ids]).where(F.col("channel").isin(*owned)).collect()
+            found = measure(of, [metrics[i] for i in ids]).where(F.col("channel").isin(*owned)).collect()
         except (PySparkException, Py4JJavaError):
             return None
         return [(r.channel, ids[r.metric_id], r.metric) for r in found]
 
     if not metrics:
         return []
-    together = rows(data, list(range(len(metrics))))
+    together = rows(data, list(range(len(metrics))), measure)
     if together is not None:
         return together
     out = []

@@ -50,11 +50,11 @@ class Metric:
         return self.kind in SCAN_KINDS or self.kind in FREQUENCY_KINDS
 
 
-def _ratio(num: Column, den: Column) -> Column:
+def ratio(num: Column, den: Column) -> Column:
     return F.try_divide(num.cast("double"), den.cast("double"))
 
 
-def _numeric(name: str) -> Column:
+def numeric(name: str) -> Column:
     return F.col(name).cast("double")
 
 
@@ -88,33 +88,33 @@ def scan_expression(m: Metric) -> Column:
     if k == "compliance":
         if not m.argument:
             return F.lit(None).cast("double")
-        return _ratio(F.count_if(F.coalesce(F.expr(m.argument), F.lit(False))), rows)
+        return ratio(F.count_if(F.coalesce(F.expr(m.argument), F.lit(False))), rows)
     if first is None:
         return F.lit(None).cast("double")
     if k == "completeness":
-        return _ratio(F.count(first), rows)
+        return ratio(F.count(first), rows)
     if k == "pattern":
-        return _ratio(F.count_if(first.rlike(m.argument)), rows)
+        return ratio(F.count_if(first.rlike(m.argument)), rows)
     if k == "type_consistency":
-        return _ratio(F.count_if(_has_type(m)), F.count(first))
+        return ratio(F.count_if(_has_type(m)), F.count(first))
     if k == "min":
-        return F.min(_numeric(c[0]))
+        return F.min(numeric(c[0]))
     if k == "max":
-        return F.max(_numeric(c[0]))
+        return F.max(numeric(c[0]))
     if k == "sum":
-        return F.sum(_numeric(c[0]))
+        return F.sum(numeric(c[0]))
     if k == "mean":
-        return F.avg(_numeric(c[0]))
+        return F.avg(numeric(c[0]))
     if k == "stddev":
-        return F.stddev_pop(_numeric(c[0]))
+        return F.stddev_pop(numeric(c[0]))
     if k == "correlation" and len(c) >= 2:
-        r = F.corr(_numeric(c[0]), _numeric(c[1]))
+        r = F.corr(numeric(c[0]), numeric(c[1]))
         return F.when(~F.isnan(r), r)
     if k == "approx_distinct":
         return F.approx_count_distinct(first, rsd=APPROX_DISTINCT_RSD).cast("double")
     if k == "approx_quantile":
         q = float(m.argument) if m.argument is not None else 0.5
-        return F.percentile_approx(_numeric(c[0]), q, QUANTILE_ACCURACY).cast("double")
+        return F.percentile_approx(numeric(c[0]), q, QUANTILE_ACCURACY).cast("double")
     return F.lit(None).cast("double")
 
 
@@ -123,13 +123,13 @@ def frequency_expression(kind: str) -> Column:
     n = F.col("n")
     total = F.sum(n)
     if kind == "uniqueness":
-        return _ratio(F.sum(F.when(n == 1, n).otherwise(0)), total)
+        return ratio(F.sum(F.when(n == 1, n).otherwise(0)), total)
     if kind == "distinctness":
-        return _ratio(F.count(F.lit(1)), total)
+        return ratio(F.count(F.lit(1)), total)
     if kind == "count_distinct":
         return F.count(F.lit(1)).cast("double")
     if kind == "entropy":
-        return F.log(total.cast("double")) - _ratio(F.sum(n * F.log(n.cast("double"))), total)
+        return F.log(total.cast("double")) - ratio(F.sum(n * F.log(n.cast("double"))), total)
     raise ValueError(kind)
 
 

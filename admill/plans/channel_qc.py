@@ -8,13 +8,16 @@ actually persisted.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from admill.session import cut_lineage
 from admill.operators.checks import FAILURE, RESULT_COLUMNS, channel_digest, select_channels, verify_constraints
+from admill.operators.daily_metrics import daily_metrics
+from admill.operators.quality import compute_metrics
 from admill.sources.results import STORED_RESULT_DDL, read_check_results
 from admill.functions.paths import basename, stem
 from admill.sources.suites import SUITE_SCHEMA, parse_suites
@@ -38,9 +41,11 @@ def malformed_suites(suites: DataFrame) -> DataFrame:
     )
 
 
-def evaluate_suites(suites: DataFrame, data: DataFrame, channels: Iterable[str] | None = None) -> DataFrame:
+def evaluate_suites(
+    suites: DataFrame, data: DataFrame, channels: Iterable[str] | None = None, measure: Callable = compute_metrics
+) -> DataFrame:
     constraints = select_channels(parse_suites(suites), channels)
-    results = verify_constraints(constraints, data).select(*RESULT_COLUMNS)
+    results = verify_constraints(constraints, data, measure=measure).select(*RESULT_COLUMNS)
     return results.unionByName(select_channels(malformed_suites(suites), channels))
 
 
@@ -63,14 +68,22 @@ def run_channel_qc(
     outputs: str,
     run_date,
     channels: Iterable[str] | None = None,
+    states: str | None = None,
+    day_col: str = "delivery_date",
+    changed_days: Iterable[dt.date] | None = None,
 ) -> DataFrame:
-    """Run every chosen channel's suite and return the per-channel failure digest."""
+    """Run every chosen channel's suite and return the per-channel failure digest.
+
+    With a folder for ``states``, a run reads only days that no earlier run has
+    read, and ``changed_days``, whose rows were restated since.
+    """
+    measure = compute_metrics if states is None else partial(daily_metrics, store=states, day_col=day_col, days=changed_days)
     suite_channels = select_channels(
         suites.select(stem(basename(F.col("suite_key"))).alias("channel")).distinct(), channels
     )
     chosen = sorted(r.channel for r in suite_channels.collect())
     # Evaluated once and checkpointed: each channel's write then reads the small result rows.
-    results = cut_lineage(evaluate_suites(suites, data, chosen))
+    results = cut_lineage(evaluate_suites(suites, data, chosen, measure))
     store_results(results, outputs, run_date, chosen)
     stored = read_check_results(spark, outputs, chosen, STORED_RESULT_DDL).where(
         F.col("run_date") == F.lit(_day(run_date))
