@@ -122,9 +122,10 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     columns are not used.
     """
     names = cut_lineage(document_names(docs, id_col, text_col, block_bytes))
-    groups = names.groupBy("blocks", "name").agg(
+    # Stored, so that the join below stands in a stage without aggregation and a large group can be split.
+    groups = cut_lineage(names.groupBy("blocks", "name").agg(
         F.max(F.struct("doc_id", ROW_KEY)).alias("keep"), F.count("*").alias("group_size")
-    )
+    ))
     return names.join(groups, ["blocks", "name"]).select(
         "doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size",
         (F.col(ROW_KEY) == F.col(f"keep.{ROW_KEY}")).alias("kept"), "text_sha256", ROW_KEY,

@@ -19,6 +19,8 @@ from admill.session import cut_lineage
 
 #: Children of a node, levels of a block below its last one, and the width of a digest.
 FAN_OUT, LEVELS, WIDTH = 2, 10, 64
+#: Consecutive rows that look up their group together, so that a group with most rows is spread over many tasks.
+TOGETHER = 1 << 12
 PATH = "array<struct<left:binary,right:binary>>"
 
 
@@ -104,7 +106,10 @@ def merkle_manifest(
     numbered = number_rows(rows, ["tree", "_id", "node", "_seen"], "_number", start=0)
     trees = numbered.groupBy("tree").agg(F.min("_number").alias("_first"), F.count("*").alias("total"))
     most, groups = trees.agg(F.max("total"), F.count("*")).first()
-    leaves = numbered.join(trees, "tree").select("tree", "total", (F.col("_number") - F.col("_first")).alias("place"), "node", "_id", "_seen")
+    part = lambda number: F.floor(number / TOGETHER).cast("long")
+    last = F.col("_first") + F.col("total") - 1
+    parts = trees.withColumn("_part", F.explode(F.sequence(part(F.col("_first")), part(last))))
+    leaves = numbered.withColumn("_part", part(F.col("_number"))).join(parts, ["tree", "_part"]).select("tree", "total", (F.col("_number") - F.col("_first")).alias("place"), "node", "_id", "_seen")
     grown = _grown(leaves, most or 0, fan_out, levels)
 
     subroots = number_rows(grown.where("block = 0").select(F.col("tree").alias("group"), F.col("top").alias("node")), ["group"], "place", start=0)
