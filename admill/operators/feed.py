@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from admill.functions.dates import iso_date, parse_posting_date, us_date
 from admill.functions.numbers import overflows, partner_amount
+from admill.session import cut_lineage
 
 FEED_COLUMNS = [
     "ad_id", "website_id", "cid", "commission_usd_amt", "action_id", "sid",
@@ -110,15 +111,17 @@ def suppressed(candidates: DataFrame, ledger: DataFrame) -> DataFrame:
     distinct runs that sent it and whether no ledger row has the same date.
 
     The ledger is reduced to one row per order and one per (order, date)
-    before joining, so repeated ledger rows never multiply the feed side.
+    before joining, so repeated ledger rows never multiply the feed side. Both
+    are stored first, since adaptive execution can split a hot order only
+    while no aggregation shares its stage.
     """
     keyed_ledger = ledger.where(F.col("order_id").isNotNull())
-    runs = keyed_ledger.groupBy("order_id").agg(
+    runs = cut_lineage(keyed_ledger.groupBy("order_id").agg(
         F.count_distinct("exec_date").alias("sent_runs")
-    )
-    dated = keyed_ledger.select(
+    ))
+    dated = cut_lineage(keyed_ledger.select(
         "order_id", F.col("posting_date").alias("_ledger_day"), F.lit(True).alias("_same_day")
-    ).distinct()
+    ).distinct())
     matched = candidates.join(runs, "order_id", "inner")
     joined = matched.join(
         dated,
