@@ -6,20 +6,26 @@ placeholders, then with names inside sentences as well, then with any capitalise
 word that opens a sentence, as it may be a name. A changed window counts only
 while equal values in the question are equal in the document too; different ones
 may have become equal.
+
+Spark joins the documents' windows with the benchmark's by their codes. A Bloom
+filter of bounded size, built from the benchmark, goes to every task first, so
+that few windows without a match take part in the join.
 """
 from __future__ import annotations
 
 import re
-from collections import defaultdict
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from admill.llm.rows import ROW_KEY, keyed
+from admill.session import cut_lineage, scratch_dir
+
 #: Words that count as a unit when they follow a number.
 UNITS = frozenset(
     "% $ € £ ° mm cm m km in ft yd mi mg g kg t lb oz ml l ms s min h hr hrs hz khz mhz w kw kwh v a b kb mb gb tb "
@@ -48,8 +54,8 @@ _PLACEHOLDERS = np.array([xxhash.xxh64_intdigest(f"<{kind}>") for kind in ("numb
 LEVELS = (-1, UNIT, NAME, FIRST)
 _OPENERS = frozenset(map(xxhash.xxh64_intdigest, OPENERS))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-#: Bits of a code that tell at once whether it may be a benchmark's.
-_SIEVE = np.uint64((1 << 20) - 1)
+#: Bits of the filter by which a document's windows are sorted out, at least and at most (8 MB), as powers of two.
+LEAST_BITS, MOST_BITS = 20, 26
 _words: dict[str, int] = {}
 
 
@@ -120,81 +126,137 @@ def window_codes(t: Template, window: int) -> tuple[np.ndarray, np.ndarray]:
     return total, enough
 
 
-@dataclass
-class BenchmarkBlock:
-    """The windows of a bounded number of benchmark items, ready to be searched."""
-
-    items: list[tuple[object, str]]
-    window: int
-    share: float
-    templates: list[Template] = field(default_factory=list)
-    ordinary: list[set[int]] = field(default_factory=list)
-    places: dict[int, list[tuple[int, int]]] = field(default_factory=lambda: defaultdict(list))
-
-    def __post_init__(self):
-        for at, (_, text) in enumerate(self.items):
-            self.templates.append(t := template(text))
-            self.ordinary.append(t.ordinary())
-            codes, enough = window_codes(t, self.window)
-            for code, place in {(int(codes[i, place]), place) for i, place in np.argwhere(enough).tolist()}:
-                self.places[code].append((at, place))
-        self.codes = np.array(sorted(self.places), np.uint64)
-        self.sieve = np.zeros(int(_SIEVE) + 1, bool)
-        self.sieve[self.codes & _SIEVE] = True
-
-    def find(self, text: str) -> list[tuple[object, float]]:
-        """(item_id, share of the item's windows found) of each item that the text holds."""
-        if not len(self.codes):
-            return []
-        t = template(text)
-        codes, _ = window_codes(t, self.window)
-        levels, places = np.nonzero(self.sieve[codes & _SIEVE])
-        runs: dict[tuple[int, int], set[int]] = defaultdict(set)
-        for at, code in zip(places.tolist(), codes[levels, places].tolist()):
-            for item, place in self.places.get(code, ()):
-                runs[item, at - place].add(place)
-        found: dict[int, set[int]] = defaultdict(set)
-        for (item, shift), places in runs.items():
-            found[item].update(self._consistent(item, t, shift, sorted(places)))
-        out = []
-        for item, places in sorted(found.items()):
-            size = len(self.templates[item].plain)
-            if size < self.window and size != len(t.plain):
-                continue
-            share = len(places) / max(size - self.window + 1, 1)
-            if share >= self.share:
-                out.append((self.items[item][0], share))
-        return out
-
-    def _consistent(self, at: int, doc: Template, shift: int, places: list[int]) -> list[int]:
-        """The windows that are unchanged, or whose changed words have one value for each value in the item."""
-        item = self.templates[at]
-        if not item.kinds:
-            return places
-        there = {code: code for code in self.ordinary[at]}
-        kept = []
-        for place in places:
-            slots = [i for i in range(place, min(place + self.window, len(item.plain))) if i in item.kinds]
-            pairs = [(int(item.plain[i]), int(doc.plain[i + shift])) for i in slots]
-            new = dict(pairs)
-            if all(a == b for a, b in pairs) or all(there.get(a, new[a]) == b == new[a] for a, b in pairs):
-                there = new | there
-                kept.append(place)
-        return kept
-
-
-def benchmark_blocks(
-    benchmark: DataFrame, window: int = 5, share: float = 0.8, max_items: int = 20_000
-) -> Iterator[BenchmarkBlock]:
-    """The benchmark (item_id, text) in blocks of about ``max_items``, each small enough to go to every task.
-
-    Larger benchmarks take one pass over the documents per block. Null and
-    wordless items are left out.
+def item_windows(text: str, window: int) -> list[tuple]:
+    """An item's windows: code, place, number of all windows and words, and the changeable words by place, code and whether they stay.
+
+    Words that open a sentence but are no names have to stay as they are.
+    """
+    t = template(text)
+    codes, enough = window_codes(t, window)
+    ordinary, out = t.ordinary(), []
+    for code, place in sorted({(int(codes[i, place]), place) for i, place in np.argwhere(enough).tolist()}):
+        slots = [i for i in range(place, min(place + window, len(t.plain))) if i in t.kinds]
+        values = t.plain[slots].astype(np.uint64)
+        out.append((code, place, codes.shape[1], len(t.plain), [i - place for i in slots], values.view(np.int64).tolist(), [int(v) in ordinary for v in values]))
+    return out
+
+
+def text_windows(text: str, window: int, short: Iterable[int], known) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Codes, places and words of a text's windows that ``known`` lets pass; ``short`` are further lengths, for unchanged words only."""
+    t = template(text)
+    found = []
+    for size in (window, *(n for n in short if n < min(window, len(t.plain)))):
+        codes = window_codes(t, size)[0][: None if size == window else 1]
+        levels, places = np.nonzero(known(codes))
+        if len(places):
+            pairs = np.unique(np.stack([codes[levels, places], places.astype(np.uint64)]), axis=1)
+            found.append((pairs[0], at := pairs[1].astype(np.int64), list(t.plain[at[:, None] + np.arange(min(size, len(t.plain)))])))
+    if not found:
+        return np.empty(0, np.uint64), np.empty(0, np.int64), []
+    codes, places, words = zip(*found)
+    return np.concatenate(codes), np.concatenate(places), [w for of in words for w in of]
+
+
+def share_held(matches: list[dict]) -> float:
+    """The share of an item's windows that a text holds, by the matched windows of both.
+
+    A window counts if it is unchanged, or if its changed words have one value
+    for each value in the item, as they have in earlier windows of the passage.
     """
-    blocks = -(-benchmark.count() // max_items)
-    for block in range(blocks):
-        rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).select("item_id", "text")
-        yield BenchmarkBlock([(r.item_id, r.text) for r in rows.collect() if r.text], window, share)
+    held, there, shift = set(), {}, None
+    for m in sorted(matches, key=lambda m: (m["at"] - m["place"], m["place"])):
+        if m["at"] - m["place"] != shift:
+            there, shift = {}, m["at"] - m["place"]
+        pairs = [(a, m["words"][i]) for i, a in zip(m["offsets"], m["slots"])]
+        new = dict(pairs)
+        stays = {a for a, stay in zip(m["slots"], m["stay"]) if stay}
+        fits = lambda a, b: b == new[a] == (a if a in stays else there.get(a, new[a]))
+        if all(a == b for a, b in pairs) or all(fits(a, b) for a, b in pairs):
+            there = new | there
+            held.add(m["place"])
+    return len(held) / matches[0]["windows"]
+
+
+def _positions(code: Column, bits: int) -> list[Column]:
+    return [F.shiftrightunsigned(code, by).bitwiseAND((1 << bits) - 1) for by in (0, 64 - bits)]
+
+
+def code_filter(windows: DataFrame):
+    """A function that tells which codes may be among those of ``windows``, from a Bloom filter with two bits a code."""
+    bits = min(max((16 * windows.count()).bit_length(), LEAST_BITS), MOST_BITS)
+    at = windows.select(F.explode(F.array(*_positions(F.col("code"), bits))).alias("bit")).select((F.col("bit") + 1).alias("n"))
+    parts = at.groupBy(F.bitmap_bucket_number("n").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("n")).alias("bits"))
+    bitmap = np.zeros(1 << bits - 3, np.uint8)
+    for r in parts.collect():  # 4 KB each, and never more than the filter has
+        bitmap[(r.part - 1) * 4096 :][: len(r.bits)] = np.frombuffer(bytes(r.bits), np.uint8)
+
+    def known(codes: np.ndarray) -> np.ndarray:
+        hit = np.ones(codes.shape, bool)
+        for by in (0, 64 - bits):
+            place = (codes >> np.uint64(by)) & np.uint64((1 << bits) - 1)
+            hit &= (bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+        return hit
+
+    return known
+
+
+def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
+    """The benchmark's windows, stored. Repeated rows of an item and its text are one item."""
+    rows = benchmark.where("text is not null").select("item_id", "text").distinct()
+    names = ["code", "place", "windows", "words", "offsets", "slots", "stay"]
+    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.list_(pa.bool_())]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, text in enumerate(batch.column("text").to_pylist()):
+                if found := item_windows(text, window):
+                    columns = list(zip(*found))
+                    columns[0] = np.array(columns[0], np.uint64).view(np.int64)
+                    ids = [pa.array([batch.column(c)[at].as_py()] * len(found), batch.schema.field(c).type) for c in ("item_id", "item")]
+                    yield pa.record_batch([*ids, *map(pa.array, columns, kinds)], ["item_id", "item", *names])
+
+    kind = rows.schema["item_id"].dataType.simpleString()
+    ddl = f"item_id {kind}, item long, code long, place int, windows int, words int, offsets array<int>, slots array<long>, stay array<boolean>"
+    return cut_lineage(rows.withColumn("item", F.xxhash64("item_id", "text")).select("item_id", "item", "text").mapInArrow(run, ddl))
+
+
+def _held(docs: DataFrame, benchmark: DataFrame, window: int, share: float, keys: list[str]) -> DataFrame:
+    """(keys, item_id, share) of each item that a row of ``docs`` (keys, _text) holds."""
+    items = _benchmark_windows(benchmark, window)
+    known = code_filter(items)
+    # An item of fewer words than a window has is one window; a lone word says nothing about a longer text.
+    short = [r[0] for r in items.where(f"words between 2 and {window - 1}").select("words").distinct().collect()]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            of, codes, places, words = [], [], [], []
+            for i, text in enumerate(batch.column("_text").to_pylist()):
+                c, p, w = text_windows(text or "", window, short, known)
+                if len(c):
+                    of.append(np.full(len(c), i))
+                    codes.append(c)
+                    places.append(p)
+                    words += w
+            if of:
+                rows = batch.select(keys).take(pa.array(np.concatenate(of)))
+                columns = [pa.array(np.concatenate(codes).view(np.int64)), pa.array(np.concatenate(places)), pa.array([w.view(np.int64) for w in words], pa.list_(pa.int64()))]
+                yield pa.record_batch([*rows.columns, *columns], [*keys, "code", "at", "words"])
+
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keys).schema)
+    windows = docs.select(*keys, "_text").mapInArrow(run, f"{fields}, code long, at long, words array<long>")
+    matches = windows.join(items.drop("words"), "code").groupBy(*keys, "item", "item_id").agg(
+        F.count_distinct("place").alias("_places"), F.first("windows").alias("_windows"),
+        F.collect_list(F.struct("at", "place", "windows", "words", "offsets", "slots", "stay")).alias("matches"),
+    ).where(F.col("_places") >= F.col("_windows") * share)
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shares = pa.array([share_held(m.as_py()) for m in batch.column("matches")], pa.float64())
+            yield pa.record_batch([*batch.columns[:-1], shares], [*batch.schema.names[:-1], "share"])
+
+    kind = benchmark.schema["item_id"].dataType.simpleString()
+    checked = matches.select(*keys, "item_id", "matches").mapInArrow(check, f"{fields}, item_id {kind}, share double")
+    return checked.where(F.col("share") >= share)
 
 
 def contaminated(
@@ -203,40 +265,23 @@ def contaminated(
     """One row (doc_id, item_id, share) per document and benchmark item that it holds.
 
     An item counts as held if at least ``share`` of its template windows of
-    ``window`` words occur with consistent values. An item shorter than a
-    window is found only where it is the whole document. Null and empty texts
-    hold nothing; an empty table on either side gives an empty result.
+    ``window`` words occur with consistent values. A shorter item is found by
+    all its words in a row, whatever their case; an item of one word only where
+    it is the whole document. Null and empty texts hold nothing; repeated rows
+    are documents of their own; an empty table on either side gives an empty
+    result.
     """
-    rows = docs.select(F.col(id_col).alias("doc_id"), text_col)
-    kinds = rows.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()
-    schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, share double"
-    found = docs.sparkSession.createDataFrame([], schema)
-    for block in benchmark_blocks(benchmark, window, share):
-        found = found.unionAll(rows.mapInArrow(_finder(block, found.schema), schema))
-    return found
-
-
-def _finder(block: BenchmarkBlock, schema):
-    from pyspark.sql.pandas.types import to_arrow_schema
-
-    arrow = to_arrow_schema(schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hits = [(d, *hit) for d, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) for hit in block.find(t or "")]
-            yield pa.record_batch([pa.array([h[i] for h in hits], f.type) for i, f in enumerate(arrow)], arrow.names)
-
-    return run
+    rows = keyed(docs).select(ROW_KEY, F.col(id_col).alias("doc_id"), F.col(text_col).alias("_text"))
+    return _held(rows, benchmark, window, share, [ROW_KEY, "doc_id"]).select("doc_id", "item_id", "share")
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 5, share: float = 0.8, text_col: str = "text") -> DataFrame:
     """``docs`` without the documents that hold a benchmark item, found as in ``contaminated``; all columns stay."""
-    at = docs.columns.index(text_col)
-    for block in benchmark_blocks(benchmark, window, share):
-
-        def run(batches, block=block):
-            for batch in batches:
-                yield batch.filter(pa.array([not block.find(t or "") for t in batch.column(at).to_pylist()], pa.bool_()))
-
-        docs = docs.mapInArrow(run, docs.schema)
-    return docs
+    # Equal texts hold the same items, so the texts' own checksums tell which documents go.
+    sums = {"_sum": F.xxhash64(text_col), "_sum2": F.xxhash64(F.lit(1), F.col(text_col))}
+    rows = keyed(docs).select(ROW_KEY, *[c.alias(n) for n, c in sums.items()], F.col(text_col).alias("_text"))
+    folder = scratch_dir(docs.sparkSession, "contaminated")
+    _held(rows, benchmark, window, share, [ROW_KEY, *sums]).select(*sums).distinct().write.parquet(folder)
+    # Read from files, so that Spark knows the table's size when it chooses how to join.
+    held = docs.sparkSession.read.schema("_sum long, _sum2 long").parquet(folder)
+    return docs.withColumns(sums).join(held, [*sums], "left_anti").select(*docs.columns)

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from admill.llm.chat import perspectives, render
-from admill.llm.decontamination import BenchmarkBlock, contaminated, decontaminate
+from admill.llm.decontamination import contaminated, decontaminate, item_windows, share_held, text_windows
 from admill.llm.secrets import fit_strings, scan_secrets
 from admill.llm.sharding import Permutation, row_at, shard_rows
 from admill.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity, segments
@@ -67,9 +67,37 @@ def test_changed_numbers_and_names_do_not_hide_a_question(spark):
     assert contaminated(docs, benchmark.limit(0)).collect() == [] and contaminated(docs.limit(0), benchmark).collect() == []
 
 
+def test_all_matches_are_found_by_trying_every_place(spark):
+    # Made-up texts: unchanged items at random places, short items, and benchmark items that share words.
+    rng = random.Random(11)
+    words = [f"w{i}" for i in range(12)]
+    items = [(i, " ".join(rng.choices(words, k=rng.choice([1, 2, 3, 4, 5, 9])))) for i in range(25)] + [(3, "w1 w2 w3"), (3, "w1 w2 w3")]
+    texts = [" ".join(rng.choices(words, k=rng.randint(0, 30))) for _ in range(60)]
+    texts += [f"{texts[0]} {t.upper()} {texts[1]}" for _, t in items] + [t for _, t in items] + [None, "", texts[2]]
+    docs = spark.createDataFrame([(i // 2, t, "x", 0) for i, t in enumerate(texts)], DOCS)
+
+    def holds(text, item):
+        a, b = (text or "").lower().split(), item.split()
+        if len(b) == 1:
+            return a == b
+        size = min(5, len(b))
+        there = {tuple(a[i : i + size]) for i in range(len(a) - size + 1)}
+        windows = [tuple(b[i : i + size]) for i in range(len(b) - size + 1)]
+        return sum(w in there for w in windows) >= 0.8 * len(windows)
+
+    got = contaminated(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    want = sorted((i // 2, item) for i, t in enumerate(texts) for item, q in set(items) if holds(t, q))
+    assert sorted((r.doc_id, r.item_id) for r in got) == want
+
+
 def _found(question, text):
     """Share of the question's windows that are found in the text."""
-    return dict(BenchmarkBlock([(1, question)], window=5, share=0).find(text)).get(1, 0)
+    fields = ["code", "place", "windows", "n_words", "offsets", "slots", "stay"]
+    items = [dict(zip(fields, row)) for row in item_windows(question, 5)]
+    codes, places, words = text_windows(text, 5, [], lambda codes: codes == codes)
+    there = [{"at": int(at), "words": w.view(np.int64).tolist(), "code": int(c)} for c, at, w in zip(codes, places, words)]
+    matches = [item | doc for doc in there for item in items if item["code"] == doc["code"]]
+    return share_held(matches) if matches else 0
 
 
 def test_letter_case_does_not_hide_a_question():
