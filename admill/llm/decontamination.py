@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -100,30 +101,38 @@ def template(text: str) -> Template:
     return Template(np.array(codes, np.uint64), kinds)
 
 
-def window_codes(t: Template, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """By level, a code for each run of ``window`` words, or one for a shorter text, and whether it is worth a search.
+def _levels(t: Template) -> tuple[np.ndarray, np.ndarray]:
+    """The words' codes at each level, and which of them are placeholders."""
+    words, free = np.tile(t.plain, (len(LEVELS), 1)), np.zeros((len(LEVELS), len(t.plain)), bool)
+    if t.kinds:
+        at, kinds = np.fromiter(t.kinds, np.int64, len(t.kinds)), np.fromiter(t.kinds.values(), np.int64, len(t.kinds))
+        free[:, at] = kinds <= np.array(LEVELS)[:, None]
+        words[:, at] = np.where(free[:, at], _PLACEHOLDERS[kinds], t.plain[at])
+    return words, free
 
-    A run with fewer than two literal words would match too much as a template.
-    """
+
+def window_codes(t: Template, window: int) -> np.ndarray:
+    """By level, a code for each run of ``window`` words, or one for a shorter text."""
     n = len(t.plain)
     size = min(window, n)
     if not size:
-        return np.empty((len(LEVELS), 0), np.uint64), np.empty((len(LEVELS), 0), bool)
-    words, literal = np.tile(t.plain, (len(LEVELS), 1)), np.ones((len(LEVELS), n + 1), np.int32)
-    at, kinds = np.fromiter(t.kinds, np.int64, len(t.kinds)), np.fromiter(t.kinds.values(), np.int64, len(t.kinds))
-    for level, last in enumerate(LEVELS[1:], 1):
-        free = kinds <= last
-        words[level, at[free]] = _PLACEHOLDERS[kinds[free]]
-        literal[level, at[free] + 1] = 0
-    literal[:, 0] = 0
-    sums = literal.cumsum(axis=1)
-    enough = sums[:, size:] - sums[:, :-size] >= 2
-    enough[0] = True
+        return np.empty((len(LEVELS), 0), np.uint64)
+    words, _ = _levels(t)
     total = np.full((len(LEVELS), n - size + 1), size, np.uint64)
     for i in range(size):
-        total = (total ^ words[:, i : n - size + 1 + i]) * _MIX
+        total ^= words[:, i : n - size + 1 + i]
+        total *= _MIX
         total ^= total >> np.uint64(29)
-    return total, enough
+    return total
+
+
+def worth_a_search(t: Template, window: int) -> np.ndarray:
+    """Which of an item's windows to look for: one with fewer than two literal words would match too much as a template."""
+    literal = np.pad(~_levels(t)[1], ((0, 0), (1, 0))).cumsum(axis=1)
+    size = min(window, len(t.plain))
+    enough = literal[:, size:] - literal[:, : literal.shape[1] - size] >= 2
+    enough[0] = True
+    return enough[:, : len(t.plain) - size + 1] if size else enough[:, :0]
 
 
 def item_windows(text: str, window: int) -> list[tuple]:
@@ -132,7 +141,7 @@ def item_windows(text: str, window: int) -> list[tuple]:
     Words that open a sentence but are no names have to stay as they are.
     """
     t = template(text)
-    codes, enough = window_codes(t, window)
+    codes, enough = window_codes(t, window), worth_a_search(t, window)
     ordinary, out = t.ordinary(), []
     for code, place in sorted({(int(codes[i, place]), place) for i, place in np.argwhere(enough).tolist()}):
         slots = [i for i in range(place, min(place + window, len(t.plain))) if i in t.kinds]
@@ -146,8 +155,8 @@ def text_windows(text: str, window: int, short: Iterable[int], known) -> tuple[n
     t = template(text)
     found = []
     for size in (window, *(n for n in short if n < min(window, len(t.plain)))):
-        codes = window_codes(t, size)[0][: None if size == window else 1]
-        levels, places = np.nonzero(known(codes))
+        codes = window_codes(t, size)[: None if size == window else 1]
+        levels, places = known(codes)
         if len(places):
             pairs = np.unique(np.stack([codes[levels, places], places.astype(np.uint64)]), axis=1)
             found.append((pairs[0], at := pairs[1].astype(np.int64), list(t.plain[at[:, None] + np.arange(min(size, len(t.plain)))])))
@@ -181,23 +190,33 @@ def _positions(code: Column, bits: int) -> list[Column]:
     return [F.shiftrightunsigned(code, by).bitwiseAND((1 << bits) - 1) for by in (0, 64 - bits)]
 
 
-def code_filter(windows: DataFrame):
-    """A function that tells which codes may be among those of ``windows``, from a Bloom filter with two bits a code."""
+class CodeFilter:
+    """A Bloom filter with two bits a code: tells which windows of a text may have a code of the benchmark."""
+
+    def __init__(self, bits: int, bitmap: np.ndarray):
+        self.bits, self.bitmap = bits, bitmap
+
+    @cached_property
+    def _set(self) -> np.ndarray:
+        return np.unpackbits(self.bitmap, bitorder="little").view(bool)
+
+    def __call__(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        levels, places = np.nonzero(self._set[codes & np.uint64((1 << self.bits) - 1)])
+        if not len(places):
+            return levels, places
+        keep = self._set[codes[levels, places] >> np.uint64(64 - self.bits)]
+        return levels[keep], places[keep]
+
+
+def code_filter(windows: DataFrame) -> CodeFilter:
+    """The filter of all codes of ``windows``."""
     bits = min(max((16 * windows.count()).bit_length(), LEAST_BITS), MOST_BITS)
     at = windows.select(F.explode(F.array(*_positions(F.col("code"), bits))).alias("bit")).select((F.col("bit") + 1).alias("n"))
     parts = at.groupBy(F.bitmap_bucket_number("n").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("n")).alias("bits"))
     bitmap = np.zeros(1 << bits - 3, np.uint8)
     for r in parts.collect():  # 4 KB each, and never more than the filter has
         bitmap[(r.part - 1) * 4096 :][: len(r.bits)] = np.frombuffer(bytes(r.bits), np.uint8)
-
-    def known(codes: np.ndarray) -> np.ndarray:
-        hit = np.ones(codes.shape, bool)
-        for by in (0, 64 - bits):
-            place = (codes >> np.uint64(by)) & np.uint64((1 << bits) - 1)
-            hit &= (bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
-        return hit
-
-    return known
+    return CodeFilter(bits, bitmap)
 
 
 def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:

@@ -94,7 +94,7 @@ def _found(question, text):
     """Share of the question's windows that are found in the text."""
     fields = ["code", "place", "windows", "n_words", "offsets", "slots", "stay"]
     items = [dict(zip(fields, row)) for row in item_windows(question, 5)]
-    codes, places, words = text_windows(text, 5, [], lambda codes: codes == codes)
+    codes, places, words = text_windows(text, 5, [], lambda codes: np.nonzero(codes == codes))
     there = [{"at": int(at), "words": w.view(np.int64).tolist(), "code": int(c)} for c, at, w in zip(codes, places, words)]
     matches = [item | doc for doc in there for item in items if item["code"] == doc["code"]]
     return share_held(matches) if matches else 0
