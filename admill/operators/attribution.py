@@ -5,21 +5,30 @@ and in the spot's market: a ``dma-<code>`` spot matches actions of that DMA, a
 ``national`` spot matches every market. An action may respond to several
 spots.
 
-Spark has no range join, so time is cut into buckets one window wide: a spot
-is copied into the (at most two) buckets its window touches, each action
-sits in one bucket, and the equi-join on (bucket, market) followed by the
-exact time test finds every pair once. National spots join on the bucket
-alone. Responses are counted once per distinct air time and market and then
-joined back to the spots, so spots aired together (one national spot on many
-networks) add no pairs. Adaptive execution splits a bucket that holds a burst
-of actions.
+Time is cut into buckets one window wide, so an airing reaches actions of two
+buckets at most. Counting responses and finding the latest airing before an
+action need no pairs: airings and actions are sorted into one timeline per
+market and bucket, along which actions are counted or the last airing is
+carried forward. Each timeline is cut into slices of its actions, with every
+airing in all of them, so that a burst of actions is spread over tasks.
+
+Only distinct users per spot need the pairs themselves. An equi-join on
+(bucket, market) followed by the exact time test finds each once; national
+spots join on the bucket alone. Responses are counted once per distinct air
+time and market and then joined back to the spots, so spots aired together
+(one national spot on many networks) add no pairs. Adaptive execution splits a
+bucket that holds a burst of actions.
 """
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 NATIONAL = "national"
+#: Parts into which the actions of one market and bucket are dealt.
+SLICES = 16
+#: Order of what happens at the same moment: an airing starts, actions happen, its window ends.
+STARTS, ACTS, ENDS = 0, 1, 2
 
 
 def _bucket(ts: Column, seconds: int) -> Column:
@@ -31,26 +40,71 @@ def _once(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
     return rows.groupBy(key).agg(*[F.first(c).alias(c) for c in columns])
 
 
-def _reached(airings: DataFrame, actions: DataFrame, window_minutes: int, with_end: bool) -> DataFrame:
-    """Each airing (aired_ts, market and more) beside every action (action_ts, dma and more) that it reaches."""
+def _in_market(dma: Column) -> Column:
+    return F.concat(F.lit("dma-"), dma.cast("string"))
+
+
+def _reached(airings: DataFrame, actions: DataFrame, window_minutes: int) -> DataFrame:
+    """Each airing (aired_ts, market and more) beside every action (action_ts, dma and more) before its window's end."""
     seconds = window_minutes * 60
     end = F.col("aired_ts") + F.make_interval(mins=F.lit(window_minutes))
     aired = airings.withColumn("bucket", F.explode(F.sequence(_bucket(F.col("aired_ts"), seconds), _bucket(end, seconds))))
     acted = actions.where(F.col("action_ts").isNotNull()).withColumn("bucket", _bucket(F.col("action_ts"), seconds))
-    ended = F.col("action_ts") <= end if with_end else F.col("action_ts") < end
-    in_window = (F.col("action_ts") >= F.col("aired_ts")) & ended
-    in_market = acted.withColumn("market", F.concat(F.lit("dma-"), F.col("dma").cast("string")))
-    local = aired.join(in_market, ["bucket", "market"]).where(in_window)
+    in_window = (F.col("action_ts") >= F.col("aired_ts")) & (F.col("action_ts") < end)
+    local = aired.join(acted.withColumn("market", _in_market(F.col("dma"))), ["bucket", "market"]).where(in_window)
     national = aired.where(F.col("market") == NATIONAL).join(acted, "bucket").where(in_window)
     return local.unionByName(national).drop("bucket")
 
 
+def _timeline(marks: DataFrame, actions: DataFrame, window_minutes: int) -> tuple[DataFrame, WindowSpec]:
+    """Marks (market, bucket, at, turn and more) and actions (action_id, action_ts, dma) as one table, and its order in time.
+
+    An action stands in the timeline of its own market and in the national one.
+    """
+    acted = actions.where(F.col("action_ts").isNotNull()).select(
+        "action_id", F.explode(F.array(_in_market(F.col("dma")), F.lit(NATIONAL))).alias("market"),
+        _bucket(F.col("action_ts"), window_minutes * 60).alias("bucket"), F.col("action_ts").alias("at"),
+        F.lit(ACTS).alias("turn"), F.pmod(F.xxhash64("action_id"), F.lit(SLICES)).cast("int").alias("slice"),
+    ).where(F.col("market").isNotNull())
+    marked = marks.where(F.col("market").isNotNull() & F.col("at").isNotNull()).withColumn(
+        "slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1)))
+    )
+    return marked.unionByName(acted, allowMissingColumns=True), Window.partitionBy("market", "bucket", "slice").orderBy("at", "turn")
+
+
+def _response_counts(airings: DataFrame, actions: DataFrame, window_minutes: int) -> DataFrame:
+    """Actions per airing (aired_ts, market), the window's end included: the rest of its first bucket and the head of the next."""
+    start, first = F.col("aired_ts"), _bucket(F.col("aired_ts"), window_minutes * 60)
+    edge = lambda at, bucket, turn: F.struct(at.alias("at"), bucket.alias("bucket"), F.lit(turn).alias("turn"))
+    end = start + F.make_interval(mins=F.lit(window_minutes))
+    marks = airings.select("aired_ts", "market", F.inline(F.array(edge(start, first, STARTS), edge(end, first + 1, ENDS))))
+    lines, in_time = _timeline(marks, actions, window_minutes)
+    acts = F.count_if(F.col("turn") == ACTS)
+    so_far = acts.over(in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    in_all = acts.over(in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    counted = lines.withColumn("actions", F.when(F.col("turn") == STARTS, in_all - so_far).otherwise(so_far))
+    return counted.where(F.col("turn") != ACTS).groupBy("aired_ts", "market").agg(F.sum("actions").alias("actions"))
+
+
+def _latest_airings(airings: DataFrame, actions: DataFrame, window_minutes: int) -> DataFrame:
+    """(action_id, spot) with the latest airing that reaches the action in its own market, and the latest national one."""
+    first = _bucket(F.col("aired_ts"), window_minutes * 60)
+    marks = airings.select(
+        "market", F.explode(F.array(first, first + 1)).alias("bucket"), F.col("aired_ts").alias("at"),
+        F.lit(STARTS).alias("turn"), F.struct("spot_id", "aired_ts", "market").alias("spot"),
+    )
+    lines, in_time = _timeline(marks, actions, window_minutes)
+    carried = F.last("spot", ignorenulls=True).over(in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    reaches = F.col("at") <= F.col("spot.aired_ts") + F.make_interval(mins=F.lit(window_minutes))
+    return lines.withColumn("spot", carried).where((F.col("turn") == ACTS) & reaches).select("action_id", "spot")
+
+
 def spot_responses(spots: DataFrame, actions: DataFrame, window_minutes: int = 10) -> DataFrame:
     """One row per spot: responding actions, purchases, revenue and distinct users."""
     one_spot = _once(spots, "spot_id", ["aired_ts", "network", "market"])
     one_action = _once(actions, "action_id", ["action_ts", "dma", "user_id", "action_type", "value"])
     airings = one_spot.select("aired_ts", "market").distinct()
-    per_airing = _reached(airings, one_action, window_minutes, with_end=False).groupBy("aired_ts", "market").agg(
+    per_airing = _reached(airings, one_action, window_minutes).groupBy("aired_ts", "market").agg(
         F.count(F.lit(1)).alias("actions"),
         F.count_if(F.col("action_type") == "purchase").alias("purchases"),
         F.coalesce(F.sum("value"), F.lit(0.0)).alias("revenue"),
@@ -74,9 +128,7 @@ def cost_per_response(spots: DataFrame, actions: DataFrame, window_minutes: int
     one_spot = _once(spots, "spot_id", ["aired_ts", "network", "daypart", "market", "cost"]).where(F.col("cost").isNotNull())
     one_action = _once(actions, "action_id", ["action_ts", "dma"])
     airings = one_spot.select("aired_ts", "market").distinct()
-    per_airing = _reached(airings, one_action, window_minutes, with_end=True).groupBy("aired_ts", "market").agg(
-        F.count(F.lit(1)).alias("actions")
-    )
+    per_airing = _response_counts(airings, one_action, window_minutes)
     totals = one_spot.join(per_airing, ["aired_ts", "market"], "left").groupBy("network", "daypart").agg(
         F.count(F.lit(1)).alias("spots"), F.sum("cost").cast("decimal(22,2)").alias("cost"),
         F.coalesce(F.sum("actions"), F.lit(0)).cast("bigint").alias("responses"),
@@ -90,14 +142,13 @@ def credited_spots(spots: DataFrame, actions: DataFrame, window_minutes: int = 1
 
     The window's end counts as inside. Of spots aired at the same time a local
     one wins over a national one, then the smallest id. Only that smallest id
-    of each air time and market takes part in the join.
+    of each air time and market takes part in the search.
     """
     airings = _once(spots, "spot_id", ["aired_ts", "market"]).groupBy("aired_ts", "market").agg(F.min("spot_id").alias("spot_id"))
     one_action = _once(actions, "action_id", ["action_ts", "dma", "action_type", "value"])
-    reached = _reached(airings, one_action.select("action_id", "action_ts", "dma"), window_minutes, with_end=True)
-    credited = reached.groupBy("action_id").agg(F.max_by(
-        F.struct("spot_id", "aired_ts", "market"), F.struct("aired_ts", F.col("market") != NATIONAL, -F.col("spot_id"))
-    ).alias("spot"))
+    credited = _latest_airings(airings, one_action, window_minutes).groupBy("action_id").agg(
+        F.max_by("spot", F.struct("spot.aired_ts", F.col("spot.market") != NATIONAL)).alias("spot")
+    )
     return one_action.join(credited, "action_id", "left").select("action_id", "action_ts", "action_type", "value", "spot.*")
 
 

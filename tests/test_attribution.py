@@ -7,7 +7,7 @@ import pytest
 
 from admill.jobs import attribution as J
 from admill.operators.actions import ACTION_DDL
-from admill.operators.attribution import credited_spots, spot_responses
+from admill.operators.attribution import cost_per_response, credited_spots, spot_responses
 from conftest import assert_same_rows, duck
 
 
@@ -52,3 +52,22 @@ def test_credit_ties(spark):
     row = lambda i, minutes, dma: (i, t0 + dt.timedelta(minutes=minutes), 1, "visit", 0.0, "tv", dma, t0.date(), t0)
     actions = spark.createDataFrame([row(1, 10, 501), row(2, 2, None), row(3, 11, 501), row(4, -1, 501)], ACTION_DDL)
     assert {r.action_id: r.spot_id for r in credited_spots(spots, actions).collect()} == {1: 4, 2: 1, 3: None, 4: 6}
+
+
+def test_bursts_of_airings_add_no_rows(spark):
+    # Made-up spots and actions for the test: 300 airings reach each of 200 actions.
+    t0 = dt.datetime(2021, 3, 1, 20, 0)
+    spots = spark.range(300).selectExpr(
+        "id AS spot_id", f"timestamp'{t0}' + make_interval(0, 0, 0, 0, 0, 0, id) AS aired_ts", "'N1' AS network",
+        "'prime' AS daypart", "if(id % 2 = 0, 'national', 'dma-501') AS market", "CAST(2 AS DECIMAL(12,2)) AS cost",
+    )
+    actions = spark.range(200).selectExpr(
+        "id AS action_id", f"timestamp'{t0}' + make_interval(0, 0, 0, 0, 0, 5, id) AS action_ts", "id AS user_id",
+        "'visit' AS action_type", "0.0D AS value", "501 AS dma",
+    )
+    credit = {r.action_id: r.spot_id for r in credited_spots(spots, actions).collect()}
+    assert credit == {i: min(299, 300 + i) for i in range(200)}
+    (row,) = cost_per_response(spots, actions).collect()
+    assert (row.spots, row.responses) == (300, 300 * 200)
+    plan = credited_spots(spots, actions)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Join") == 1 and "Window" in plan  # the one join puts the credit beside its action
