@@ -9,8 +9,10 @@ The remaining suffixes next to a sampled one that occurs in several
 surroundings are then merged in and compared by their own prefixes.
 
 Texts are dealt into chunks. A chunk asks about each distinct prefix once, so
-that copies which fill a third of a table cost little more than one. Prefixes
-are compared by 64-bit hashes.
+that copies which fill a third of a table cost little more than one. A prefix
+that a chunk knows in several surroundings, such as a header before ever new
+texts, is spread over tasks by its surroundings. Prefixes are compared by 64-bit
+hashes.
 """
 from __future__ import annotations
 
@@ -29,6 +31,8 @@ from admill.llm.rows import ROW_KEY, keyed
 CHUNK_BYTES, TASK_PREFIXES = 4 << 20, 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 REPEATED, COMPARE = 1, 2
+#: What a chunk knows of a question: its pair stands in several places; its prefix has other surroundings too.
+SEVERAL, MIXED = 1, 2
 
 
 @lru_cache
@@ -75,41 +79,62 @@ def _from_planes(planes: bytes) -> np.ndarray:
 
 
 class Distinct:
-    """Distinct (prefix, surrounding) pairs in order, with the places that have them."""
+    """Distinct (prefix, surrounding) pairs in order, with the places that have them, and who compares them.
 
-    def __init__(self, prefix: np.ndarray, around: np.ndarray):
+    The first bits of a prefix say which part compares it. Where a prefix has
+    several surroundings in this chunk, those of each surrounding do, and one
+    further question tells the prefix's own part that it has others.
+    """
+
+    def __init__(self, prefix: np.ndarray, around: np.ndarray, bits: int):
         self.order = np.lexsort((around, prefix))
         prefix, around = prefix[self.order], around[self.order]
         new = np.r_[True, (prefix[1:] != prefix[:-1]) | (around[1:] != around[:-1])][: len(prefix)]
         self.first = np.flatnonzero(new)
         self.of = new.cumsum() - 1
-        self.prefix, self.around = prefix[self.first], around[self.first]
-        self.several = np.diff(np.r_[self.first, len(prefix)]) > 1
-
-    def questions(self, bits: int) -> Iterator[tuple[int, bytes, bytes, bytes]]:
-        """The pairs by the first bits of their prefix, which say who compares them."""
-        cuts = np.searchsorted(self.prefix >> np.uint64(64 - bits), np.arange((1 << bits) + 1)) if bits else [0, len(self.prefix)]
-        for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        several = np.diff(np.r_[self.first, len(prefix)]) > 1
+        prefix, around = prefix[self.first], around[self.first]
+        new_prefix = np.r_[True, prefix[1:] != prefix[:-1]][: len(prefix)]
+        class_of = new_prefix.cumsum() - 1
+        mixed = np.bincount(class_of)[class_of] > 1
+        tell = np.flatnonzero(new_prefix & mixed)
+        by = np.r_[np.where(mixed, around, prefix), prefix[tell]]
+        part = by >> np.uint64(64 - bits) if bits else np.zeros_like(by)
+        self.prefix, self.around = np.r_[prefix, prefix[tell]], np.r_[around, np.zeros_like(tell, np.uint64)]
+        self.marks = np.r_[several * np.uint8(SEVERAL) | mixed * np.uint8(MIXED), np.full(len(tell), MIXED, np.uint8)]
+        self.asked = np.lexsort((self.prefix, part)) if len(tell) else np.arange(len(part))
+        self.cuts = np.searchsorted(part[self.asked], np.arange((1 << bits) + 1, dtype=np.uint64))
+
+    def questions(self) -> Iterator[tuple[int, bytes, bytes, bytes]]:
+        """The pairs by the part that compares them."""
+        for part, (a, b) in enumerate(zip(self.cuts, self.cuts[1:])):
             if a < b:
-                yield part, _planes(self.prefix[a:b]), self.around[a:b].tobytes(), self.several[a:b].tobytes()
+                rows = self.asked[a:b]
+                yield part, _planes(self.prefix[rows]), self.around[rows].tobytes(), self.marks[rows].tobytes()
+
+    def with_flag(self, answers: np.ndarray, flag: int) -> np.ndarray:
+        """Which pairs have the flag in the answers, which come in the order of the questions."""
+        out = np.empty(len(self.asked), bool)
+        out[self.asked] = (answers & flag) > 0
+        return out[: len(self.first)]
 
 
-def compare(prefix: np.ndarray, around: np.ndarray, several: np.ndarray) -> np.ndarray:
+def compare(prefix: np.ndarray, around: np.ndarray, marks: np.ndarray) -> np.ndarray:
     """For each question: whether its pair occurs again, and whether its places need comparing by prefix.
 
     They do if the prefix has other surroundings too; one place speaks for all
     that have the same.
     """
     order = np.lexsort((around, prefix))
-    p, a = prefix[order], around[order]
+    p, a, m = prefix[order], around[order], marks[order]
     new_prefix = np.r_[True, p[1:] != p[:-1]]
     new = new_prefix | np.r_[True, a[1:] != a[:-1]]
     first = np.flatnonzero(new)
-    again = np.add.reduceat(1 + several[order].astype(np.int64), first) > 1
+    again = np.add.reduceat(1 + (m & SEVERAL).astype(np.int64), first) > 1
     class_of = new_prefix[first].cumsum() - 1
-    mixed = np.bincount(class_of)[class_of] > 1
+    mixed = (np.bincount(class_of) > 1) | ((np.bitwise_or.reduceat(m, np.flatnonzero(new_prefix)) & MIXED) > 0)
     flags = again[new.cumsum() - 1] * np.uint8(REPEATED)
-    flags[first] |= mixed * np.uint8(COMPARE)
+    flags[first] |= mixed[class_of] * np.uint8(COMPARE)
     out = np.empty(len(order), np.uint8)
     out[order] = flags
     return out
@@ -118,11 +143,11 @@ def compare(prefix: np.ndarray, around: np.ndarray, several: np.ndarray) -> np.n
 class Chunk:
     """The texts of one chunk, one behind the other, and what is known of their passages of ``length`` bytes."""
 
-    def __init__(self, table: pa.Table, length: int):
+    def __init__(self, table: pa.Table, length: int, bits: int):
         keys = table.column(ROW_KEY).to_numpy()
         self.table = table.take(pa.array(np.argsort(keys, kind="stable")))
         texts = [t or b"" for t in self.table.column("_text").to_pylist()]
-        self.length, self.data = length, np.frombuffer(b"".join(texts), np.uint8)
+        self.length, self.bits, self.data = length, bits, np.frombuffer(b"".join(texts), np.uint8)
         self.ends = np.cumsum([len(t) for t in texts], dtype=np.int64)
         self.starts = np.r_[0, self.ends[:-1]].astype(np.int64)
         powers, self.back = _powers(1 << max(len(self.data), 1).bit_length())
@@ -146,7 +171,7 @@ class Chunk:
         self.high = np.minimum(at, self.ends[of] - self.length)
         around = self._hash(self.low, self.high + self.length)
         shape = (at - self.low).astype(np.uint64) * np.uint64(period) + (self.high - self.low).astype(np.uint64)
-        self.sampled = Distinct(self._hash(at, at + window), _mixed(around + shape))
+        self.sampled = Distinct(self._hash(at, at + window), _mixed(around + shape), self.bits)
 
     def _marked(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """Which bytes lie in any of the ranges from low up to, but without, high."""
@@ -155,19 +180,19 @@ class Chunk:
 
     def merge_remaining(self, answers: np.ndarray) -> None:
         """Takes in the answers on the sampled suffixes; what they leave open is asked by whole prefixes."""
-        self.settled = self.sampled.order[(answers[self.sampled.of] & REPEATED) > 0]
-        ask = self.sampled.order[self.sampled.first[(answers & COMPARE) > 0]]
+        self.settled = self.sampled.order[self.sampled.with_flag(answers, REPEATED)[self.sampled.of]]
+        ask = self.sampled.order[self.sampled.first[self.sampled.with_flag(answers, COMPARE)]]
         self.open = np.flatnonzero(self._marked(self.low[ask], self.high[ask] + 1))
         prefix = self._hash(self.open, self.open + self.length)
-        self.remaining = Distinct(prefix, np.zeros_like(prefix))
+        self.remaining = Distinct(prefix, np.zeros_like(prefix), self.bits)
 
     def removed(self, answers: np.ndarray) -> np.ndarray:
         """Which bytes lie in a repeated passage, by the answers on the remaining suffixes."""
-        starts = self.open[self.remaining.order[(answers[self.remaining.of] & REPEATED) > 0]]
+        starts = self.open[self.remaining.order[self.remaining.with_flag(answers, REPEATED)[self.remaining.of]]]
         return self._marked(np.r_[self.low[self.settled], starts], np.r_[self.high[self.settled], starts] + self.length)
 
 
-_QUESTIONS = "part int, chunk long, prefix binary, around binary, several binary"
+_QUESTIONS = "part int, chunk long, prefix binary, around binary, marks binary"
 _ANSWERS = "chunk long, step int, part int, flags binary"
 
 
@@ -176,23 +201,23 @@ def _answered(table: pa.Table, step: int) -> np.ndarray:
     return np.frombuffer(b"".join(f for _, f in sorted(rows)), np.uint8)
 
 
-def _asked(chunk: int, distinct: Distinct, bits: int) -> pa.Table:
-    rows = [(part, chunk, *of) for part, *of in distinct.questions(bits)]
+def _asked(chunk: int, distinct: Distinct) -> pa.Table:
+    rows = [(part, chunk, *of) for part, *of in distinct.questions()]
     kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
     names = [f.split()[0] for f in _QUESTIONS.split(", ")]
     return pa.table([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names)
 
 
 def _answers(questions: DataFrame, step: int) -> DataFrame:
-    """Each chunk's questions answered by comparing all chunks' prefixes with the same first bits."""
+    """Each chunk's questions answered by comparing those that all chunks sent to the same part."""
 
     def run(table):
         table = table.sort_by("chunk")  # which place speaks for others must not change when a task runs again
-        blobs = {c: table.column(c).to_pylist() for c in ("prefix", "around", "several")}
+        blobs = {c: table.column(c).to_pylist() for c in ("prefix", "around", "marks")}
         prefix = np.concatenate([_from_planes(b) for b in blobs["prefix"]])
-        around, several = np.frombuffer(b"".join(blobs["around"]), np.uint64), np.frombuffer(b"".join(blobs["several"]), bool)
-        flags, ends = compare(prefix, around, several), np.cumsum([len(b) for b in blobs["several"]])
-        parts = [flags[b - len(s) : b].tobytes() for b, s in zip(ends, blobs["several"])]
+        around, marks = np.frombuffer(b"".join(blobs["around"]), np.uint64), np.frombuffer(b"".join(blobs["marks"]), np.uint8)
+        flags, ends = compare(prefix, around, marks), np.cumsum([len(b) for b in blobs["marks"]])
+        parts = [flags[b - len(m) : b].tobytes() for b, m in zip(ends, blobs["marks"])]
         size = len(parts)
         return pa.table(
             [table.column("chunk"), pa.array([step] * size, pa.int32()), table.column("part"), pa.array(parts, pa.binary())],
@@ -221,15 +246,15 @@ def remove_repeated(docs: DataFrame, length: int = 400, id_col: str = "doc_id",
     dealt = rows.withColumn("chunk", F.pmod(F.xxhash64(ROW_KEY), F.lit(chunks)))
 
     def sample(key, table):
-        return _asked(key[0].as_py(), Chunk(table, length).sampled, bits)
+        return _asked(key[0].as_py(), Chunk(table, length, bits).sampled)
 
     def merge(key, table, answers):
-        chunk = Chunk(table, length)
+        chunk = Chunk(table, length, bits)
         chunk.merge_remaining(_answered(answers, 1))
-        return _asked(key[0].as_py(), chunk.remaining, bits)
+        return _asked(key[0].as_py(), chunk.remaining)
 
     def finish(table, answers):
-        chunk = Chunk(table, length)
+        chunk = Chunk(table, length, bits)
         chunk.merge_remaining(_answered(answers, 1))
         gone = chunk.removed(_answered(answers, 2))
         kept, removed, spans = [], [], []
