@@ -6,18 +6,18 @@ and in the spot's market: a ``dma-<code>`` spot matches actions of that DMA, a
 spots.
 
 Time is cut into buckets one window wide, so an airing reaches actions of two
-buckets at most. Counting responses and finding the latest airing before an
-action need no pairs: airings and actions are sorted into one timeline per
+buckets at most. No question needs the pairs of airings and actions: airings and actions are sorted into one timeline per
 market and bucket, along which actions are counted or the last airing is
 carried forward. Each timeline is cut into slices of its actions, with every
 airing in all of them, so that a burst of actions is spread over tasks.
 
-Only distinct users per spot need the pairs themselves. An equi-join on
-(bucket, market) followed by the exact time test finds each once; national
-spots join on the bucket alone. Responses are counted once per distinct air
-time and market and then joined back to the spots, so spots aired together
-(one national spot on many networks) add no pairs. Adaptive execution splits a
-bucket that holds a burst of actions.
+Spot responses add up purchases, revenue and distinct users in the same way. An
+airing's window is the rest of its own bucket and the head of the next one, so
+an action counts for the airings of its bucket that come no later, and for those
+of the bucket before whose window is still open. A user counts once per airing:
+only the last action in the one bucket and the first in the next one matter.
+Spots aired together in one market (one national spot on many networks) share
+the result.
 """
 from __future__ import annotations
 
@@ -29,6 +29,8 @@ NATIONAL = "national"
 SLICES = 16
 #: Order of what happens at the same moment: an airing starts, actions happen, its window ends.
 STARTS, ACTS, ENDS = 0, 1, 2
+#: Sides of an airing's window: the rest of its own bucket, and the head of the next one.
+REST, HEAD = 0, 1
 
 
 def _bucket(ts: Column, seconds: int) -> Column:
@@ -44,18 +46,6 @@ def _in_market(dma: Column) -> Column:
     return F.concat(F.lit("dma-"), dma.cast("string"))
 
 
-def _reached(airings: DataFrame, actions: DataFrame, window_minutes: int) -> DataFrame:
-    """Each airing (aired_ts, market and more) beside every action (action_ts, dma and more) before its window's end."""
-    seconds = window_minutes * 60
-    end = F.col("aired_ts") + F.make_interval(mins=F.lit(window_minutes))
-    aired = airings.withColumn("bucket", F.explode(F.sequence(_bucket(F.col("aired_ts"), seconds), _bucket(end, seconds))))
-    acted = actions.where(F.col("action_ts").isNotNull()).withColumn("bucket", _bucket(F.col("action_ts"), seconds))
-    in_window = (F.col("action_ts") >= F.col("aired_ts")) & (F.col("action_ts") < end)
-    local = aired.join(acted.withColumn("market", _in_market(F.col("dma"))), ["bucket", "market"]).where(in_window)
-    national = aired.where(F.col("market") == NATIONAL).join(acted, "bucket").where(in_window)
-    return local.unionByName(national).drop("bucket")
-
-
 def _timeline(marks: DataFrame, actions: DataFrame, window_minutes: int) -> tuple[DataFrame, WindowSpec]:
     """Marks (market, bucket, at, turn and more) and actions (action_id, action_ts, dma) as one table, and its order in time.
 
@@ -99,17 +89,71 @@ def _latest_airings(airings: DataFrame, actions: DataFrame, window_minutes: int)
     return lines.withColumn("spot", carried).where((F.col("turn") == ACTS) & reaches).select("action_id", "spot")
 
 
+def _from_then_on(airings: DataFrame, actions: DataFrame, width: int) -> DataFrame:
+    """Each action once per market and bucket whose airings it may respond to, with the place from which it counts.
+
+    Times are microseconds. The rest of an airing's own bucket is walked
+    backwards, so places there are negative times; in the head of the next
+    bucket an action counts for airings less than ``width`` before it.
+    """
+    side = lambda name, after: F.struct(F.lit(name).alias("side"), (F.col("bucket") + after).alias("acted"))
+    aired = airings.select("market", "bucket").distinct().select("*", F.inline(F.array(side(REST, 0), side(HEAD, 1))))
+    time = F.unix_micros("action_ts")
+    acted = actions.where(F.col("action_ts").isNotNull()).select(
+        "action_id", "user_id", "action_type", "value", time.alias("time"), F.floor(time / F.lit(width)).cast("bigint").alias("acted"),
+        F.explode(F.array(_in_market(F.col("dma")), F.lit(NATIONAL))).alias("market"),
+    )
+    at = F.when(F.col("side") == REST, -F.col("time")).otherwise(F.col("time") - width + 1)
+    return acted.join(aired, ["market", "acted"]).withColumn("at", at)
+
+
+def _users_from_then_on(acted: DataFrame, width: int) -> DataFrame:
+    """Each user once per market, bucket and side, or only once if some action of theirs is in the window of every airing."""
+    first = lambda side: F.min(F.when(F.col("side") == side, F.col("at")))
+    users = acted.where(F.col("user_id").isNotNull()).groupBy("market", "bucket", "user_id").agg(
+        first(REST).alias("rest"), first(HEAD).alias("head")
+    )
+    always = F.coalesce(F.col("head") <= -F.col("rest"), F.lit(False))
+    side = lambda name, at: F.struct(F.lit(name).alias("side"), at.alias("at"))
+    return users.select("market", "bucket", "user_id", F.inline(F.array(
+        side(REST, F.when(always, -(F.col("bucket") + 1) * width).otherwise(F.col("rest"))), side(HEAD, F.when(~always, F.col("head"))),
+    ))).where(F.col("at").isNotNull())
+
+
+def _response_sums(airings: DataFrame, actions: DataFrame, window_minutes: int) -> DataFrame:
+    """Per airing (aired_ts, market) the actions before its window's end, their purchases, revenue and distinct users."""
+    width = window_minutes * 60_000_000
+    dealt = lambda key: F.pmod(F.xxhash64(key), F.lit(SLICES)).cast("int").alias("slice")
+    place, time = ["market", "bucket", "side", "at"], F.unix_micros("aired_ts")
+    aired = airings.where(F.col("market").isNotNull() & F.col("aired_ts").isNotNull()).withColumn(
+        "bucket", _bucket(F.col("aired_ts"), window_minutes * 60)
+    )
+    acted = _from_then_on(aired, actions, width)
+    acts = acted.select(
+        *place, dealt("action_id"), F.lit(1).alias("actions"), (F.col("action_type") == "purchase").cast("int").alias("purchases"),
+        F.col("value").alias("revenue"),
+    )
+    users = _users_from_then_on(acted, width).select(*place, dealt("user_id"), F.lit(1).alias("users"))
+    side = lambda name, at: F.struct(F.lit(name).alias("side"), at.alias("at"))
+    marks = aired.select("*", F.inline(F.array(side(REST, -time), side(HEAD, time)))).withColumn(
+        "slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1)))
+    )
+    lines = acts.unionByName(users, allowMissingColumns=True).unionByName(marks, allowMissingColumns=True)
+    # What happens at an airing's place counts for it, so airings come last there.
+    so_far = Window.partitionBy("market", "bucket", "side", "slice").orderBy("at", F.col("aired_ts").isNotNull()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    sums = ["actions", "purchases", "revenue", "users"]
+    return lines.select("aired_ts", "market", *[F.sum(c).over(so_far).alias(c) for c in sums]).where(F.col("aired_ts").isNotNull()).groupBy(
+        "aired_ts", "market"
+    ).agg(*[F.sum(c).alias(c) for c in sums])
+
+
 def spot_responses(spots: DataFrame, actions: DataFrame, window_minutes: int = 10) -> DataFrame:
     """One row per spot: responding actions, purchases, revenue and distinct users."""
     one_spot = _once(spots, "spot_id", ["aired_ts", "network", "market"])
     one_action = _once(actions, "action_id", ["action_ts", "dma", "user_id", "action_type", "value"])
-    airings = one_spot.select("aired_ts", "market").distinct()
-    per_airing = _reached(airings, one_action, window_minutes).groupBy("aired_ts", "market").agg(
-        F.count(F.lit(1)).alias("actions"),
-        F.count_if(F.col("action_type") == "purchase").alias("purchases"),
-        F.coalesce(F.sum("value"), F.lit(0.0)).alias("revenue"),
-        F.count_distinct("user_id").alias("users"),
-    )
+    per_airing = _response_sums(one_spot.select("aired_ts", "market").distinct(), one_action, window_minutes)
     return one_spot.join(per_airing, ["aired_ts", "market"], "left").select(
         "spot_id", "aired_ts", "network", "market",
         F.coalesce("actions", F.lit(0)).cast("bigint").alias("actions"),
