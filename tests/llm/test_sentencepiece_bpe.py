@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -47,3 +48,15 @@ def test_forgotten_units_change_nothing(monkeypatch, model_path):
     for text in texts:
         ids = codec.library.encode(text, add_eos=True)
         assert list(codec.encode_batch([text])) == [(" ".join(map(str, ids)), codec.library.decode(ids))]
+
+
+def test_results_are_handed_on_in_parts(monkeypatch, model_path):
+    monkeypatch.setattr(sp, "AT_ONCE", 20)
+    codec = sp.BpeCodec(open(model_path, "rb").read())
+    texts = ["the old house", None, "by the river", "", "a", "the new house by the old river", "end"]
+    batch = pa.record_batch([pa.array(range(len(texts))), pa.array(texts, pa.string())], ["doc_id", "text"])
+    parts = list(sp._in_parts(batch, codec, "ids string, decoded string", lambda ids, text: (ids, text)))
+    assert [len(p) for p in parts] == [3, 3, 1]
+    rows = [r for p in parts for r in p.to_pylist()]
+    ids = [codec.library.encode(t or "", add_eos=True) for t in texts]
+    assert rows == [{"doc_id": i, "ids": " ".join(map(str, of)), "decoded": codec.library.decode(of)} for i, of in enumerate(ids)]
