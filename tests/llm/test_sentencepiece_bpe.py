@@ -60,3 +60,12 @@ def test_results_are_handed_on_in_parts(monkeypatch, model_path):
     rows = [r for p in parts for r in p.to_pylist()]
     ids = [codec.library.encode(t or "", add_eos=True) for t in texts]
     assert rows == [{"doc_id": i, "ids": " ".join(map(str, of)), "decoded": codec.library.decode(of)} for i, of in enumerate(ids)]
+
+
+def test_a_codec_remembers_no_more_than_it_may(model_path):
+    codec = sp.BpeCodec(open(model_path, "rb").read(), remembered=10)
+    for i in range(100):
+        text = f"the house{i} by{i}"
+        ids = codec.library.encode(text, add_eos=True)
+        assert list(codec.encode_batch([text])) == [(" ".join(map(str, ids)), codec.library.decode(ids))]
+        assert len(codec.seen) + len(codec.older) <= 2 * (10 + 3)
